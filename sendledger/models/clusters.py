@@ -30,7 +30,8 @@ def cluster_campaigns(crm: DataFrame, clusters: int = 5, seed: int = 1) -> DataF
             ratio(clicks, delivered).alias("click_rate"),
         )
     )
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if profiles.select(*_FEATURES).distinct().limit(2).count() < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     steps = [
         VectorAssembler(inputCols=_FEATURES, outputCol="unscaled"),

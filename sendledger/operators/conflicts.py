@@ -1,4 +1,4 @@
-"""Campaign months that both CRMs report. Each operator but the first reads ``facts`` twice."""
+"""Campaign months that both CRMs report."""
 
 from collections.abc import Sequence
 
@@ -30,7 +30,7 @@ def resolve_source_conflicts(facts: DataFrame, conflicts: DataFrame) -> DataFram
     A flagged row becomes a row of business measures and, if it is a legacy row, a row of funnel
     measures. Other rows stay only if they are certainly outside every conflict, and a null campaign
     could be any campaign: such a row goes once there is a conflict, and such a conflict takes every
-    unflagged row with it.
+    unflagged row with it. ``conflicts`` is read twice.
     """
     named = F.col("campaign").isNotNull()
     all_conflicts_named = conflicts.agg(F.bool_and(named)).scalar()
@@ -47,6 +47,7 @@ def resolve_source_conflicts(facts: DataFrame, conflicts: DataFrame) -> DataFram
         name: F.when(F.col("_part") == part, 0).otherwise(F.col(name))
         for part, others in (("business", FUNNEL_MEASURES), ("funnel", BUSINESS_MEASURES))
         for name in others
+        if name in facts.columns
     }
     return (
         join_groups(facts, flags, CAMPAIGN_MONTH, "left")
@@ -57,7 +58,10 @@ def resolve_source_conflicts(facts: DataFrame, conflicts: DataFrame) -> DataFram
 
 
 def prefer_source(facts: DataFrame, priority: Sequence[str] = (LEGACY, CURRENT)) -> DataFrame:
-    """Per date and campaign, the rows of the first source in ``priority`` that has any. Unlisted sources come last."""
+    """Per date and campaign, the rows of the first source in ``priority`` that has any.
+
+    Unlisted sources come last. ``facts`` is read twice.
+    """
     place = F.array_position(F.lit(list(priority)), F.col("source"))
     ranked = facts.withColumn("_rank", F.when(place > 0, place).otherwise(len(priority) + 1))
     best = with_group_totals(ranked, CAMPAIGN_MONTH, F.min("_rank").alias("_best"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sendledger.functions.dates import read_send_day
 from sendledger.functions.numbers import minus, or_zero, read_number, total, total_or_zero
 from sendledger.operators.cleaning import align_to_month, clean_delivery_labels, derive_tracking_codes
-from sendledger.operators.joins import join_groups
+from sendledger.operators.joins import join_groups, with_group_totals
 from sendledger.operators.ordering import scan_in_order
 from sendledger.sources.schemas import CRM_COUNTERS
 
@@ -28,8 +28,8 @@ def coded_uploads(crm_uploads: DataFrame) -> DataFrame:
 
 def keep_latest_upload(uploads: DataFrame, keys: Sequence[str] = SEND_KEY, time: str = "uploaded_at") -> DataFrame:
     """All rows of each send's newest upload, ties and repeats included. A null time is the oldest."""
-    newest = uploads.groupBy(*keys).agg(F.max(time).alias(time))
-    return join_groups(uploads, newest, [*keys, time])
+    timed = with_group_totals(uploads, keys, F.max(time).alias("_newest"))
+    return timed.where(F.col(time).eqNullSafe(F.col("_newest"))).drop("_newest")
 
 
 def apply_uploads(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ _FUNNEL_RATES = {
     "revenue_per_delivered": ("revenue", "delivered"),
     "average_order_value": ("revenue", "orders"),
 }
+RATE_MEASURES = frozenset(name for terms in _FUNNEL_RATES.values() for name in terms)
+CUBE_MEASURES = ("delivered", "unique_click", "orders", "revenue")
 
 
 def summarize_report(report: DataFrame, by: Sequence[str] = REPORT_GRAIN) -> DataFrame:
@@ -44,8 +46,7 @@ def funnel_rates(report: DataFrame, by: Sequence[str] = ("date", "ecommerce", "t
 def channel_country_cube(report: DataFrame) -> DataFrame:
     """Totals for every subset of year, country and message type. Flags tell subtotals from real nulls."""
     flags = {"year": "all_years", "country": "all_countries", "type": "all_types"}
-    measures = ("delivered", "unique_click", "orders", "revenue")
-    sums = [sum_or_zero(name).alias(name) for name in measures]
+    sums = [sum_or_zero(name).alias(name) for name in CUBE_MEASURES]
     # The cube copies each row eight times, so it is fed campaign totals instead of report rows.
     per_campaign = report.withColumn("year", F.year("date")).groupBy(*flags, "campaign").agg(*sums)
     cube = materialize(
@@ -57,7 +58,7 @@ def channel_country_cube(report: DataFrame) -> DataFrame:
     )
     grand_total = cube.where("all_years AND all_countries AND all_types").select("revenue").scalar()
     share = ratio(F.col("revenue"), grand_total).alias("revenue_share")
-    return cube.select(*flags.values(), *flags, "campaigns", *measures, share)
+    return cube.select(*flags.values(), *flags, "campaigns", *CUBE_MEASURES, share)
 
 
 def storefront_monthly_trend(report: DataFrame) -> DataFrame:

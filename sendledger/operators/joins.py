@@ -24,7 +24,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
     ``rows`` is read twice, so materialize it first if it is costly.
     """
-    return join_groups(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    # Every row has a group. The outer join only keeps Spark from broadcasting the rows instead of the totals.
+    return join_groups(rows, rows.groupBy(*keys).agg(*aggregates), keys, "left")
 
 
 def stack(*frames: DataFrame) -> DataFrame:

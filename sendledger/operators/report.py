@@ -8,6 +8,7 @@ from sendledger.functions.dimensions import storefront
 from sendledger.functions.numbers import total, total_or_zero
 from sendledger.operators.conflicts import CAMPAIGN_MONTH, find_source_conflicts, resolve_source_conflicts
 from sendledger.sources.schemas import MEASURE_TYPES, REPORT_SCHEMA
+from sendledger.sources.scratch import materialize
 
 _COMPARED_SUMS = ("delivered", "orders", "revenue_local")
 
@@ -17,12 +18,13 @@ def campaign_report(facts: DataFrame, cookieless: DataFrame) -> DataFrame:
 
     Nothing is summed, so rows may repeat. ``facts`` is read several times and should be a stored table.
     """
-    return append_cookieless(_report_rows(resolve_source_conflicts(facts, find_source_conflicts(facts))), cookieless)
+    settled = resolve_source_conflicts(facts, materialize(find_source_conflicts(facts)))
+    return append_cookieless(_with_storefront(settled.drop("source")), cookieless)
 
 
 def append_cookieless(report: DataFrame, cookieless: DataFrame) -> DataFrame:
     """The report with the revenue that cookies could not track."""
-    return report.unionByName(cookieless_report_rows(cookieless))
+    return report.unionByName(cookieless_report_rows(cookieless).select(*report.columns))
 
 
 def cookieless_report_rows(cookieless: DataFrame) -> DataFrame:
@@ -32,7 +34,8 @@ def cookieless_report_rows(cookieless: DataFrame) -> DataFrame:
         for name, kind in MEASURE_TYPES.items()
     }
     described = {"delivery_label": F.lit(""), "tracking_code": F.lit(""), "type": F.lit(EMAIL)}
-    return _report_rows(cookieless.withColumns({"date": F.col("report_month"), **described, **measures}))
+    rows = cookieless.withColumns({"date": F.col("report_month"), **described, **measures})
+    return _with_storefront(rows).select(*REPORT_SCHEMA.names)
 
 
 def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -80,8 +83,8 @@ def control_totals(report: DataFrame) -> DataFrame:
     )
 
 
-def _report_rows(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ecommerce", storefront(F.col("brand"), F.col("country"))).select(*REPORT_SCHEMA.names)
+def _with_storefront(rows: DataFrame) -> DataFrame:
+    return rows.select(storefront(F.col("brand"), F.col("country")).alias("ecommerce"), "*")
 
 
 def _row_checksum() -> Column:

@@ -15,7 +15,7 @@ _FILLED_REPORT = f"SELECT * REPLACE ({sql.each('coalesce(@, 0)', MEASURES)}) FRO
 
 def summarize_report(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """The report summed per brand, country, month and campaign."""
-    return dashboards.summarize_report(Stages.read(spark, location, config).report)
+    return dashboards.summarize_report(Stages.read(spark, location, config).report())
 
 
 SUMMARIZE_REPORT_SQL = f"""
@@ -27,7 +27,7 @@ GROUP BY ALL
 
 def funnel_rates(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Open, click, conversion and unsubscribe rates and order value per storefront, message type and month."""
-    return dashboards.funnel_rates(Stages.read(spark, location, config).report)
+    return dashboards.funnel_rates(Stages.read(spark, location, config).report(dashboards.RATE_MEASURES))
 
 
 FUNNEL_RATES_SQL = f"""
@@ -45,7 +45,7 @@ FROM (SELECT date, ecommerce, type, {sql.each("sum(@)", MEASURES)} FROM ({_FILLE
 
 def channel_country_cube(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Message types and countries by year, with every subtotal and the grand total."""
-    return dashboards.channel_country_cube(Stages.read(spark, location, config).report)
+    return dashboards.channel_country_cube(Stages.read(spark, location, config).report(dashboards.CUBE_MEASURES))
 
 
 CHANNEL_COUNTRY_CUBE_SQL = f"""
@@ -62,7 +62,7 @@ HAVING count(*) > 0
 
 def storefront_monthly_trend(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Each storefront's monthly revenue against the month and the year before, with year to date."""
-    return dashboards.storefront_monthly_trend(Stages.read(spark, location, config).report)
+    return dashboards.storefront_monthly_trend(Stages.read(spark, location, config).report(["revenue"]))
 
 
 STOREFRONT_MONTHLY_TREND_SQL = f"""
@@ -85,7 +85,7 @@ WINDOW by_month AS (PARTITION BY ecommerce ORDER BY month)
 
 def top_campaigns(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """The ten campaigns with the most revenue in each country and month."""
-    return dashboards.top_campaigns(Stages.read(spark, location, config).report)
+    return dashboards.top_campaigns(Stages.read(spark, location, config).report(["revenue_local", "orders"]))
 
 
 TOP_CAMPAIGNS_SQL = f"""
@@ -104,7 +104,7 @@ QUALIFY position <= 10
 
 def revenue_concentration(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """How few campaigns carry each country's revenue, with cumulative shares and A, B, C tiers."""
-    return dashboards.revenue_concentration(Stages.read(spark, location, config).report)
+    return dashboards.revenue_concentration(Stages.read(spark, location, config).report(["revenue_local"]))
 
 
 REVENUE_CONCENTRATION_SQL = f"""

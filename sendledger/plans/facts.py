@@ -100,7 +100,7 @@ WHERE {sql.CUTOVER} <= crm.month AND crm.month < sales.month
 
 def campaign_facts(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Current sends, legacy history, recurring sales and deferred sales in one table, before conflicts are settled."""
-    return Stages.read(spark, location, config).facts
+    return Stages.read(spark, location, config).facts()
 
 
 CAMPAIGN_FACTS_SQL = " UNION ALL ".join((SAME_MONTH_FACTS_SQL, LEGACY_FACTS_SQL, RECURRING_FACTS_SQL, DEFERRED_FACTS_SQL))
@@ -108,7 +108,7 @@ CAMPAIGN_FACTS_SQL = " UNION ALL ".join((SAME_MONTH_FACTS_SQL, LEGACY_FACTS_SQL,
 
 def find_source_conflicts(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """The months and campaigns that both CRMs report with the same delivered count."""
-    return conflicts.find_source_conflicts(Stages.read(spark, location, config).facts)
+    return conflicts.find_source_conflicts(Stages.read(spark, location, config).facts(["delivered"]))
 
 
 _CONFLICTS = """
@@ -123,8 +123,8 @@ FIND_SOURCE_CONFLICTS_SQL = f"WITH facts AS MATERIALIZED ({CAMPAIGN_FACTS_SQL})
 
 def resolve_source_conflicts(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """The facts with only the legacy funnel, but both sources' business measures, where the CRMs conflict."""
-    stored = Stages.read(spark, location, config).stored_facts
-    return conflicts.resolve_source_conflicts(stored, conflicts.find_source_conflicts(stored))
+    stored = materialize(Stages.read(spark, location, config).facts())
+    return conflicts.resolve_source_conflicts(stored, materialize(conflicts.find_source_conflicts(stored)))
 
 
 RESOLVE_SOURCE_CONFLICTS_SQL = f"""
@@ -142,7 +142,7 @@ WHERE (campaign IS NOT NULL OR NOT EXISTS (FROM conflicts)) AND NOT EXISTS (FROM
 
 def prefer_source(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """The facts of one source per month and campaign, the legacy CRM first, so that nothing counts twice."""
-    return conflicts.prefer_source(Stages.read(spark, location, config).stored_facts)
+    return conflicts.prefer_source(materialize(Stages.read(spark, location, config).facts()))
 
 
 PREFER_SOURCE_SQL = f"""

@@ -1,13 +1,15 @@
 """The tables that lie between the raw inputs and the report, each built on first use."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sendledger.config import DEFAULTS, ReportConfig
 from sendledger.operators import attribution, crm, currency, facts, order_matching, report, revenue, sales, web
 from sendledger.sources.inputs import Inputs
+from sendledger.sources.schemas import CRM_COUNTERS, MEASURES
 from sendledger.sources.scratch import materialize, materialize_all
 
 
@@ -113,20 +115,22 @@ class Stages:
         valued = materialize(self.valued_sales)
         return attribution.last_send_attribution(valued, self.tracked_orders, crm.send_days(self.uploads))
 
-    @cached_property
-    def facts(self) -> DataFrame:
-        """The facts of all four routes."""
-        rollups = revenue.sales_rollups(self.reportable_sales, self.yearly_rates)
-        monthly, rollups = materialize_all(self.crm_monthly, rollups)
-        legacy = self.inputs["legacy_campaigns"]
-        return facts.campaign_facts(monthly, rollups, self.web_monthly, legacy, self.yearly_rates, self.config)
+    def facts(self, measures: Collection[str] = MEASURES) -> DataFrame:
+        """The facts of all four routes, with all measures or only some.
 
-    @cached_property
-    def stored_facts(self) -> DataFrame:
-        """The facts as a scratch table."""
-        return materialize(self.facts)
+        Spark cannot prune columns across a stored table, so measures that nobody asked for are
+        blanked before the monthly tables are written, and are never parsed or summed.
+        """
+        unwanted = {*CRM_COUNTERS, *MEASURES} - set(measures)
+        monthly = (self.crm_monthly, revenue.sales_rollups(self.reportable_sales, self.yearly_rates), self.web_monthly)
+        *stored, rates = materialize_all(*(_blanked(rows, unwanted) for rows in monthly), self.yearly_rates)
+        return facts.campaign_facts(*stored, self.inputs["legacy_campaigns"], rates, self.config).drop(*unwanted)
 
-    @cached_property
-    def report(self) -> DataFrame:
-        """The monthly campaign report."""
-        return report.campaign_report(self.stored_facts, self.inputs["cookieless_revenue"])
+    def report(self, measures: Collection[str] = MEASURES) -> DataFrame:
+        """The monthly campaign report, with all measures or only some and ``delivered``, which decides conflicts."""
+        stored_facts = materialize(self.facts({*measures, "delivered"}))
+        return report.campaign_report(stored_facts, self.inputs["cookieless_revenue"])
+
+
+def _blanked(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in rows.dtypes if name in columns})
