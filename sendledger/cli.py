@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-uploads", _merge_uploads, configurable=False)
     stream = command("stream", _stream)
     stream.add_argument("table", choices=_STREAMS)
-    stream.add_argument("--every", help='keep running at an interval such as "10 minutes"; by default, catch up and stop')
+    stream.add_argument("--every", help='keep running at an interval such as "10 minutes" instead of stopping')
     stream.add_argument("--files-per-batch", type=int, help="most files that a batch takes from each input")
     command("query", _query, writes=False).add_argument("name", choices=QUERIES, metavar="name")
     commands.add_parser("list", help=_summary(_list)).set_defaults(run=_list)

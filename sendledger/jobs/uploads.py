@@ -1,6 +1,6 @@
 """A stored table that always holds the newest upload of each CRM send."""
 
-import uuid
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ def merge_uploads(crm_uploads: DataFrame, path: str) -> None:
     Only the send months that the batch touches are read and rewritten.
     """
     batch = align_to_month(coded_uploads(crm_uploads))
-    _table(crm_uploads.sparkSession, path).merge(batch, apply_uploads, uuid.uuid4().hex)
+    # Applying uploads twice is harmless, so a batch needs no lasting number.
+    _table(crm_uploads.sparkSession, path).merge(batch, apply_uploads, batch_id=secrets.randbits(63))
 
 
 def read_stored_uploads(spark: SparkSession, path: str) -> DataFrame:

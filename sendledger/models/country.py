@@ -72,4 +72,5 @@ def _evidence(words: DataFrame, labelled_words: DataFrame, priors: dict[str, flo
         for index, (country, prior) in enumerate(priors.items())
     }
     vocabulary = labelled_words.groupBy("word").agg(*(lift.alias(name) for name, lift in lifts.items()))
-    return join_groups(words, vocabulary, ["word"]).groupBy("campaign").agg(*(F.sum(name).alias(name) for name in lifts))
+    known_words = join_groups(words, vocabulary, ["word"])
+    return known_words.groupBy("campaign").agg(*(F.sum(name).alias(name) for name in lifts))

@@ -20,7 +20,7 @@ from sendledger.config import CURRENT, DEFAULTS, EMAIL, LEGACY, SMS, ReportConfi
 from sendledger.functions.dates import month_of
 from sendledger.functions.numbers import ratio, read_integer, read_number, sum_or_zero
 from sendledger.models.regression import ridge_by_group
-from sendledger.operators.cleaning import normalize_channel, resolve_country
+from sendledger.operators.cleaning import with_country_and_type
 from sendledger.operators.currency import in_base_currency
 from sendledger.operators.joins import stack
 from sendledger.sources.scratch import materialize
@@ -35,17 +35,16 @@ _PENALTY = 1e-6
 
 def monthly_messages(crm: DataFrame, legacy: DataFrame, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Messages ``delivered`` per country, month and type, from each CRM on its own side of the cutover."""
-
-    def described(rows: DataFrame, source: str, evidence: str) -> DataFrame:
-        typed = normalize_channel(resolve_country(rows, source, evidence, config.countries), source, config.channels)
-        return typed.select("country", "month", "type", "delivered")
-
-    history = legacy.where(F.col("report_month") < config.cutover).withColumns(
-        {"month": month_of("report_month"), "delivered": read_number(F.col("delivered"))}
+    history = legacy.where(F.col("report_month") < config.cutover).select(
+        "campaign",
+        "country",
+        "channel",
+        month_of("report_month").alias("month"),
+        read_number(F.col("delivered")).alias("delivered"),
     )
     current = crm.where(F.col("month") >= config.cutover)
     return (
-        stack(described(history, LEGACY, "country"), described(current, CURRENT, "delivery_label"))
+        stack(with_country_and_type(history, LEGACY, config), with_country_and_type(current, CURRENT, config))
         .where(F.col("delivered") > 0)
         .groupBy("country", "month", "type")
         .agg(F.sum("delivered").cast("double").alias("delivered"))
@@ -128,7 +127,9 @@ def _series(messages: DataFrame, revenue: DataFrame) -> DataFrame:
     covered = (F.count("revenue").over(by_month) > 0) & (
         F.count("revenue").over(by_month.rowsBetween(0, Window.unboundedFollowing)) > 0
     )
-    delivered = [sum_or_zero(F.when(F.col("type") == kind, F.col("delivered"))).alias(name) for name, kind in _TYPES.items()]
+    delivered = [
+        sum_or_zero(F.when(F.col("type") == kind, F.col("delivered"))).alias(name) for name, kind in _TYPES.items()
+    ]
     return (
         stack(messages, revenue)
         .groupBy("country", "month")
@@ -160,5 +161,6 @@ def _candidates(series: DataFrame) -> DataFrame:
         .withColumn("recent", F.collect_list(F.struct(trend, *_TYPES)).over(last_year))
         .where(F.col("revenue").isNotNull())
         .withColumn("candidate", F.explode(F.array(*candidates)))
-        .withColumns({"season_sin": F.sin(season), "season_cos": F.cos(season), **{name: stock(name) for name in _TYPES}})
+        .withColumns({"season_sin": F.sin(season), "season_cos": F.cos(season)})
+        .withColumns({name: stock(name) for name in _TYPES})
     )

@@ -9,6 +9,7 @@ from sendledger.functions.dates import month_of
 from sendledger.functions.numbers import AMOUNT, minus, or_zero, read_number, sum_or_zero, times, total_or_zero
 from sendledger.functions.tracking import unify_separators
 from sendledger.operators.cleaning import normalize_tracking_codes
+from sendledger.operators.currency import convert_revenue_monthly, in_base_currency
 from sendledger.operators.joins import join_groups, stack
 from sendledger.operators.order_matching import by_order_id, with_web_orders
 from sendledger.operators.sales import is_sold, with_segment_copies
@@ -88,6 +89,64 @@ def revenue_routing_audit(sales: DataFrame, crm: DataFrame, legacy: DataFrame, c
     )
 
 
+def legacy_exclusion_audit(legacy: DataFrame, crm: DataFrame, cutover: date) -> DataFrame:
+    """Legacy rows per month, country code and ``outcome``: ``kept`` for the facts, or the reason why not.
+
+    ``label_in_crm`` is the intended exclusion. ``undated``, ``unnamed``, ``unlabelled`` and
+    ``crm_has_null_label`` come from nulls alone; the last removes later rows that nothing is wrong with.
+    """
+    month, label = F.col("report_month"), F.col("label")
+    used = crm.select(F.upper("delivery_label").alias("label"), F.lit(True).alias("in_crm")).distinct()
+    crm_has_null = crm.agg(F.bool_or(F.col("delivery_label").isNull())).scalar()
+    outcome = (
+        F.when(month.isNull(), "undated")
+        .when((month < cutover) & F.col("campaign").isNull(), "unnamed")
+        .when((month < cutover) | crm_has_null.isNull(), "kept")
+        .when(label.isNull(), "unlabelled")
+        .when(F.col("in_crm"), "label_in_crm")
+        .when(crm_has_null, "crm_has_null_label")
+        .otherwise("kept")
+    )
+    return (
+        join_groups(legacy.withColumn("label", F.upper("delivery_label")), used, ["label"], "left")
+        .withColumn("outcome", outcome)
+        .groupBy(month_of(month).alias("month"), "country_code", "outcome")
+        .agg(
+            F.count("*").alias("legacy_rows"),
+            total_or_zero(read_number(F.col("delivered"))).alias("delivered"),
+            total_or_zero(read_number(F.col("revenue"))).alias("revenue_local"),
+        )
+    )
+
+
+def exchange_rate_audit(sales: DataFrame, yearly_rates: DataFrame, monthly_rates: DataFrame) -> DataFrame:
+    """Each month's sales of an organization at its yearly and at its monthly rate, and how sound those rates are.
+
+    The report counts a sale ``yearly_rate_rows`` times, and at least once. ``monthly_quotes`` is 0
+    where the monthly rate is missing and above 1 where it is contradictory.
+    """
+    yearly = yearly_rates.groupBy("org").agg(
+        F.count("*").alias("yearly_rate_rows"), F.avg(F.col("rate").cast("double")).alias("yearly_rate")
+    )
+    at_yearly_rate = in_base_currency(F.col("revenue_local"), F.col("yearly_rate"))
+    return (
+        convert_revenue_monthly(sales, monthly_rates)
+        .join(monthly_rates.drop("rate"), ["month", "org"], "left")
+        .join(yearly, "org", "left")
+        .select(
+            "month",
+            "org",
+            "revenue_local",
+            or_zero("yearly_rate_rows").alias("yearly_rate_rows"),
+            "yearly_rate",
+            or_zero("quotes").alias("monthly_quotes"),
+            F.col("rate").alias("monthly_rate"),
+            at_yearly_rate.alias("revenue_at_yearly_rate"),
+            F.col("revenue").alias("revenue_at_monthly_rate"),
+        )
+    )
+
+
 def uninvoiced_web_orders(web_traffic: DataFrame, *ledgers: DataFrame) -> DataFrame:
     """Web orders that no line of any ledger cites, with when they were seen and under which code last."""
     cited = by_order_id(stack(*(lines.select("purchase_order", "reference") for lines in ledgers)))
@@ -95,14 +154,18 @@ def uninvoiced_web_orders(web_traffic: DataFrame, *ledgers: DataFrame) -> DataFr
     per_code = (
         join_groups(web_orders, cited.select("order_id").distinct(), ["order_id"], "left_anti")
         .groupBy("order_id", "tracking_code")
-        .agg(F.min("visit_date").alias("first_seen"), F.max("visit_date").alias("last_seen"), F.count("*").alias("rows"))
+        .agg(
+            F.min("visit_date").alias("first_seen"),
+            F.max("visit_date").alias("last_seen"),
+            F.count("*").alias("web_rows"),
+        )
     )
     code = F.col("tracking_code")
     latest_first = F.struct(F.isnull("last_seen"), -F.unix_date("last_seen"), code)
     return per_code.groupBy("order_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        F.sum("rows").alias("web_rows"),
+        F.sum("web_rows").alias("web_rows"),
         F.count(code).alias("codes"),
         F.min_by(code, F.when(code.isNotNull(), latest_first)).alias("last_code"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sendledger.config import CURRENT, DEFAULTS, ChannelRules, CountryRules
+from sendledger.config import CURRENT, DEFAULTS, ChannelRules, CountryRules, ReportConfig
 from sendledger.functions import dimensions, tracking
 from sendledger.functions.dates import month_of, read_send_month
 
@@ -47,6 +47,12 @@ def normalize_channel(rows: DataFrame, source: str, rules: ChannelRules = DEFAUL
     return rows.withColumn("type", rule(F.col("channel"), rules))
 
 
+def with_country_and_type(rows: DataFrame, source: str, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """Set ``country`` and ``type`` on monthly rows of the current CRM or on raw rows of the legacy one."""
+    evidence = "delivery_label" if source == CURRENT else "country"
+    return normalize_channel(resolve_country(rows, source, evidence, config.countries), source, config.channels)
+
+
 def normalize_brand(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace ``brand`` by its standard name and add ``has_alias``.
 

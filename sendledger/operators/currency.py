@@ -56,12 +56,13 @@ def convert_revenue(
 
 
 def monthly_rates(fx_monthly: DataFrame) -> DataFrame:
-    """One rate per organization and month: the mean of the distinct positive rates quoted for it."""
+    """One ``rate`` per organization and month: the mean of its distinct positive rates, which ``quotes`` counts."""
+    quotes = F.count_distinct("rate")
     return (
         fx_monthly.select("org", month_of("rate_month").alias("month"), read_number(F.col("rate")).alias("rate"))
         .where(F.col("rate") > 0)
         .groupBy("org", "month")
-        .agg(ratio(F.sum_distinct("rate"), F.count_distinct("rate")).alias("rate"))
+        .agg(ratio(F.sum_distinct("rate"), quotes).alias("rate"), quotes.alias("quotes"))
     )
 
 
@@ -79,7 +80,7 @@ def convert_revenue_monthly(sales: DataFrame, rates: DataFrame) -> DataFrame:
     return (
         sales.groupBy(month_of("sale_date").alias("month"), "org")
         .agg(F.count("*").alias("sale_count"), total("net").alias("revenue_local"))
-        .join(rates, ["month", "org"], "left")
+        .join(rates.select("month", "org", "rate"), ["month", "org"], "left")
         .withColumn("revenue", in_base_currency(F.col("revenue_local"), F.col("rate")))
     )
 

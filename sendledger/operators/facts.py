@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sendledger.config import CURRENT, DEFAULTS, LEGACY, REPEAT_PURCHASE, ReportConfig
 from sendledger.functions.numbers import read_number, total
 from sendledger.functions.tracking import unify_separators
-from sendledger.operators.cleaning import normalize_channel, resolve_country
+from sendledger.operators.cleaning import with_country_and_type
 from sendledger.operators.currency import convert_revenue
 from sendledger.operators.joins import join_groups, stack
 from sendledger.operators.revenue import split_rollups
@@ -33,7 +33,7 @@ def legacy_facts(legacy: DataFrame, crm: DataFrame, rates: DataFrame, config: Re
     """Named legacy results before the cutover, and later ones whose label the current CRM never used."""
     history = legacy.where((F.col("report_month") < config.cutover) & F.col("campaign").isNotNull())
     unmoved = _with_unused_label(legacy.where(F.col("report_month") >= config.cutover), crm)
-    rows = _described(history.unionByName(unmoved), LEGACY, "country", config)
+    rows = _described(history.unionByName(unmoved), LEGACY, config)
     numbers = rows.withColumns({name: read_number(F.col(name)) for name in LEGACY_MEASURES})
     counts = [total(name).alias(name) for name in LEGACY_MEASURES if name != "revenue"]
     summed = convert_revenue(numbers, rates, "country_code", ["report_month", *DIMENSIONS], "revenue", *counts)
@@ -44,10 +44,8 @@ def recurring_facts(sales: DataFrame, crm: DataFrame, legacy: DataFrame, config:
     """Sales from the cutover on whose code only the legacy CRM knows, once per legacy row with that code."""
     recent = sales.where((F.col("month") >= config.cutover) & F.col("tracking_code").isNotNull())
     unclaimed = recent.join(crm.select("tracking_code").distinct(), "tracking_code", "left_anti")
-    owners = _described(legacy, LEGACY, "country", config).select(*DIMENSIONS)
-    credited = owners.withColumn("tracking_code", unify_separators(F.col("tracking_code"))).join(
-        unclaimed, "tracking_code"
-    )
+    owners = legacy.withColumn("tracking_code", unify_separators(F.col("tracking_code")))
+    credited = join_groups(_described(owners, LEGACY, config).select(*DIMENSIONS), unclaimed, ["tracking_code"])
     return _facts(credited, LEGACY, F.col("month"), dict.fromkeys(_NOT_FROM_SALES, F.lit(None)))
 
 
@@ -83,13 +81,13 @@ def campaign_facts(
 
 
 def _current_sends(crm: DataFrame, config: ReportConfig) -> DataFrame:
-    return _described(crm.where(F.col("month") >= config.cutover), CURRENT, "delivery_label", config)
+    return _described(crm.where(F.col("month") >= config.cutover), CURRENT, config)
 
 
-def _described(rows: DataFrame, source: str, evidence: str, config: ReportConfig) -> DataFrame:
+def _described(rows: DataFrame, source: str, config: ReportConfig) -> DataFrame:
     """Country and type by the rules of the source, which see campaign and label before they are upper-cased."""
-    typed = normalize_channel(resolve_country(rows, source, evidence, config.countries), source, config.channels)
-    return typed.withColumns({name: F.upper(name) for name in ("campaign", "delivery_label")})
+    upper_cased = {name: F.upper(name) for name in ("campaign", "delivery_label")}
+    return with_country_and_type(rows, source, config).withColumns(upper_cased)
 
 
 def _with_unused_label(legacy: DataFrame, crm: DataFrame) -> DataFrame:

@@ -58,13 +58,13 @@ def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def report_changes(comparison: DataFrame) -> DataFrame:
     """The groups of ``compare_reports`` whose figures moved, marked as added, removed or restated."""
-    figures = ("rows", *_COMPARED_SUMS)
-    before, after = (F.struct(*(F.col(f"{name}_{side}").alias(name) for name in figures)) for side in ("before", "after"))
+    figures, sides = ("rows", *_COMPARED_SUMS), ("before", "after")
+    before, after = (F.struct(*(F.col(f"{name}_{side}").alias(name) for name in figures)) for side in sides)
     kind = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("restated")
     return comparison.where(before != after).select(
         *CAMPAIGN_MONTH,
         kind.alias("change_kind"),
-        *(f"{name}_{side}" for name in figures for side in ("before", "after")),
+        *(f"{name}_{side}" for name in figures for side in sides),
     )
 
 

@@ -45,7 +45,8 @@ def is_sold() -> Column:
 
 def with_segment_copies(lines: DataFrame, segments: DataFrame) -> DataFrame:
     """Add ``copies``: a line counts once for each distinct description of its segment, and at least once."""
-    copies = segments.distinct().groupBy("segment_id").agg(F.count("*").cast("int").alias("copies"))
+    descriptions = segments.repartition("segment_id").distinct()
+    copies = descriptions.groupBy("segment_id").agg(F.count("*").cast("int").alias("copies"))
     return lines.join(copies, "segment_id", "left").fillna({"copies": 1})
 
 

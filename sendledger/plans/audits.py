@@ -16,13 +16,17 @@ from sendledger.plans.facts import RECURRING_FACTS_SQL
 from sendledger.plans.revenue import (
     ATTRIBUTE_SALES_SQL,
     CURRENT_LINES_SQL,
+    FX_RATES_SQL,
     LEGACY_LINES_SQL,
     SALES_MONTHLY_SQL,
     SPLICED_LINES_SQL,
+    VALUED_SALES_SQL,
 )
 from sendledger.sources.inputs import Inputs
 from sendledger.stages import Stages
 
+_BRIDGE = ("invoiced", "excluded", "segment_extra", "unmatched", "match_extra", "attributed")
+
 
 def revenue_reconciliation(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """A bridge from invoiced to attributed amounts: what is dropped, unmatched or counted more than once."""
@@ -42,7 +46,7 @@ entries AS (
     FROM sales
 )
 SELECT {sql.month("sale_date")} AS month, org,
-    {sql.each("coalesce(sum(@), 0)", ("invoiced", "excluded", "segment_extra", "unmatched", "match_extra", "attributed"))}
+    {sql.each("coalesce(sum(@), 0)", _BRIDGE)}
 FROM entries
 GROUP BY ALL
 """
@@ -60,8 +64,10 @@ WITH crm AS MATERIALIZED (FROM ({CRM_MONTHLY_SQL}) WHERE month >= {sql.CUTOVER})
 recurring AS MATERIALIZED ({RECURRING_FACTS_SQL}),
 counted AS (
     SELECT month, tracking_code, coalesce(revenue_local, 0) AS revenue_local,
-        (SELECT count(*) FROM crm WHERE tracking_code = sales.tracking_code AND month = sales.month) AS same_month_credits,
-        (SELECT count(*) FROM crm WHERE tracking_code = sales.tracking_code AND month < sales.month) AS deferred_credits,
+        (SELECT count(*) FROM crm WHERE tracking_code = sales.tracking_code AND month = sales.month)
+            AS same_month_credits,
+        (SELECT count(*) FROM crm WHERE tracking_code = sales.tracking_code AND month < sales.month)
+            AS deferred_credits,
         (SELECT count(*) FROM recurring WHERE tracking_code = sales.tracking_code AND date = sales.month)
             AS recurring_credits
     FROM ({SALES_MONTHLY_SQL}) sales WHERE month >= {sql.CUTOVER}
@@ -72,6 +78,55 @@ FROM (SELECT *, same_month_credits + deferred_credits + recurring_credits AS cre
 """
 
 
+def legacy_exclusion_audit(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """The legacy CRM's results that reach the facts and those that do not, with the reason."""
+    stages = Stages.read(spark, location, config)
+    return audits.legacy_exclusion_audit(stages.inputs["legacy_campaigns"], stages.crm_labels, config.cutover)
+
+
+LEGACY_EXCLUSION_AUDIT_SQL = f"""
+WITH labels AS MATERIALIZED (SELECT {sql.upper("delivery_label")} FROM ({CRM_MONTHLY_SQL})),
+judged AS (
+    SELECT *, CASE
+        WHEN report_month IS NULL THEN 'undated'
+        WHEN report_month < {sql.CUTOVER} THEN if(campaign IS NULL, 'unnamed', 'kept')
+        ELSE CASE {sql.upper("delivery_label")} IN (FROM labels)
+            WHEN false THEN 'kept'
+            WHEN true THEN 'label_in_crm'
+            ELSE if(delivery_label IS NULL, 'unlabelled', 'crm_has_null_label')
+        END
+    END AS outcome
+    FROM legacy_campaigns
+)
+SELECT {sql.month("report_month")} AS month, country_code, outcome, count(*) AS legacy_rows,
+    coalesce(sum({sql.number("delivered")}), 0) AS delivered, coalesce(sum({sql.number("revenue")}), 0) AS revenue_local
+FROM judged
+GROUP BY ALL
+"""
+
+
+def exchange_rate_audit(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """Sales at yearly and at monthly rates, showing where a rate is missing, contradictory or multiplies them."""
+    stages = Stages.read(spark, location, config)
+    return audits.exchange_rate_audit(stages.sales, stages.yearly_rates, stages.monthly_rates)
+
+
+EXCHANGE_RATE_AUDIT_SQL = f"""
+WITH yearly AS MATERIALIZED ({FX_RATES_SQL}),
+sales AS (
+    SELECT *, (SELECT count(*) FROM yearly WHERE org = valued.org) AS yearly_rate_rows,
+        (SELECT avg(rate) FROM yearly WHERE org = valued.org) AS yearly_rate
+    FROM ({VALUED_SALES_SQL}) valued
+)
+SELECT month, org, sum(net) AS revenue_local, yearly_rate_rows, yearly_rate,
+    coalesce(quotes, 0) AS monthly_quotes, rate AS monthly_rate,
+    sum(net::DOUBLE / coalesce(nullif(yearly_rate, 0), 1)) AS revenue_at_yearly_rate,
+    sum(revenue) AS revenue_at_monthly_rate
+FROM sales
+GROUP BY ALL
+"""
+
+
 def tracking_code_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Every code with the systems that know it, and the traffic that no send of that month picks up."""
     stages = Stages.read(spark, location)
@@ -105,7 +160,8 @@ def suggest_code_matches(spark: SparkSession, location: str) -> DataFrame:
 # DuckDB's distance counts bytes, so it only narrows the pairs; characters are then compared directly.
 SUGGEST_CODE_MATCHES_SQL = f"""
 WITH folded AS MATERIALIZED (
-    SELECT tracking_code AS code, visits, in_crm OR in_legacy AS known, rtrim({sql.upper("tracking_code")}, ' _') AS text
+    SELECT tracking_code AS code, visits, in_crm OR in_legacy AS known,
+        rtrim({sql.upper("tracking_code")}, ' _') AS text
     FROM ({TRACKING_CODE_COVERAGE_SQL})
 ),
 strays AS (SELECT code AS web_code, visits, text AS typed FROM folded WHERE NOT known AND code <> ''),
@@ -207,7 +263,8 @@ WITH lines AS MATERIALIZED (
     UNION ALL BY NAME SELECT *, false AS is_current FROM ({LEGACY_LINES_SQL})
 )
 SELECT org, invoice, count(*) FILTER (is_current) AS current_lines, count(*) FILTER (NOT is_current) AS legacy_lines,
-    coalesce(sum(net) FILTER (is_current), 0) AS current_net, coalesce(sum(net) FILTER (NOT is_current), 0) AS legacy_net,
+    coalesce(sum(net) FILTER (is_current), 0) AS current_net,
+    coalesce(sum(net) FILTER (NOT is_current), 0) AS legacy_net,
     CASE
         WHEN legacy_lines = 0 THEN 'current_only'
         WHEN current_lines = 0 THEN 'legacy_only'
@@ -243,7 +300,8 @@ SELECT month, campaign, crm.delivered AS current_delivered, legacy.delivered AS
     len(list_intersect(crm.labels, legacy.labels)) AS shared_labels,
     CASE
         WHEN crm.delivered = legacy.delivered THEN 'equal'
-        WHEN abs(crm.delivered - legacy.delivered) * 100 <= greatest(abs(crm.delivered), abs(legacy.delivered)) THEN 'near'
+        WHEN abs(crm.delivered - legacy.delivered) * 100 <= greatest(abs(crm.delivered), abs(legacy.delivered))
+            THEN 'near'
         ELSE 'different'
     END AS status
 FROM (FROM sides WHERE is_current) crm JOIN (FROM sides WHERE NOT is_current) legacy USING (month, campaign)

@@ -19,7 +19,19 @@ from sendledger.plans import (
     streams,
 )
 
-_MODULES = (publishing, cleaning, engagement, revenue, facts, dashboards, attribution, audits, estimates, models, streams)
+_MODULES = (
+    publishing,
+    cleaning,
+    engagement,
+    revenue,
+    facts,
+    dashboards,
+    attribution,
+    audits,
+    estimates,
+    models,
+    streams,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -74,9 +74,12 @@ calendar AS (
     SELECT ecommerce, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
     FROM sums GROUP BY ecommerce
 ),
-months AS (SELECT ecommerce, month, coalesce(revenue, 0) AS revenue FROM calendar LEFT JOIN sums USING (ecommerce, month))
+months AS (
+    SELECT ecommerce, month, coalesce(revenue, 0) AS revenue FROM calendar LEFT JOIN sums USING (ecommerce, month)
+)
 SELECT *, lag(revenue, 1) OVER by_month AS previous_month, lag(revenue, 12) OVER by_month AS previous_year,
-    {sql.quotient("revenue", "previous_month")} AS month_index, {sql.quotient("revenue", "previous_year")} AS year_index,
+    {sql.quotient("revenue", "previous_month")} AS month_index,
+    {sql.quotient("revenue", "previous_year")} AS year_index,
     sum(revenue) OVER (PARTITION BY ecommerce, year(month) ORDER BY month) AS year_to_date
 FROM months
 WINDOW by_month AS (PARTITION BY ecommerce ORDER BY month)

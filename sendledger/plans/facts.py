@@ -35,7 +35,8 @@ def same_month_facts(spark: SparkSession, location: str, config: ReportConfig =
 
 SAME_MONTH_FACTS_SQL = f"""
 SELECT 'BQ' AS source, crm.month AS date, {_CURRENT_DIMENSIONS},
-    {sql.each("round(@)::DECIMAL(38, 9)", FUNNEL_MEASURES)}, {_SALES_MEASURES}, {sql.each("@::DECIMAL(38, 9)", _TRAFFIC)}
+    {sql.each("round(@)::DECIMAL(38, 9)", FUNNEL_MEASURES)}, {_SALES_MEASURES},
+    {sql.each("@::DECIMAL(38, 9)", _TRAFFIC)}
 FROM ({CRM_MONTHLY_SQL}) crm
 LEFT JOIN ({SALES_MONTHLY_SQL}) sales USING (tracking_code, month)
 LEFT JOIN ({WEB_MONTHLY_SQL}) web USING (tracking_code, month)
@@ -46,8 +47,7 @@ WHERE crm.month >= {sql.CUTOVER}
 def legacy_facts(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """The legacy CRM's history, and its later rows whose label the current CRM never used."""
     stages = Stages.read(spark, location, config)
-    labels = materialize(stages.crm_monthly.select("delivery_label").distinct())
-    return facts.legacy_facts(stages.inputs["legacy_campaigns"], labels, stages.yearly_rates, config)
+    return facts.legacy_facts(stages.inputs["legacy_campaigns"], stages.crm_labels, stages.yearly_rates, config)
 
 
 LEGACY_FACTS_SQL = f"""
@@ -103,7 +103,9 @@ def campaign_facts(spark: SparkSession, location: str, config: ReportConfig = DE
     return Stages.read(spark, location, config).facts()
 
 
-CAMPAIGN_FACTS_SQL = " UNION ALL ".join((SAME_MONTH_FACTS_SQL, LEGACY_FACTS_SQL, RECURRING_FACTS_SQL, DEFERRED_FACTS_SQL))
+CAMPAIGN_FACTS_SQL = " UNION ALL ".join(
+    (SAME_MONTH_FACTS_SQL, LEGACY_FACTS_SQL, RECURRING_FACTS_SQL, DEFERRED_FACTS_SQL)
+)
 
 
 def find_source_conflicts(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:

@@ -119,10 +119,14 @@ def single_count_report(
 
 
 SINGLE_COUNT_REPORT_SQL = f"""
-WITH sales AS (
-    SELECT {sql.month(f"if({sql.TRANSACTION_TYPE} = 'Sub Subsequent', sale_date, coalesce(send_day, sale_date))")} AS month,
-        {sql.upper("campaign")} AS campaign, sum(revenue) AS revenue, count(DISTINCT invoice) AS orders
-    FROM ({LAST_SEND_ATTRIBUTION_SQL}) GROUP BY ALL
+WITH dated AS (
+    SELECT *, if({sql.TRANSACTION_TYPE} = 'Sub Subsequent', sale_date, coalesce(send_day, sale_date)) AS credited_on
+    FROM ({LAST_SEND_ATTRIBUTION_SQL})
+),
+sales AS (
+    SELECT {sql.month("credited_on")} AS month, {sql.upper("campaign")} AS campaign,
+        sum(revenue) AS revenue, count(DISTINCT invoice) AS orders
+    FROM dated GROUP BY ALL
 )
 SELECT coalesce(sales.month, sends.month) AS month, coalesce(sales.campaign, sends.campaign) AS campaign,
     {sql.each("coalesce(@, 0)", ("delivered", "unique_opened", "unique_click", "visits", "revenue", "orders"))}

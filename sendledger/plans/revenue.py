@@ -22,7 +22,7 @@ SELECT * FROM ({LEGACY_LINES_SQL}) WHERE sale_date < {sql.CUTOVER}
 """
 
 MONTHLY_RATES_SQL = f"""
-SELECT org, month, avg(rate) AS rate
+SELECT org, month, avg(rate) AS rate, count(*) AS quotes
 FROM (SELECT DISTINCT org, {sql.month("rate_month")} AS month, {sql.number("rate")} AS rate FROM fx_monthly)
 WHERE rate > 0
 GROUP BY ALL
@@ -55,7 +55,7 @@ GROUP BY ALL
 """
 
 VALUED_SALES_SQL = f"""
-SELECT sales.*, rate, net::DOUBLE / coalesce(rate, 1) AS revenue
+SELECT sales.*, rate, quotes, net::DOUBLE / coalesce(rate, 1) AS revenue
 FROM (SELECT *, {sql.month("sale_date")} AS month FROM ({UNIFY_SALES_SQL})) sales
 LEFT JOIN ({MONTHLY_RATES_SQL}) USING (org, month)
 """

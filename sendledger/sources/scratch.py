@@ -30,7 +30,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, so that a long-running job does not pile them up."""
+    """Remove the scratch tables made inside the block when it ends, so that a long job does not pile them up."""
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:

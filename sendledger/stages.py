@@ -10,7 +10,7 @@ from sendledger.config import DEFAULTS, ReportConfig
 from sendledger.operators import attribution, crm, currency, facts, order_matching, report, revenue, sales, web
 from sendledger.sources.inputs import Inputs
 from sendledger.sources.schemas import CRM_COUNTERS, MEASURES
-from sendledger.sources.scratch import materialize, materialize_all
+from sendledger.sources.scratch import materialize, run_together
 
 
 class Stages:
@@ -35,6 +35,11 @@ class Stages:
         """Monthly counters of the newest uploads."""
         return crm.crm_monthly(self.uploads)
 
+    @cached_property
+    def crm_labels(self) -> DataFrame:
+        """The distinct labels of the newest uploads, stored."""
+        return materialize(self.crm_monthly.select("delivery_label").distinct())
+
     @cached_property
     def web_monthly(self) -> DataFrame:
         """Traffic per code and month."""
@@ -52,9 +57,9 @@ class Stages:
 
     @cached_property
     def yearly_rates(self) -> DataFrame:
-        """The rates of the rate year."""
+        """The rates of the rate year. Stored, their size is known before Spark decides to shuffle sales to them."""
         tables = (self.inputs[name] for name in ("invoice_lines", "fx_yearly", "org_countries"))
-        return currency.fx_rates(*tables, self.config.rate_year)
+        return materialize(currency.fx_rates(*tables, self.config.rate_year))
 
     @cached_property
     def monthly_rates(self) -> DataFrame:
@@ -122,15 +127,21 @@ class Stages:
         blanked before the monthly tables are written, and are never parsed or summed.
         """
         unwanted = {*CRM_COUNTERS, *MEASURES} - set(measures)
-        monthly = (self.crm_monthly, revenue.sales_rollups(self.reportable_sales, self.yearly_rates), self.web_monthly)
-        *stored, rates = materialize_all(*(_blanked(rows, unwanted) for rows in monthly), self.yearly_rates)
-        return facts.campaign_facts(*stored, self.inputs["legacy_campaigns"], rates, self.config).drop(*unwanted)
+        legacy = self.inputs["legacy_campaigns"]
+
+        def store(rows: DataFrame) -> DataFrame:
+            blanks = {name: F.lit(None).cast(kind) for name, kind in rows.dtypes if name in unwanted}
+            return materialize(rows.withColumns(blanks))
+
+        monthly = run_together(
+            legacy.sparkSession,
+            lambda: store(self.crm_monthly),
+            lambda: store(revenue.sales_rollups(self.reportable_sales, self.yearly_rates)),
+            lambda: store(self.web_monthly),
+        )
+        return facts.campaign_facts(*monthly, legacy, self.yearly_rates, self.config).drop(*unwanted)
 
     def report(self, measures: Collection[str] = MEASURES) -> DataFrame:
         """The monthly campaign report, with all measures or only some and ``delivered``, which decides conflicts."""
         stored_facts = materialize(self.facts({*measures, "delivered"}))
         return report.campaign_report(stored_facts, self.inputs["cookieless_revenue"])
-
-
-def _blanked(rows: DataFrame, columns: Collection[str]) -> DataFrame:
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in rows.dtypes if name in columns})

@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from sendledger import build_session
 from tests import messy_data, worked_example
-from tests.support import write_inputs
+from tests.support import plan_of, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,19 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all DataFrames that are written during a test, intermediate tables included."""
+    plans, writer = [], DataFrame.write
+
+    def record_and_write(rows):
+        plans.append(plan_of(rows))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(record_and_write))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

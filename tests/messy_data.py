@@ -25,6 +25,7 @@ _CODES = [
 ]
 _ORDERS = [*(f"W{number}" for number in range(40)), "", "-", "😀", None]
 _ORGS = ["100", "200", "0200", "300", "400", " 200", "HQ", None]
+_AMOUNTS = [None, Decimal("-1.5"), Decimal("20.123456789")]
 _ODD_NUMBERS = [None, "", "n/a", "12,50", "1e3", ".5", "5.", "7\n", "٣", "1" * 16, " +2.5 ", "-2.5", "0", "0.000000001"]
 _ODD_DAYS = [None, "", "2025-02-30", "0000-01-01", "2025-1-05", "31.12.2024", "2024-07-01", "2024-06-30", "2024-08-01x"]
 _ODD_SEND_DATES = [*_ODD_DAYS, "99/07/2024", "07/2024", "05/07/2024 10:00", "1/13/2024", "1/8/2024/x", "2024-09-"]
@@ -111,13 +112,19 @@ def generate(seed, size=300):
         }
 
     def untracked():
-        amounts = {name: pick([None, Decimal("-1.5"), Decimal("20.123456789")]) for name in ("revenue", "revenue_local")}
+        amounts = {name: pick(_AMOUNTS) for name in ("revenue", "revenue_local")}
         names = {"campaign": pick([*_CAMPAIGNS, None]), "brand": pick(_BRANDS), "country": pick(["UK", "it", None])}
         return {"report_month": month(), **names, **amounts}
 
     def rate():
         return sometimes([None, "n/a", "0", "-0.5", "1.000"], pick(["0.8", "0.80", "1.25", "11.3"]))
 
+    def yearly_rate():
+        return {"org": pick([*_ORGS, "999"]), "rate_year": sometimes(["2025.0", "2024"], " 2025"), "rate": rate()}
+
+    def alias():
+        return {"spelling": pick([*_BRANDS, " MASSE"]), "brand": pick(["acme", "Vlm", None])}
+
     return {
         "crm_uploads": [*rows(size, upload), {"campaign": "bare", "parent_label": "", "send_date": "2025-12-01"}],
         "web_traffic": rows(size, visit),
@@ -125,9 +132,7 @@ def generate(seed, size=300):
         "legacy_invoice_lines": rows(size // 2, lambda: line("%Y-%m-%d 10:00:00")),
         "legacy_campaigns": rows(size // 2, legacy_result),
         "cookieless_revenue": rows(size // 5, untracked),
-        "fx_yearly": rows(
-            12, lambda: {"org": pick([*_ORGS, "999"]), "rate_year": sometimes(["2025.0", "2024"], " 2025"), "rate": rate()}
-        ),
+        "fx_yearly": rows(12, yearly_rate),
         "fx_monthly": rows(80, lambda: {"org": pick(_ORGS), "rate_month": month(), "rate": rate()}),
         "org_countries": rows(10, lambda: {"org": pick(_ORGS), "country_code": pick(["IT", "UK", "US", None])}),
         "customer_segments": rows(
@@ -138,5 +143,5 @@ def generate(seed, size=300):
                 "level3": pick(["B2C", None]),
             },
         ),
-        "brand_aliases": rows(10, lambda: {"spelling": pick([*_BRANDS, " MASSE"]), "brand": pick(["acme", "Vlm", None])}),
+        "brand_aliases": rows(10, alias),
     }

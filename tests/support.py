@@ -63,6 +63,11 @@ def rows_of(result, *columns):
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def plan_of(result):
+    """The physical plan as text. Once the DataFrame has been collected, it shows what adaptive execution did."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often, in any order. Only doubles may differ, and only by rounding."""
     actual, expected = (

@@ -1,11 +1,12 @@
 """Every query that SQL can state gives the same rows as its literal statement in DuckDB."""
 
 import inspect
+import re
 
 import pytest
 
 from sendledger.plans.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 STATEMENTS = {
     name: statement
@@ -16,18 +17,23 @@ STATEMENTS = {
 # Together these pass through every stage, so they also run on the supplied tables and on none at all.
 END_TO_END = ["campaign_report", "single_count_report", "sales_monthly_by_type", "validate_inputs"]
 
+# Steps that compare all pairs of rows or leave the JVM.
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+
 
 def check(spark, location, name):
     columns, expected = run_sql(location, STATEMENTS[name])
     result = QUERIES[name](spark, location)
     assert result.columns == columns
     assert_same_rows(result, expected)
+    assert not UNSCALABLE.search(plan_of(result))
     return expected
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_messy_tables(spark, messy_tables, name):
+def test_messy_tables(spark, messy_tables, written_plans, name):
     assert check(spark, messy_tables, name), "the data gives this query nothing to do"
+    assert not any(map(UNSCALABLE.search, written_plans))
 
 
 @pytest.mark.parametrize("name", END_TO_END)

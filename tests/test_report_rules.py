@@ -1,4 +1,4 @@
-"""The report's rules, one small case each. Several are surprising, and are pinned so that they change only on purpose."""
+"""The report's rules, one small case each. Several are surprising, and should change only on purpose."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -151,7 +151,7 @@ def test_a_deferred_sale_goes_to_every_earlier_send(spark, cited, dates):
 
 def test_a_conflict_needs_equal_delivered_from_both_sources(spark):
     cases = {"near": (50, 51), "equal": (50, 50), "nulls": (None, None)}
-    rows = [(source, JULY, name, count, 0.0) for name, pair in cases.items() for source, count in zip(("BQ", "OLD"), pair)]
+    rows = [(tag, JULY, name, count, 0.0) for name, pair in cases.items() for tag, count in zip(("BQ", "OLD"), pair)]
     found = conflicts.find_source_conflicts(frame(spark, FACT, rows + [("BQ", JULY, "alone", 5, 0.0)] * 2))
     assert_same_rows(found, [(JULY, "equal"), (JULY, "nulls")])
 

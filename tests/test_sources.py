@@ -101,7 +101,16 @@ def test_a_merge_stopped_while_publishing_is_finished_later(spark, counts, monke
     assert_same_rows(counts.read(), [(MAY, 1), (JUNE, expected), (None, 1)])
 
 
-def test_a_repeated_append_replaces_its_own_rows(spark, tmp_path):
+def test_remains_of_a_published_batch_are_not_published_again(spark, counts):
+    staged_files = list(Path(f"{counts.path}.staging").rglob("*.parquet"))
+    assert staged_files
+    for file in staged_files:
+        file.write_bytes(b"")
+    counts.merge(frame(spark, COUNTS, [(JUNE, 10)]), add, 1)
+    assert_same_rows(counts.read(), [(MAY, 1), (JUNE, 11), (None, 1)])
+
+
+def test_a_repeated_append_adds_nothing(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path / "log"), StructType.fromDDL(COUNTS))
     assert log.read().isEmpty()
     for batch_id in (0, 1, 1):
@@ -112,10 +121,10 @@ def test_a_repeated_append_replaces_its_own_rows(spark, tmp_path):
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
     # Made-up texts that CSV readers and file systems tend to mangle.
-    texts = [None, "", " ", " a\t", '"', '""', 'a,"b"', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "null", "\\N", "\0a"]
-    texts += ["﻿a", "é😀", "x" * 100_000]
+    texts = [None, "", " ", " a\t", '"', '""', 'a,"b"', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "null", "\\N"]
+    texts += ["\0a", "\N{BYTE ORDER MARK}a", "é😀", "x" * 100_000]
     stores = [None, "A-B", "A/B=C%-D", "É😀-IT", "#-", "A B-C", "A+B-C", "L" * 300 + "-1", "L" * 300 + "-2"]
-    amounts = [(Decimal(0), 1e-300, date(1, 1, 1)), (Decimal("-1e-9"), 0.1 + 0.2, date(9999, 12, 31)), (None, None, None)]
+    amounts = [(Decimal(0), 1e-300, date.min), (Decimal("-1e-9"), 0.1 + 0.2, date.max), (None, None, None)]
     rows = [(store, text, *amounts[index % 3]) for store in stores for index, text in enumerate(texts)] * 2
     written = frame(spark, "store string, text string, amount decimal(38,9), revenue double, day date", rows)
     write_csv_folders(written, str(tmp_path / "csv"), by="store", folder_label="folder")
