@@ -7,8 +7,7 @@ from sendledger.config import DEFAULTS, ReportConfig
 from sendledger.functions.numbers import sum_or_zero
 from sendledger.operators.attribution import single_count_report
 from sendledger.operators.crm import engagement_report
-from sendledger.operators.currency import convert_revenue_monthly
-from sendledger.sources.scratch import materialize_all
+from sendledger.sources.scratch import materialize, run_together
 from sendledger.sources.tables import PartitionedTable
 from sendledger.stages import Stages
 
@@ -25,10 +24,13 @@ def publish_single_count_report(
 ) -> DataFrame:
     """Credit every sale to one campaign, check the total, replace the table at ``output`` and return it."""
     stages = Stages.read(spark, location, config)
-    report, sales = materialize_all(
-        single_count_report(stages.last_sends, engagement_report(stages.crm_monthly, stages.web_monthly)),
-        convert_revenue_monthly(stages.sales, stages.monthly_rates),
+    last_sends, engagement = run_together(
+        spark,
+        lambda: stages.last_sends,
+        lambda: materialize(engagement_report(stages.crm_monthly, stages.web_monthly)),
     )
+    report = materialize(single_count_report(last_sends, engagement))
+    sales, _, _ = stages.attribution_inputs
     check_revenue(report, sales)
     table = PartitionedTable(spark, output, report.schema, "month")
     table.replace(report)

@@ -8,7 +8,7 @@ One order can have many codes and one code many sends, while either can stand be
 sales. So sales are summed per order or code before they meet its codes or sends.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendledger.config import CURRENT, DEFAULTS, EMAIL, REPEAT_PURCHASE, ChannelRules
@@ -212,7 +212,7 @@ def _latest_sends(code_days: DataFrame, sends: DataFrame) -> DataFrame:
 def _touches(code_days: DataFrame, sends: DataFrame, lookback_days: int, half_life_days: float) -> DataFrame:
     """The summed ``weight`` of each campaign's recent sends, per code and sale day."""
 
-    def period(day: str):
+    def period(day: str) -> Column:
         return F.floor(F.unix_date(day) / (lookback_days + 1))
 
     # A look-back reaches at most into the period before, so older sends are never compared.

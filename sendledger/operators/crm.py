@@ -22,8 +22,9 @@ MONTHLY_KEY = ("campaign", "execution_type", "delivery_label", "month", "trackin
 
 def coded_uploads(crm_uploads: DataFrame) -> DataFrame:
     """Raw uploads with ``tracking_code`` in place of ``url``: the form that the other operators here take."""
-    columns = ["tracking_code" if name == "url" else name for name in crm_uploads.columns]
-    return derive_tracking_codes(crm_uploads).select(*columns)
+    # Spark would copy the costly parsing into every filter on the code, but it moves no filter past a generator.
+    code = F.explode(F.array("tracking_code")).alias("tracking_code")
+    return derive_tracking_codes(crm_uploads).select(*(code if name == "url" else name for name in crm_uploads.columns))
 
 
 def keep_latest_upload(uploads: DataFrame, keys: Sequence[str] = SEND_KEY, time: str = "uploaded_at") -> DataFrame:

@@ -38,15 +38,17 @@ def summarize_rejects(inputs: Mapping[str, DataFrame], rejects: DataFrame) -> Da
 
 
 def _rejects(table: DataFrame, name: str) -> DataFrame:
-    faults = [
-        F.when(
-            F.col(column).isNotNull() & read(F.col(column)).isNull(),
-            F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value")),
-        )
+    unreadable = {
+        f"{column}_unreadable": F.col(column).isNotNull() & read(F.col(column)).isNull()
         for column, read in READERS[name].items()
+    }
+    faults = [
+        F.when(F.col(flag), F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value")))
+        for flag, column in zip(unreadable, READERS[name])
     ]
     return (
-        table.withColumn("fault", F.explode(F.array(*faults)))
+        table.withColumns(unreadable)
+        .withColumn("fault", F.explode(F.array(*faults)))
         .where(F.col("fault").isNotNull())
         .select(F.lit(name).alias("table_name"), "fault.*", F.to_json(F.struct(*table.columns)).alias("row"))
     )

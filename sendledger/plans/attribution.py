@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendledger.config import DEFAULTS, ReportConfig
 from sendledger.operators import attribution, markov
-from sendledger.operators.crm import send_days
 from sendledger.plans import sql_terms as sql
 from sendledger.plans.engagement import CODED_UPLOADS_SQL, CRM_MONTHLY_SQL, TRACKED_ORDERS_SQL
 from sendledger.plans.revenue import VALUED_SALES_SQL
@@ -61,9 +60,7 @@ FROM sales LEFT JOIN latest USING (sale)
 
 def time_decay_attribution(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Revenue per month and campaign with each sale shared among 90 days of sends, at a half-life of 7 days."""
-    stages = Stages.read(spark, location, config)
-    orders = materialize(stages.tracked_orders)
-    return attribution.time_decay_attribution(stages.valued_sales, orders, send_days(stages.uploads))
+    return attribution.time_decay_attribution(*Stages.read(spark, location, config).attribution_inputs)
 
 
 TIME_DECAY_ATTRIBUTION_SQL = f"""

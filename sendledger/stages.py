@@ -10,7 +10,7 @@ from sendledger.config import DEFAULTS, ReportConfig
 from sendledger.operators import attribution, crm, currency, facts, order_matching, report, revenue, sales, web
 from sendledger.sources.inputs import Inputs
 from sendledger.sources.schemas import CRM_COUNTERS, MEASURES
-from sendledger.sources.scratch import materialize, run_together
+from sendledger.sources.scratch import materialize, materialize_all, run_together
 
 
 class Stages:
@@ -114,11 +114,15 @@ class Stages:
         current = sales.sum_sales(self.current_lines, self.inputs["customer_segments"])
         return order_matching.match_sales(current, self.order_map.dropna())
 
+    @cached_property
+    def attribution_inputs(self) -> list[DataFrame]:
+        """Valued sales, tracked orders and send days, stored side by side."""
+        return materialize_all(self.valued_sales, self.tracked_orders, crm.send_days(self.uploads))
+
     @cached_property
     def last_sends(self) -> DataFrame:
         """Each sale with the latest send of its codes."""
-        valued = materialize(self.valued_sales)
-        return attribution.last_send_attribution(valued, self.tracked_orders, crm.send_days(self.uploads))
+        return attribution.last_send_attribution(*self.attribution_inputs)
 
     def facts(self, measures: Collection[str] = MEASURES) -> DataFrame:
         """The facts of all four routes, with all measures or only some.

@@ -39,7 +39,7 @@ class StreamJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Stored once, a batch is not recomputed for each use, and the stream's own session can
-        # read it with adaptive execution, which Spark turns off in the batch's.
+        # read it with adaptive execution, which Spark turns off for the batches of a stateful stream.
         with scratch_scope():
             self.store(materialize(batch, self.stream.sparkSession), batch_id)
 
