@@ -76,10 +76,14 @@ def _join_orders(sales: DataFrame, cited: Column, orders: DataFrame, how: str) -
     def salts(order_id: Column) -> Column:
         return F.when(F.length(order_id) >= MIN_ORDER_ID_LENGTH, 1).otherwise(_FILLER_SALTS)
 
-    salted = (
-        orders.where(F.col("order_id").isNotNull())
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts(F.col("order_id")) - 1)))
+    # Order ids share long prefixes and sort slowly, so the salt is folded into a hash that leads the join key.
+    order_id = F.col("order_id")
+    salted_orders = (
+        orders.where(order_id.isNotNull())
+        .withColumn("_order_key", F.explode(F.sequence(F.lit(0), salts(order_id) - 1)))
+        .withColumn("_order_key", F.xxhash64(order_id).bitwiseXOR(F.col("_order_key")))
         .withColumnRenamed("order_id", "web_order")
     )
-    fits = [cited == F.col("web_order"), F.pmod(F.hash(*SALE_KEY), salts(cited)) == F.col("_salt")]
-    return sales.join(salted, fits, how).drop("_salt")
+    salted_sales = sales.withColumn("_sale_key", F.xxhash64(cited).bitwiseXOR(F.pmod(F.hash(*SALE_KEY), salts(cited))))
+    fits = [F.col("_sale_key") == F.col("_order_key"), cited == F.col("web_order")]
+    return salted_sales.join(salted_orders, fits, how).drop("_sale_key", "_order_key")
