@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(args)
-    except (InputError, ReconciliationError) as error:
+    except (InputError, ReconciliationError, FileExistsError) as error:
         print(f"sendledger: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,18 +8,18 @@ from sendledger.sources.inputs import InputError, Inputs
 
 
 def validate_inputs(spark: SparkSession, location: str, output: str, strict: bool = False) -> DataFrame:
-    """Copy rows with unreadable values to a rejects table at ``output``, and return the counts per column.
+    """Copy rows with unreadable values to ``<output>/rejects``, and return the counts per column.
 
     A table that does not fit its schema raises ``InputError``. With ``strict``, so does any
     unreadable value, after the rejects are written for inspection.
     """
     inputs = Inputs(spark, location).require(READERS)
-    rejects = find_rejects(inputs)
-    rejects.write.mode("overwrite").parquet(output)
-    summary = summarize_rejects(inputs, spark.read.schema(rejects.schema).parquet(output))
+    rejects, path = find_rejects(inputs), f"{output}/rejects"
+    rejects.write.mode("overwrite").parquet(path)
+    summary = summarize_rejects(inputs, spark.read.schema(rejects.schema).parquet(path))
     if strict:
         faults = sorted(summary.where(F.col("unreadable_rows") > 0).collect())
         if faults:
             listed = ", ".join(f"{row.table_name}.{row.column_name} ({row.unreadable_rows})" for row in faults)
-            raise InputError(f"unreadable values in {listed}; the rows are in {output}")
+            raise InputError(f"unreadable values in {listed}; the rows are in {path}")
     return summary

@@ -68,8 +68,8 @@ def monthly_country_revenue(sales: DataFrame, rates: DataFrame, org_countries: D
 def incremental_revenue_model(messages: DataFrame, revenue: DataFrame) -> DataFrame:
     """One row per country and message type, with the revenue that its sends caused.
 
-    ``revenue_per_thousand`` is what a thousand messages bring in over time, within one
-    ``standard_error``; ``carry_over`` is the share of an effect that lasts into the next month.
+    ``carry_over`` is the share of an effect that lasts into the next month. ``revenue_per_thousand``
+    is what a thousand messages bring in over time; its ``standard_error`` takes that share as known.
     ``incremental_revenue`` is the effect within the observed ``months``, of which
     ``carried_over_revenue`` came after the month of sending. ``baseline_revenue`` is what remains of
     the country's ``total_revenue`` without either type.

@@ -16,11 +16,11 @@ def approx_orders_rollup(
 ) -> DataFrame:
     """Store a sketch of the invoices per code and month, and roll them up without counting an invoice twice."""
     stages = Stages.read(spark, location, config)
-    output = output or scratch_path(spark, "invoice_sketches")
+    path = f"{output or scratch_path(spark, 'job')}/invoice_sketches"
     # A sketch ignores repeats, so the lines need not be summed into sales first.
     summaries = sketches.invoice_sketches(match_sales(stages.lines.where(is_sold()), stages.order_map))
-    summaries.write.mode("overwrite").parquet(output)
-    return sketches.rollup_invoice_sketches(spark.read.schema(summaries.schema).parquet(output))
+    summaries.write.mode("overwrite").parquet(path)
+    return sketches.rollup_invoice_sketches(spark.read.schema(summaries.schema).parquet(path))
 
 
 def approx_invoice_quantiles(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:

@@ -4,17 +4,16 @@ from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from sendledger.sources.schemas import INPUT_SCHEMAS
 from sendledger.sources.scratch import run_together
 
 CATALOG_PREFIX = "catalog:"
 
-# A column stored as another type of its declared type's family is cast on entry.
-_TYPE_FAMILIES = (NumericType, (DateType, TimestampType, TimestampNTZType))
+_TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 
 class InputError(ValueError):
@@ -64,23 +63,33 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     """The declared columns of an input table, in their declared order and types.
 
     Handing the schema to the Parquet reader alone would turn a missing column into nulls, and a
-    report of nulls looks like a quiet month.
+    report of nulls looks like a quiet month. Numbers and dates declared as text may come typed.
     """
     declared = INPUT_SCHEMAS[name]
     if table.schema == declared:
         return table
     stored = {field.name: field.dataType for field in table.schema}
-    problems = []
+    columns, problems = [], []
     for field in declared:
         if field.name not in stored:
             problems.append(f"column {field.name} is missing")
-        elif not _same_family(stored[field.name], field.dataType):
+        elif (column := _convertible(F.col(field.name), stored[field.name], field.dataType)) is None:
             found, wanted = stored[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"column {field.name} is {found}, not {wanted}")
+        else:
+            columns.append(column.cast(field.dataType).alias(field.name))
     if problems:
         raise InputError(f"table {name}: {'; '.join(problems)}")
-    return table.select(*(F.col(field.name).cast(field.dataType) for field in declared))
-
-
-def _same_family(stored: DataType, declared: DataType) -> bool:
-    return stored == declared or any(isinstance(stored, kin) and isinstance(declared, kin) for kin in _TYPE_FAMILIES)
+    return table.select(*columns)
+
+
+def _convertible(column: Column, stored: DataType, declared: DataType) -> Column | None:
+    """The column ready to be cast to its declared type, or ``None`` if that would change its meaning."""
+    is_text = isinstance(declared, StringType)
+    if is_text and isinstance(stored, NumericType):
+        # A plain cast can write an exponent, which the number reader refuses.
+        return F.call_function("format_number", column, F.lit("0.#########"))
+    if is_text and isinstance(stored, _TIME_TYPES):
+        return column.cast("date")
+    families = (StringType, NumericType, _TIME_TYPES)
+    return column if any(isinstance(stored, kin) and isinstance(declared, kin) for kin in families) else None

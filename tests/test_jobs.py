@@ -57,6 +57,13 @@ def test_broken_inputs_stop_the_job_before_it_writes(spark, tmp_path, capsys):
     assert_same_rows(published(spark, output), REPORT)
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        report.write_report(report_rows(spark, REPORT), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_refresh_restates_earlier_months(spark, example_tables, tmp_path):
     output, changes = tmp_path / "report", str(tmp_path / "changes")
     run("publish", example_tables, output, "--as-of", "2024-07-31")
@@ -119,11 +126,11 @@ def test_revenue_that_does_not_reconcile_is_refused(spark):
 
 
 def test_validation_sets_rejects_aside(spark, example_tables, tmp_path, capsys):
-    assert run("validate", example_tables, tmp_path / "rejects", "--strict") == 0
+    assert run("validate", example_tables, tmp_path, "--strict") == 0
     # A made-up line with two unreadable values.
     line = {"org": "HQ", "invoice": "I1", "net": "12,50", "quantity": "1"}
     location = write_inputs(tmp_path / "inputs", {"invoice_lines": [line]})
-    assert run("validate", location, tmp_path / "rejects", "--strict") == 1
+    assert run("validate", location, tmp_path, "--strict") == 1
     assert "invoice_lines.net (1), invoice_lines.org (1)" in capsys.readouterr().err
     rejects = sorted(rows_of(spark.read.parquet(str(tmp_path / "rejects"))))
     assert [(*reject[:3], json.loads(reject[3])) for reject in rejects] == [

@@ -1,6 +1,6 @@
 """Reading inputs, scratch folders, stored tables and CSV files."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sendledger.operators.sales import current_lines
 from sendledger.sources.csv_files import read_csv, write_csv_folders
 from sendledger.sources.inputs import InputError, Inputs, conform
 from sendledger.sources.schemas import INPUT_SCHEMAS
@@ -28,6 +29,15 @@ def test_columns_are_ordered_and_cast_on_entry(spark):
     assert rows_of(conformed) == [(MAY, "a", "O1", 1, 2)]
 
 
+def test_numbers_and_dates_may_come_typed(spark):
+    schema = "org int, sale_date timestamp_ntz, net double, quantity decimal(38,9)"
+    typed = frame(spark, schema, [(100, datetime(2024, 6, 1, 10), 12_345_678.5, Decimal("1e-9"))])
+    ids = dict.fromkeys(("purchase_order", "reference", "invoice", "segment_id"), F.lit(10**18 + 1))
+    lines = current_lines(conform(typed.withColumns(ids), "invoice_lines"), since=MAY)
+    expected = ("100", "1000000000000000001", JUNE, Decimal("12345678.5"), Decimal("1e-9"))
+    assert rows_of(lines, "org", "invoice", "sale_date", "net", "quantity") == [expected]
+
+
 def test_schema_errors_name_every_problem(spark):
     with pytest.raises(InputError, match="column rate_month is string, not date; column rate is missing"):
         conform(frame(spark, "org string, rate_month string", []), "fx_monthly")
