@@ -28,12 +28,16 @@ def read_stored_uploads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cut_into_batches(crm_uploads: DataFrame, batches: int) -> list[DataFrame]:
-    """Cut a backlog by upload time into batches of similar size, oldest first. Equal times stay together."""
-    day = F.coalesce(F.unix_date(F.col("uploaded_at").cast("date")), F.lit(0))
-    shares = [number / batches for number in range(1, batches)]
-    cuts = crm_uploads.select(day.alias("day")).approxQuantile("day", shares, 0.01)
-    cuts_passed = sum(((day > cut).cast("int") for cut in cuts), F.lit(0))
-    return [crm_uploads.where(cuts_passed == number) for number in range(batches)]
+    """Cut a backlog between upload days into batches of similar size, oldest first. Null times go first of all."""
+    time = F.col("uploaded_at")
+    days = crm_uploads.select(F.unix_date(time.cast("date")).alias("day"))
+    cuts = days.approxQuantile("day", [number / batches for number in range(1, batches)], 0.01)
+    earlier, rest = [], crm_uploads
+    for day in cuts:
+        midnight = F.date_from_unix_date(F.lit(int(day))).cast("timestamp_ntz")
+        earlier.append(rest.where(time.isNull() | (time < midnight)))
+        rest = crm_uploads.where(time >= midnight)
+    return [*earlier, rest]
 
 
 def _table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -75,7 +75,7 @@ def incremental_revenue_model(messages: DataFrame, revenue: DataFrame) -> DataFr
     the country's ``total_revenue`` without either type.
 
     Every carry-over rate is tried with each type in or out, and the best fit wins in which no send
-    loses revenue and the baseline is not negative. A country with too few months to judge a fit
+    loses revenue and the baseline is not negative. A country with too few months for a fit
     is left with no effect and a null standard error.
     """
     series = materialize(_series(messages, revenue))

@@ -13,13 +13,10 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     Both are null for a node whose walk runs into a loop. In each pass an open walk jumps to where
     its ancestor's walk stands, which doubles its reach. As long as any open walk leads to a root,
-    a pass ends at least one, so a pass that ends none leaves only loops.
+    a pass ends at least one, so a pass that ends none leaves only loops. ``links`` is read twice.
     """
-    walking = materialize(
-        links.select(
-            "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("ended")
-        )
-    )
+    first_step = F.lit(1).cast("bigint").alias("depth")
+    walking = links.select("node", F.col("parent").alias("root"), first_step, F.lit(False).alias("ended"))
     ended = []
     while True:
         walks = materialize(_jump(walking, stack(walking, *ended)))
@@ -38,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     through the same again. Every two passes at least halve the nodes that still have edges.
     """
     edges = _descending(edges)
-    roots = find_roots(edges.groupBy("node").agg(F.min("other").alias("parent"))).drop("depth")
+    roots = find_roots(materialize(edges.groupBy("node").agg(F.min("other").alias("parent")))).drop("depth")
     between_trees = materialize(_descending(_moved_to_root(_moved_to_root(edges, "node", roots), "other", roots)))
     if between_trees.isEmpty():
         return roots

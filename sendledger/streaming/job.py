@@ -60,6 +60,6 @@ def is_new_key() -> Column:
 def append_unseen(table: AppendTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Append those of the distinct, null-free rows that no earlier batch had, and return them."""
     candidates = materialize(rows)
-    # Asked this way round, a small batch is broadcast and the stored rows are scanned but not shuffled.
+    # With the stored rows on the left, a small batch is broadcast and they are scanned but not shuffled.
     seen = table.read(before_batch=batch_id).join(candidates, rows.columns, "left_semi")
     return table.append(candidates.join(seen, rows.columns, "left_anti"), batch_id)

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sendledger.models import clusters, forecast, incrementality, order_response, renewal
+from sendledger.operators.crm import MONTHLY_KEY
 from sendledger.operators.sales import current_lines
 from sendledger.plans import models
 from sendledger.plans.engagement import CRM_MONTHLY_SQL
-from sendledger.sources.scratch import materialize
+from sendledger.plans.revenue import CURRENT_LINES_SQL, SALES_MONTHLY_SQL
+from sendledger.plans.sql_terms import current_country
 from sendledger.stages import Stages
 from tests.support import assert_same_rows, frame, rows_of, run_sql, table
 
@@ -44,19 +46,28 @@ def test_models_cope_with_empty_tables(spark, empty_tables, model):
 
 
 def test_click_rate_beats_the_mean(spark, medium_tables):
-    statement = f"""
-        SELECT avg(unique_click / delivered) FILTER (month < '2025-07-01'), count(*) FILTER (month >= '2025-07-01')
-        FROM ({CRM_MONTHLY_SQL}) WHERE delivered > 0 AND unique_click BETWEEN 0 AND delivered
+    rates = f"""
+        SELECT {", ".join(MONTHLY_KEY)}, unique_click / delivered AS rate FROM ({CRM_MONTHLY_SQL})
+        WHERE delivered > 0 AND unique_click BETWEEN 0 AND delivered
     """
-    [(past_mean, later_rows)] = run_sql(medium_tables, statement)[1]
-    actual, predicted = columns_of(models.predict_click_rate(spark, medium_tables), "actual_rate", "predicted_rate")
-    assert len(actual) == later_rows
+    result = models.predict_click_rate(spark, medium_tables)
+    assert_same_rows(result.drop("predicted_rate"), run_sql(medium_tables, f"{rates} AND month >= '2025-07-01'")[1])
+
+    [(past_mean,)] = run_sql(medium_tables, f"SELECT avg(rate) FROM ({rates} AND month < '2025-07-01')")[1]
+    actual, predicted = columns_of(result, "actual_rate", "predicted_rate")
     assert 0 <= predicted.min() and predicted.max() <= 1
     assert np.abs(actual - predicted).mean() <= 0.8 * np.abs(actual - past_mean).mean()
 
 
 def test_country_beats_the_commonest_one(spark, medium_tables):
+    scored = f"""
+        SELECT campaign, min(nullif({current_country("campaign", "delivery_label")}, 'NOT SET')) AS country
+        FROM ({CRM_MONTHLY_SQL}) WHERE campaign IS NOT NULL AND month IS NOT NULL
+        GROUP BY campaign HAVING country IS NULL OR min(month) >= '2025-07-01'
+    """
     rows = rows_of(models.infer_campaign_country(spark, medium_tables))
+    assert_same_rows([row[:2] for row in rows], run_sql(medium_tables, scored)[1])
+
     assert all(predicted is not None and 0 <= confidence <= 1 for _, _, predicted, confidence in rows)
     held_out = [(known, predicted) for _, known, predicted, _ in rows if known is not None]
     commonest = max(Counter(known for known, _ in held_out).values())
@@ -64,8 +75,21 @@ def test_country_beats_the_commonest_one(spark, medium_tables):
 
 
 def test_renewal_scores_rank_renewers_higher(spark, medium_tables):
-    scored = models.predict_renewal(spark, medium_tables).dropna(subset=["renewed"])
-    renewed, chance = columns_of(scored, "renewed", "probability")
+    outcomes = f"""
+        WITH lines AS (FROM ({CURRENT_LINES_SQL}) WHERE quantity > 0),
+        starts AS (
+            SELECT purchase_order AS id, min(sale_date) AS start FROM lines
+            WHERE purchase_order = reference AND purchase_order <> '' GROUP BY ALL
+        )
+        SELECT id, start, if(start > '2025-09-22', NULL, EXISTS (
+            FROM lines WHERE reference = id AND purchase_order <> id AND sale_date - start BETWEEN 1 AND 100
+        ))
+        FROM starts WHERE start >= '2025-01-01'
+    """
+    result = models.predict_renewal(spark, medium_tables)
+    assert_same_rows(result.drop("probability"), run_sql(medium_tables, outcomes)[1])
+
+    renewed, chance = columns_of(result.dropna(subset=["renewed"]), "renewed", "probability")
     area_under_curve = (chance[renewed == 1][:, None] > chance[renewed == 0]).mean()
     assert area_under_curve >= 0.65
 
@@ -98,20 +122,35 @@ def test_what_counts_as_a_renewal(spark):
 
 
 def test_forecast_beats_last_month_without_seeing_the_target(spark, medium_tables):
-    december = date(2025, 12, 1)
-    sales = materialize(Stages.read(spark, medium_tables).sales_monthly)
-    result = forecast.forecast_code_revenue(sales, december)
+    result = models.forecast_code_revenue(spark, medium_tables)
+    active = f"""
+        SELECT tracking_code, coalesce(sum(revenue) FILTER (month = '2025-11-01'), 0),
+            coalesce(sum(revenue) FILTER (month = '2025-12-01'), 0)
+        FROM ({SALES_MONTHLY_SQL}) WHERE tracking_code IS NOT NULL
+        GROUP BY ALL HAVING bool_or(month BETWEEN '2025-09-01' AND '2025-11-01')
+    """
+    assert_same_rows(result.drop("predicted_revenue"), run_sql(medium_tables, active)[1])
+
     values = columns_of(result, "previous_revenue", "actual_revenue", "predicted_revenue")
     previous, actual, predicted = np.log1p(values.clip(min=0))
     assert values[2].min() >= 0
     assert np.linalg.norm(actual - predicted) <= 0.92 * np.linalg.norm(actual - previous)
 
+    december, sales = date(2025, 12, 1), Stages.read(spark, medium_tables).sales_monthly
     blind = forecast.forecast_code_revenue(sales.where(F.col("month") < december), december)
     assert_same_rows(blind.drop("actual_revenue"), result.drop("actual_revenue"))
 
 
 def test_clusters_are_compact(spark, medium_tables):
     result = models.cluster_campaigns(spark, medium_tables)
+    profiles = f"""
+        SELECT campaign, ln(sum(delivered)), coalesce(sum(unique_opened), 0) / sum(delivered) AS opens,
+            coalesce(sum(unique_click), 0) / sum(delivered) AS clicks
+        FROM ({CRM_MONTHLY_SQL}) WHERE campaign IS NOT NULL
+        GROUP BY campaign HAVING sum(delivered) > 0 AND opens BETWEEN 0 AND 1 AND clicks BETWEEN 0 AND 1
+    """
+    assert_same_rows(result.drop("cluster_id"), run_sql(medium_tables, profiles)[1])
+
     *features, cluster = columns_of(result, "log_delivered", "open_rate", "click_rate", "cluster_id")
     points = np.array([(feature - feature.mean()) / feature.std() for feature in features]).T
     assert set(cluster) == {0, 1, 2, 3, 4}
