@@ -16,12 +16,11 @@ from sendledger.functions.dates import month_of, months_apart
 from sendledger.functions.numbers import or_zero, ratio, sum_or_zero, total_or_zero
 from sendledger.operators.cleaning import normalize_channel
 from sendledger.operators.joins import join_groups, stack, with_group_totals
-from sendledger.operators.order_matching import by_order_id, with_web_orders
+from sendledger.operators.order_matching import ORDER_PAIR, by_order_id, codes_of_side_order_only, with_web_orders
 from sendledger.operators.sales import SALE_KEY, classify_transactions
 from sendledger.sources.scratch import materialize
 
-_ORDER_PAIR = ["main_order", "side_order"]
-_BASKET = [*_ORDER_PAIR, "sale_date"]
+_BASKET = [*ORDER_PAIR, "sale_date"]
 _CODE_DAY = ["tracking_code", "sale_date"]
 _CREDITS = ("touched_sales", "credited_sales", "revenue")
 
@@ -29,16 +28,16 @@ _CREDITS = ("touched_sales", "credited_sales", "revenue")
 def even_split_attribution(sales: DataFrame, orders: DataFrame) -> DataFrame:
     """Credit per month and code when each sale is split evenly over its codes. Sales without any go to null."""
     baskets = materialize(_baskets(sales, orders, "month", "main_codes"))
-    extras = materialize(_codes_of_side_order_only(baskets, orders))
+    extras = materialize(codes_of_side_order_only(baskets, orders))
 
-    extra_codes = extras.groupBy(*_ORDER_PAIR).agg(F.count("*").alias("extra_codes"))
+    extra_codes = extras.groupBy(*ORDER_PAIR).agg(F.count("*").alias("extra_codes"))
     codes = F.greatest(F.col("main_codes") + or_zero("extra_codes"), F.lit(1))
-    shares = join_groups(baskets, extra_codes, _ORDER_PAIR, "left").withColumns(
+    shares = join_groups(baskets, extra_codes, ORDER_PAIR, "left").withColumns(
         {"credited_sales": F.col("touched_sales") / codes, "revenue": F.col("revenue") / codes}
     )
     per_order = _sum_credits(shares.withColumnRenamed("main_order", "order_id"), "month", "order_id")
     untracked = baskets.where(F.col("main_order").isNull()).withColumn("credited_sales", F.col("touched_sales"))
-    credits = stack(per_order.join(orders, "order_id"), shares.join(extras, _ORDER_PAIR), untracked)
+    credits = stack(per_order.join(orders, "order_id"), shares.join(extras, ORDER_PAIR), untracked)
     return _sum_credits(credits, "month", "tracking_code")
 
 
@@ -131,7 +130,7 @@ def time_decay_attribution(
     A send's weight halves every ``half_life_days``. Sales without a recent send go to the null campaign.
     """
     baskets = materialize(_baskets(sales, orders, "sale_date"))
-    cited = baskets.select(*_BASKET, F.explode(F.array(*_ORDER_PAIR)).alias("order_id"))
+    cited = baskets.select(*_BASKET, F.explode(F.array(*ORDER_PAIR)).alias("order_id"))
     reach = materialize(cited.join(orders, "order_id").drop("order_id").distinct())
     touches = materialize(_touches(reach.select(*_CODE_DAY).distinct(), sends, lookback_days, half_life_days))
     totals = materialize(_with_total_weight(baskets, reach, touches))
@@ -171,20 +170,11 @@ def _baskets(sales: DataFrame, orders: DataFrame, *keys: str) -> DataFrame:
     """Sales that fit the same web orders are credited alike, so they are counted and summed first."""
     return (
         with_web_orders(sales, orders)
-        .groupBy(*_ORDER_PAIR, *keys)
+        .groupBy(*ORDER_PAIR, *keys)
         .agg(F.count("*").alias("touched_sales"), sum_or_zero("revenue").alias("revenue"))
     )
 
 
-def _codes_of_side_order_only(baskets: DataFrame, orders: DataFrame) -> DataFrame:
-    return (
-        baskets.select(*_ORDER_PAIR)
-        .distinct()
-        .join(orders.withColumnRenamed("order_id", "side_order"), "side_order")
-        .join(orders.withColumnRenamed("order_id", "main_order"), ["main_order", "tracking_code"], "left_anti")
-    )
-
-
 def _sum_credits(credits: DataFrame, *keys: str) -> DataFrame:
     return credits.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _CREDITS))
 

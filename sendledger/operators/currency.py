@@ -31,16 +31,16 @@ def fx_rates(sellers: DataFrame, fx_yearly: DataFrame, org_countries: DataFrame,
 
 
 def with_yearly_rates(rows: DataFrame, rates: DataFrame, on: str) -> DataFrame:
-    """Each row once per fitting row of ``fx_rates``, or once with a null ``rate``."""
-    return rows.join(rates.select(on, "rate"), on, "left")
+    """Each row once per fitting row of ``fx_rates``, with ``rate`` and a ``rated`` of 1, or once with nulls."""
+    return rows.join(rates.select(on, "rate", F.lit(1).alias("rated")), on, "left")
 
 
 def converted_sums(amount: str) -> list[Column]:
-    """The aggregates ``revenue_local``, ``mean_rate`` and ``revenue`` over rows that carry a ``rate``.
+    """The aggregates ``revenue_local``, ``mean_rate`` and ``revenue`` over rows of ``with_yearly_rates``.
 
     The group's whole sum is divided by its mean rate, even if some of its rows have no rate.
     """
-    mean_rate = ratio(F.sum("rate"), F.count("rate"))
+    mean_rate = ratio(F.sum("rate"), F.sum("rated"))
     return [
         total(amount).alias("revenue_local"),
         mean_rate.alias("mean_rate"),

@@ -11,6 +11,8 @@ from sendledger.functions.dimensions import MIN_ORDER_ID_LENGTH
 from sendledger.functions.numbers import or_zero
 from sendledger.operators.sales import SALE_KEY
 
+ORDER_PAIR = ["main_order", "side_order"]
+
 # Null, empty and one-character ids stand on a third of all sales, so each is salted over this many keys.
 _FILLER_SALTS = 64
 
@@ -61,6 +63,16 @@ def with_web_orders(sales: DataFrame, order_map: DataFrame) -> DataFrame:
     )
 
 
+def codes_of_side_order_only(fitted: DataFrame, order_map: DataFrame) -> DataFrame:
+    """For each pair of orders from ``with_web_orders``, the codes that the side order adds to the main one's."""
+    return (
+        fitted.select(*ORDER_PAIR)
+        .distinct()
+        .join(order_map.withColumnRenamed("order_id", "side_order"), "side_order")
+        .join(order_map.withColumnRenamed("order_id", "main_order"), ["main_order", "tracking_code"], "left_anti")
+    )
+
+
 def _other_reference() -> Column:
     """The reference, unless it only repeats the purchase order."""
     return F.when(~F.col("reference").eqNullSafe(F.col("purchase_order")), F.col("reference"))

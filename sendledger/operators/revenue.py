@@ -1,32 +1,38 @@
 """Revenue per month and tracking code, customer segment or kind of purchase."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.config import FIRST_PURCHASE, REPEAT_PURCHASE, STAND_ALONE
 from sendledger.functions.dates import month_of
 from sendledger.functions.numbers import minus, ratio, sum_or_zero, total_or_zero
 from sendledger.operators.currency import converted_sums, with_monthly_revenue, with_yearly_rates
-from sendledger.operators.order_matching import attribute_sales, with_web_orders
-from sendledger.operators.sales import SALE_KEY, classify_transactions, is_sold
+from sendledger.operators.joins import stack
+from sendledger.operators.order_matching import ORDER_PAIR, codes_of_side_order_only, with_web_orders
+from sendledger.operators.sales import classify_transactions, is_sold
+from sendledger.operators.wide_orders import distinct_invoices, split_wide_orders, spread_wide_orders
+from sendledger.sources.scratch import materialize
 
-_CODE_MONTH = ["month", "tracking_code"]
-_CODE_MONTH_TYPE = [*_CODE_MONTH, "transaction_type"]
 
+def sales_monthly(
+    attributed: DataFrame, rates: DataFrame, by_type: bool = False, wide: DataFrame | None = None
+) -> DataFrame:
+    """Converted revenue and distinct invoices per month and code, and optionally per kind of purchase.
 
-def sales_monthly(attributed: DataFrame, rates: DataFrame, by_type: bool = False) -> DataFrame:
-    """Converted revenue and distinct invoices per month and code, and optionally per kind of purchase."""
-    keys = _CODE_MONTH_TYPE if by_type else _CODE_MONTH
-    return _measure(_rated(attributed, rates).groupBy(*keys), keys)
+    If the sales were matched with the narrow part of a ``SplitOrderMap``, pass its ``wide`` part.
+    """
+    kinds = ["transaction_type"] if by_type else []
+    return _sum_per_code(classify_transactions(attributed), rates, kinds, wide)
 
 
-def sales_rollups(attributed: DataFrame, rates: DataFrame) -> DataFrame:
-    """Both grains of ``sales_monthly`` from one pass; ``split_rollups`` takes them apart.
+def sales_rollups(attributed: DataFrame, rates: DataFrame, wide: DataFrame | None = None) -> DataFrame:
+    """Both grains of ``sales_monthly`` from one pass, without the null code; ``split_rollups`` takes them apart.
 
     Distinct invoices and mean rates do not add up, so neither grain follows from the other.
     """
-    grouped = _rated(attributed, rates).groupingSets([_CODE_MONTH, _CODE_MONTH_TYPE], *_CODE_MONTH_TYPE)
-    return _measure(grouped, _CODE_MONTH_TYPE)
+    own_and_overall = F.explode(F.array("transaction_type", F.lit(None)))
+    both_grains = classify_transactions(attributed).withColumn("transaction_type", own_and_overall)
+    return _sum_per_code(both_grains, rates, ["transaction_type"], wide).where(F.col("tracking_code").isNotNull())
 
 
 def split_rollups(rollups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,37 +77,43 @@ def segment_revenue(lines: DataFrame, segments: DataFrame, orders: DataFrame, ra
 
 
 def revenue_net_of_returns(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sales less returns per code and organization. A line counts once, in full, for each of its codes."""
+    """Sales less returns per code and organization. A line counts once, in full, for each of its codes.
+
+    ``orders`` is read several times and should be a stored table.
+    """
     is_return = F.col("quantity") < 0
     gross, returned = F.col("gross_local"), F.col("returned_local")
-    documents = (
-        lines.where(F.col("quantity") != 0)
-        .groupBy(*SALE_KEY)
+    baskets = materialize(
+        with_web_orders(lines.where(F.col("quantity") != 0), orders)
+        .groupBy("org", *ORDER_PAIR, F.when(is_return, F.col("invoice")).alias("invoice"))
         .agg(
             F.sum(F.when(is_sold(), F.col("net"))).alias("gross_local"),
             F.sum(F.when(is_return, F.abs("net"))).alias("returned_local"),
-            F.bool_or(is_return).alias("has_return"),
         )
     )
+    narrow, wide = split_wide_orders(orders)
+    matches = stack(
+        baskets.withColumnRenamed("main_order", "order_id").join(narrow, "order_id", "left"),
+        baskets.join(codes_of_side_order_only(baskets, orders), ORDER_PAIR),
+    )
     return (
-        attribute_sales(documents, orders)
-        .drop("order_id")
-        .distinct()
+        spread_wide_orders(matches, wide, ["org"], ["gross_local", "returned_local"])
         .groupBy("tracking_code", "org")
         .agg(
             total_or_zero(gross).alias("gross_local"),
             total_or_zero(returned).alias("returned_local"),
             minus(total_or_zero(gross), total_or_zero(returned)).alias("net_local"),
-            F.count_distinct(F.when(F.col("has_return"), F.col("invoice"))).alias("credit_notes"),
+            distinct_invoices().alias("credit_notes"),
         )
         .withColumn("return_rate", ratio(returned, gross))
     )
 
 
-def _rated(attributed: DataFrame, rates: DataFrame) -> DataFrame:
-    return with_yearly_rates(classify_transactions(attributed).withColumn("month", month_of("sale_date")), rates, "org")
-
-
-def _measure(grouped: GroupedData, keys: list[Column | str]) -> DataFrame:
-    summed = grouped.agg(*converted_sums("net"), F.count_distinct("invoice").alias("orders"))
-    return summed.select(*keys, "revenue", "revenue_local", "orders")
+def _sum_per_code(matches: DataFrame, rates: DataFrame, kinds: list[str], wide: DataFrame | None) -> DataFrame:
+    rated = with_yearly_rates(matches.withColumn("month", month_of("sale_date")), rates, "org")
+    return (
+        spread_wide_orders(rated, wide, ["month", *kinds], ["net", "rate", "rated"])
+        .groupBy("month", "tracking_code", *kinds)
+        .agg(*converted_sums("net"), distinct_invoices().alias("orders"))
+        .select("month", "tracking_code", *kinds, "revenue", "revenue_local", "orders")
+    )

@@ -7,21 +7,32 @@ from pyspark.sql import functions as F
 
 from sendledger.functions.dates import month_of
 from sendledger.operators.cleaning import normalize_tracking_codes
+from sendledger.operators.joins import stack
+from sendledger.sources.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def invoice_sketches(attributed: DataFrame, precision_bits: int = 14) -> DataFrame:
+def invoice_sketches(attributed: DataFrame, wide: DataFrame | None = None, precision_bits: int = 14) -> DataFrame:
     """A HyperLogLog ``sketch`` of the invoices of each code and month.
 
-    By default a sketch takes at most 16 KB and has a standard error of 0.8%.
+    By default a sketch takes at most 16 KB and has a standard error of 0.8%. If the sales were
+    matched with the narrow part of a ``SplitOrderMap``, pass its ``wide`` part.
     """
     # The sketch would skip an empty invoice number, so it is fed hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("invoice"), precision_bits)
+    sketch = F.hll_sketch_agg(F.xxhash64("invoice"), precision_bits).alias("sketch")
+    invoices = attributed.where(F.col("invoice").isNotNull()).withColumn("month", month_of("sale_date"))
+    has_code = F.col("tracking_code").isNotNull()
+    if wide is None:
+        return invoices.where(has_code).groupBy("tracking_code", "month").agg(sketch)
+
+    codeless_order = F.when(~has_code, F.col("order_id")).alias("order_id")
+    parts = materialize(invoices.groupBy("tracking_code", codeless_order, "month").agg(sketch))
     return (
-        attributed.dropna(subset=["tracking_code", "invoice"])
-        .groupBy("tracking_code", month_of("sale_date").alias("month"))
-        .agg(sketch.alias("sketch"))
+        stack(parts, parts.drop("tracking_code").join(wide, "order_id"))
+        .where(has_code)
+        .groupBy("tracking_code", "month")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -35,7 +46,7 @@ def rollup_invoice_sketches(sketches: DataFrame) -> DataFrame:
         coarser = sketches.groupBy(F.lit(grain).alias("grain"), *keys).agg(
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("orders")
         )
-        rolled_up = rolled_up.unionByName(coarser, allowMissingColumns=True)
+        rolled_up = stack(rolled_up, coarser)
     return rolled_up
 
 

@@ -56,7 +56,7 @@ def revenue_routing_audit(spark: SparkSession, location: str, config: ReportConf
     """How often each code's monthly revenue enters the facts, to expose lost and double-counted revenue."""
     stages = Stages.read(spark, location, config)
     legacy = stages.inputs["legacy_campaigns"]
-    return audits.revenue_routing_audit(stages.sales_monthly, stages.crm_monthly, legacy, config.cutover)
+    return audits.revenue_routing_audit(stages.sales_monthly(), stages.crm_monthly, legacy, config.cutover)
 
 
 REVENUE_ROUTING_AUDIT_SQL = f"""

@@ -17,8 +17,9 @@ def approx_orders_rollup(
     """Store a sketch of the invoices per code and month, and roll them up without counting an invoice twice."""
     stages = Stages.read(spark, location, config)
     path = f"{output or scratch_path(spark, 'job')}/invoice_sketches"
+    narrow, wide = stages.split_order_map
     # A sketch ignores repeats, so the lines need not be summed into sales first.
-    summaries = sketches.invoice_sketches(match_sales(stages.lines.where(is_sold()), stages.order_map))
+    summaries = sketches.invoice_sketches(match_sales(stages.lines.where(is_sold()), narrow), wide)
     summaries.write.mode("overwrite").parquet(path)
     return sketches.rollup_invoice_sketches(spark.read.schema(summaries.schema).parquet(path))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sendledger.config import DEFAULTS, ReportConfig
-from sendledger.operators import conflicts, facts, revenue
+from sendledger.operators import conflicts, facts
 from sendledger.plans import sql_terms as sql
 from sendledger.plans.engagement import CRM_MONTHLY_SQL, WEB_MONTHLY_SQL
 from sendledger.plans.revenue import FX_RATES_SQL, SALES_MONTHLY_BY_TYPE_SQL, SALES_MONTHLY_SQL
@@ -29,7 +29,7 @@ _TRAFFIC = ("unsubscribe", "visits")
 def same_month_facts(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Each current CRM row with the sales and traffic of its code in the month of sending."""
     stages = Stages.read(spark, location, config)
-    sales = revenue.sales_monthly(stages.reportable_sales, stages.yearly_rates)
+    sales = stages.coded_sales_monthly(since_cutover=True)
     return facts.same_month_facts(stages.crm_monthly, sales, stages.web_monthly, config)
 
 
@@ -68,7 +68,7 @@ GROUP BY ALL
 def recurring_facts(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Sales after the cutover, credited to campaigns that only the legacy CRM knows."""
     stages = Stages.read(spark, location, config)
-    sales = revenue.sales_monthly(stages.reportable_sales, stages.yearly_rates)
+    sales = stages.coded_sales_monthly(since_cutover=True)
     # Only the CRM's codes matter here, and the raw uploads have the same ones as the monthly table.
     return facts.recurring_facts(sales, stages.uploads, stages.inputs["legacy_campaigns"], config)
 
@@ -86,7 +86,7 @@ WHERE month >= {sql.CUTOVER}
 def deferred_facts(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Sales made in a later month than the send: renewals dated by sale, the others by send."""
     stages = Stages.read(spark, location, config)
-    sales = revenue.sales_monthly(stages.reportable_sales, stages.yearly_rates, by_type=True)
+    sales = stages.coded_sales_monthly(by_type=True, since_cutover=True)
     return facts.deferred_facts(stages.crm_monthly, sales, config)
 
 

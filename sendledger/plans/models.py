@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendledger.config import DEFAULTS, ReportConfig
 from sendledger.models import click_rate, clusters, country, forecast, incrementality, order_response, renewal
-from sendledger.operators.revenue import sales_monthly
 from sendledger.operators.sales import current_lines
 from sendledger.plans.facts import same_month_facts
 from sendledger.sources.inputs import Inputs
@@ -32,8 +31,7 @@ def predict_renewal(spark: SparkSession, location: str, config: ReportConfig = D
 
 def forecast_code_revenue(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Each active code's forecast for the last month of the rate year, beside its actual revenue."""
-    stages = Stages.read(spark, location, config)
-    monthly = sales_monthly(stages.coded_sales, stages.yearly_rates)
+    monthly = Stages.read(spark, location, config).coded_sales_monthly()
     return forecast.forecast_code_revenue(monthly, date(config.rate_year, 12, 1))
 
 

@@ -7,6 +7,7 @@ from sendledger.functions.dates import month_of
 from sendledger.operators import currency, revenue, sales, subscriptions
 from sendledger.plans import sql_terms as sql
 from sendledger.plans.engagement import ORDER_TRACKING_MAP_SQL, TRACKED_ORDERS_SQL
+from sendledger.sources.scratch import materialize
 from sendledger.stages import Stages
 
 _AMOUNTS = sql.each(sql.number("@"), ("net", "quantity"))
@@ -117,7 +118,7 @@ GROUP BY ALL
 
 def sales_monthly(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Converted revenue and distinct invoices per month and code. Unmatched sales fall under the null code."""
-    return Stages.read(spark, location, config).sales_monthly
+    return Stages.read(spark, location, config).sales_monthly()
 
 
 SALES_MONTHLY_SQL = f"""
@@ -130,7 +131,7 @@ GROUP BY ALL
 
 def sales_monthly_by_type(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Converted revenue and distinct invoices per month, code and kind of purchase."""
-    return Stages.read(spark, location, config).sales_by_type
+    return Stages.read(spark, location, config).sales_monthly(by_type=True)
 
 
 SALES_MONTHLY_BY_TYPE_SQL = f"""
@@ -143,9 +144,7 @@ GROUP BY ALL
 
 def first_and_repeat_revenue(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Each code's lifetime revenue from first purchases, renewals and stand-alone orders."""
-    stages = Stages.read(spark, location, config)
-    by_type = revenue.sales_monthly(stages.coded_sales, stages.yearly_rates, by_type=True)
-    return revenue.first_and_repeat_revenue(by_type)
+    return revenue.first_and_repeat_revenue(Stages.read(spark, location, config).coded_sales_monthly(by_type=True))
 
 
 FIRST_AND_REPEAT_REVENUE_SQL = f"""
@@ -191,7 +190,7 @@ GROUP BY month, segment_id
 def revenue_net_of_returns(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """Each code's sales per organization, less the returns that the report drops."""
     stages = Stages.read(spark, location, config)
-    return revenue.revenue_net_of_returns(stages.lines, stages.tracked_orders)
+    return revenue.revenue_net_of_returns(stages.lines, materialize(stages.tracked_orders))
 
 
 REVENUE_NET_OF_RETURNS_SQL = f"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sendledger.config import DEFAULTS, ReportConfig
 from sendledger.operators import attribution, crm, currency, facts, order_matching, report, revenue, sales, web
+from sendledger.operators.wide_orders import SplitOrderMap, split_wide_orders
 from sendledger.sources.inputs import Inputs
 from sendledger.sources.schemas import CRM_COUNTERS, MEASURES
 from sendledger.sources.scratch import materialize, materialize_all, run_together
@@ -77,6 +78,11 @@ class Stages:
         tables = (self.inputs[name] for name in ("invoice_lines", "legacy_invoice_lines"))
         return sales.spliced_lines(*tables, self.config.cutover)
 
+    @cached_property
+    def current_sales(self) -> DataFrame:
+        """The sales from the cutover on, for which the legacy ledger need not be read."""
+        return sales.sum_sales(self.current_lines, self.inputs["customer_segments"])
+
     @cached_property
     def sales(self) -> DataFrame:
         """The sales of both systems."""
@@ -94,25 +100,9 @@ class Stages:
         return order_matching.attribute_sales(self.sales, self.order_map)
 
     @cached_property
-    def sales_monthly(self) -> DataFrame:
-        """Revenue and orders per month and code."""
-        return revenue.sales_monthly(self.attributed_sales, self.yearly_rates)
-
-    @cached_property
-    def sales_by_type(self) -> DataFrame:
-        """Revenue and orders per month, code and kind of purchase."""
-        return revenue.sales_monthly(self.attributed_sales, self.yearly_rates, by_type=True)
-
-    @cached_property
-    def coded_sales(self) -> DataFrame:
-        """The attributed sales that have a code, which takes one join less than all of them."""
-        return order_matching.match_sales(self.sales, self.order_map.dropna())
-
-    @cached_property
-    def reportable_sales(self) -> DataFrame:
-        """The coded sales from the cutover on. No others can reach a fact, so the legacy ledger is not read."""
-        current = sales.sum_sales(self.current_lines, self.inputs["customer_segments"])
-        return order_matching.match_sales(current, self.order_map.dropna())
+    def split_order_map(self) -> SplitOrderMap:
+        """The pairs that a sale can fit, stored, with the orders of very many codes set aside."""
+        return split_wide_orders(materialize(self.order_map.where(F.col("order_id").isNotNull())))
 
     @cached_property
     def attribution_inputs(self) -> list[DataFrame]:
@@ -124,6 +114,23 @@ class Stages:
         """Each sale with the latest send of its codes."""
         return attribution.last_send_attribution(*self.attribution_inputs)
 
+    def sales_monthly(self, by_type: bool = False) -> DataFrame:
+        """Revenue and orders per month and code, and optionally per kind of purchase."""
+        orders, rates = self._orders_and_rates
+        attributed = order_matching.attribute_sales(self.sales, orders.narrow)
+        return revenue.sales_monthly(attributed, rates, by_type, orders.wide)
+
+    def coded_sales_monthly(self, by_type: bool = False, since_cutover: bool = False) -> DataFrame:
+        """The rows of ``sales_monthly`` that have a code, which take one join less."""
+        orders, rates = self._orders_and_rates
+        matches = order_matching.match_sales(self.current_sales if since_cutover else self.sales, orders.narrow)
+        return revenue.sales_monthly(matches, rates, by_type, orders.wide).where(F.col("tracking_code").isNotNull())
+
+    def sales_rollups(self) -> DataFrame:
+        """Both grains of the coded sales from the cutover on. No other sales can reach a fact."""
+        orders, rates = self._orders_and_rates
+        return revenue.sales_rollups(order_matching.match_sales(self.current_sales, orders.narrow), rates, orders.wide)
+
     def facts(self, measures: Collection[str] = MEASURES) -> DataFrame:
         """The facts of all four routes, with all measures or only some.
 
@@ -140,7 +147,7 @@ class Stages:
         monthly = run_together(
             legacy.sparkSession,
             lambda: store(self.crm_monthly),
-            lambda: store(revenue.sales_rollups(self.reportable_sales, self.yearly_rates)),
+            lambda: store(self.sales_rollups()),
             lambda: store(self.web_monthly),
         )
         return facts.campaign_facts(*monthly, legacy, self.yearly_rates, self.config).drop(*unwanted)
@@ -149,3 +156,8 @@ class Stages:
         """The monthly campaign report, with all measures or only some and ``delivered``, which decides conflicts."""
         stored_facts = materialize(self.facts({*measures, "delivered"}))
         return report.campaign_report(stored_facts, self.inputs["cookieless_revenue"])
+
+    @cached_property
+    def _orders_and_rates(self) -> list:
+        spark = self.inputs["web_traffic"].sparkSession
+        return run_together(spark, lambda: self.split_order_map, lambda: self.yearly_rates)

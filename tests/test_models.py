@@ -136,7 +136,7 @@ def test_forecast_beats_last_month_without_seeing_the_target(spark, medium_table
     assert values[2].min() >= 0
     assert np.linalg.norm(actual - predicted) <= 0.92 * np.linalg.norm(actual - previous)
 
-    december, sales = date(2025, 12, 1), Stages.read(spark, medium_tables).sales_monthly
+    december, sales = date(2025, 12, 1), Stages.read(spark, medium_tables).sales_monthly()
     blind = forecast.forecast_code_revenue(sales.where(F.col("month") < december), december)
     assert_same_rows(blind.drop("actual_revenue"), result.drop("actual_revenue"))
 

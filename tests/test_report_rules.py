@@ -76,7 +76,7 @@ def test_each_ledger_counts_on_its_own_side_of_the_cutover(spark):
 
 def test_two_orders_with_one_code_double_revenue_but_not_orders(spark):
     built = stages(spark, invoice_lines=[line(reference="O2")], web_traffic=[visit(), visit(order_id="O2")])
-    assert rows_of(built.sales_monthly, "revenue_local", "orders") == [(20, 1)]
+    assert rows_of(built.sales_monthly(), "revenue_local", "orders") == [(20, 1)]
 
 
 def test_empty_order_id_fits_empty_references_and_null_fits_nothing(spark):
@@ -96,20 +96,20 @@ def test_empty_order_id_fits_empty_references_and_null_fits_nothing(spark):
     ids=["mixed currencies", "two rates", "zero rate", "other year or spelling"],
 )
 def test_a_group_is_converted_at_its_mean_rate(spark, lines, rates, revenue, local):
-    monthly = stages(spark, invoice_lines=lines, fx_yearly=rates).sales_monthly
+    monthly = stages(spark, invoice_lines=lines, fx_yearly=rates).sales_monthly()
     assert_same_rows(monthly.select("revenue", "revenue_local"), [(revenue, local)])
 
 
 def test_orders_do_not_add_up_over_kinds_of_purchase(spark):
     built = stages(spark, invoice_lines=[line(), line(reference="O1")], web_traffic=[visit()])
-    assert rows_of(built.sales_by_type, "orders") == [(1,), (1,)]
-    assert rows_of(built.sales_monthly, "orders") == [(1,)]
+    assert rows_of(built.sales_monthly(by_type=True), "orders") == [(1,), (1,)]
+    assert rows_of(built.sales_monthly(), "orders") == [(1,)]
 
 
 def test_labels_that_share_a_code_each_get_its_sales_and_whole_counts(spark):
     uploads = [upload(parent_label="a", delivered="2.5"), upload(parent_label="b", delivered="-2.5")]
     built = stages(spark, crm_uploads=uploads, invoice_lines=[line()], web_traffic=[visit()])
-    result = facts.same_month_facts(built.crm_monthly, built.sales_monthly, built.web_monthly)
+    result = facts.same_month_facts(built.crm_monthly, built.sales_monthly(), built.web_monthly)
     assert_same_rows(result.select("delivery_label", "delivered", "revenue"), [("A", 3, 10.0), ("B", -3, 10.0)])
 
 
@@ -133,7 +133,7 @@ def test_later_legacy_rows_need_a_label_that_is_certainly_unused(spark, crm_labe
 def test_recurring_sales_repeat_per_legacy_row_unless_the_crm_ever_used_the_code(spark, uploads, credits):
     built = stages(spark, crm_uploads=uploads, invoice_lines=[line()], web_traffic=[visit()])
     owners = stages(spark, legacy_campaigns=[legacy()] * 3).inputs["legacy_campaigns"]
-    result = facts.recurring_facts(built.sales_monthly, built.crm_monthly, owners)
+    result = facts.recurring_facts(built.sales_monthly(), built.crm_monthly, owners)
     assert rows_of(result, "date", "tracking_code", "revenue", "visits") == [(JULY, CODE, 10.0, None)] * credits
 
 
@@ -145,7 +145,7 @@ def test_a_deferred_sale_goes_to_every_earlier_send(spark, cited, dates):
         invoice_lines=[line(sale_date="2024.09.20", reference=cited)],
         web_traffic=[visit()],
     )
-    result = facts.deferred_facts(built.crm_monthly, built.sales_by_type)
+    result = facts.deferred_facts(built.crm_monthly, built.sales_monthly(by_type=True))
     assert_same_rows(result.select("date", "revenue"), [(day, 10.0) for day in dates])
 
 
