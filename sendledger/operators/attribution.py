@@ -18,8 +18,12 @@ from sendledger.operators.cleaning import normalize_channel
 from sendledger.operators.joins import join_groups, stack, with_group_totals
 from sendledger.operators.order_matching import ORDER_PAIR, by_order_id, codes_of_side_order_only, with_web_orders
 from sendledger.operators.sales import SALE_KEY, classify_transactions
+from sendledger.operators.wide_orders import split_wide_orders
 from sendledger.sources.scratch import materialize
 
+# Pooling copies the sends of an order's codes, which pays off only for the rare order with more than this.
+MAX_UNPOOLED_CODES = 1000
+
 _BASKET = [*ORDER_PAIR, "sale_date"]
 _CODE_DAY = ["tracking_code", "sale_date"]
 _CREDITS = ("touched_sales", "credited_sales", "revenue")
@@ -46,6 +50,7 @@ def last_send_attribution(sales: DataFrame, orders: DataFrame, sends: DataFrame)
 
     Ties go to the smallest campaign, then code. ``sales`` is read twice.
     """
+    orders, sends = _pool_wide_orders(orders, sends)
     order_day = ["order_id", "sale_date"]
     reached = materialize(by_order_id(sales).select(*order_day).distinct().join(orders, "order_id"))
     latest = _latest_sends(reached.select(*_CODE_DAY).distinct(), sends)
@@ -130,8 +135,10 @@ def time_decay_attribution(
     A send's weight halves every ``half_life_days``. Sales without a recent send go to the null campaign.
     """
     baskets = materialize(_baskets(sales, orders, "sale_date"))
-    cited = baskets.select(*_BASKET, F.explode(F.array(*ORDER_PAIR)).alias("order_id"))
-    reach = materialize(cited.join(orders, "order_id").drop("order_id").distinct())
+    side_codes = baskets.join(codes_of_side_order_only(baskets, orders), ORDER_PAIR)
+    orders, sends = _pool_wide_orders(orders, sends)
+    main_codes = baskets.join(orders.withColumnRenamed("order_id", "main_order"), "main_order")
+    reach = materialize(stack(main_codes, side_codes).select(*_BASKET, "tracking_code"))
     touches = materialize(_touches(reach.select(*_CODE_DAY).distinct(), sends, lookback_days, half_life_days))
     totals = materialize(_with_total_weight(baskets, reach, touches))
     shares = join_groups(reach, totals.where(F.col("total_weight").isNotNull()), _BASKET)
@@ -179,6 +186,20 @@ def _sum_credits(credits: DataFrame, *keys: str) -> DataFrame:
     return credits.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _CREDITS))
 
 
+def _pool_wide_orders(orders: DataFrame, sends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each order of very many codes a single stand-in code that has the sends of them all.
+
+    Sends keep their campaign and real code as ``sender``. No real code holds a pipe.
+    """
+    narrow, wide = split_wide_orders(orders, MAX_UNPOOLED_CODES)
+    sends = sends.withColumn("sender", F.struct("campaign", "tracking_code"))
+    if wide is None:
+        return orders, sends
+    stand_in = F.concat(F.lit("|"), "order_id")
+    pooled = sends.join(wide, "tracking_code").withColumn("tracking_code", stand_in).drop("order_id")
+    return narrow.withColumn("tracking_code", F.coalesce("tracking_code", stand_in)), stack(sends, pooled)
+
+
 def _latest_sends(code_days: DataFrame, sends: DataFrame) -> DataFrame:
     """The latest ``send`` of each code up to each day, as a struct that sorts the preferred send first.
 
@@ -187,11 +208,11 @@ def _latest_sends(code_days: DataFrame, sends: DataFrame) -> DataFrame:
     timeline = (
         stack(code_days.withColumn("asked", F.lit(True)), sends.withColumnRenamed("send_day", "sale_date"))
         .groupBy(*_CODE_DAY)
-        .agg(F.bool_or("asked").alias("asked"), F.min("campaign").alias("campaign"))
+        .agg(F.bool_or("asked").alias("asked"), F.min("sender").alias("sender"))
     )
-    sent = F.when(F.col("campaign").isNotNull(), F.struct(F.col("sale_date").alias("day"), "campaign"))
+    sent = F.when(F.col("sender").isNotNull(), F.struct(F.col("sale_date").alias("day"), "sender.*"))
     latest = F.last(sent, ignorenulls=True).over(Window.partitionBy("tracking_code").orderBy("sale_date"))
-    send = F.struct(F.datediff("sale_date", "latest.day").alias("lag_days"), "latest.campaign", "tracking_code")
+    send = F.struct(F.datediff("sale_date", "latest.day").alias("lag_days"), "latest.campaign", "latest.tracking_code")
     return (
         timeline.withColumn("latest", latest)
         .where(F.col("asked") & F.col("latest").isNotNull())

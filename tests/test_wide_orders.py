@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sendledger.operators import revenue, sketches
+from sendledger.operators.attribution import MAX_UNPOOLED_CODES
 from sendledger.operators.order_matching import attribute_sales
-from sendledger.operators.wide_orders import MAX_NARROW_CODES, split_wide_orders
+from sendledger.operators.wide_orders import split_wide_orders
+from sendledger.plans import attribution
 from sendledger.plans.publishing import CAMPAIGN_REPORT_SQL, campaign_report
 from sendledger.plans.revenue import (
     REVENUE_NET_OF_RETURNS_SQL,
@@ -49,12 +51,14 @@ def test_sketches_do_not_depend_on_the_split(messy):
         (campaign_report, CAMPAIGN_REPORT_SQL),
         (stream_campaign_report, CAMPAIGN_REPORT_SQL),
         (revenue_net_of_returns, REVENUE_NET_OF_RETURNS_SQL),
+        (attribution.last_send_attribution, attribution.LAST_SEND_ATTRIBUTION_SQL),
+        (attribution.time_decay_attribution, attribution.TIME_DECAY_ATTRIBUTION_SQL),
     ],
-    ids=["report", "streamed report", "returns"],
+    ids=["report", "streamed report", "returns", "last send", "time decay"],
 )
 def test_queries_with_wide_filler_ids(spark, tmp_path, query, statement):
     tables = messy_data.generate(seed=5)
-    codes = ["crm|email|b", "crm|email|old", *(f"ads|cpc|{number}" for number in range(MAX_NARROW_CODES))]
+    codes = ["crm|email|b", "crm|email|old", *(f"ads|cpc|{number}" for number in range(MAX_UNPOOLED_CODES))]
     tables["web_traffic"] += [{"order_id": filler, "tracking_code": code} for filler in ("", "-") for code in codes]
     location = write_inputs(tmp_path, tables)
     assert_same_rows(query(spark, location), run_sql(location, statement)[1])
