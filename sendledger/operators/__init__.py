@@ -1,4 +1,4 @@
-"""Operators: functions from DataFrames to DataFrames that know nothing about where tables are stored.
+"""Operators: functions from DataFrames to DataFrames. Most are lazy; some first store a step that they read twice.
 
 They share three rules, because any one code, order, campaign or send may hold much of a table:
 

@@ -15,7 +15,7 @@ from sendledger.operators.cleaning import with_country_and_type
 from sendledger.operators.currency import convert_revenue
 from sendledger.operators.joins import join_groups, stack
 from sendledger.operators.revenue import split_rollups
-from sendledger.sources.schemas import DIMENSIONS, FUNNEL_MEASURES, LEGACY_MEASURES, MEASURE_TYPES
+from sendledger.sources.schemas import DIMENSIONS, FACT_SCHEMA, FUNNEL_MEASURES, LEGACY_MEASURES
 
 _NOT_FROM_SALES = (*FUNNEL_MEASURES, "unsubscribe", "visits")
 
@@ -105,8 +105,4 @@ def _with_unused_label(legacy: DataFrame, crm: DataFrame) -> DataFrame:
 
 def _facts(rows: DataFrame, source: str, date: Column, overrides: dict[str, Column]) -> DataFrame:
     """The rows in the layout of a fact, with some measures replaced."""
-    measures = [
-        (overrides[name] if name in overrides else F.col(name)).cast(kind.simpleString()).alias(name)
-        for name, kind in MEASURE_TYPES.items()
-    ]
-    return rows.select(F.lit(source).alias("source"), date.alias("date"), *DIMENSIONS, *measures)
+    return rows.withColumns({"source": F.lit(source), "date": date, **overrides}).to(FACT_SCHEMA)

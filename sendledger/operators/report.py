@@ -7,7 +7,7 @@ from sendledger.config import EMAIL
 from sendledger.functions.dimensions import storefront
 from sendledger.functions.numbers import total, total_or_zero
 from sendledger.operators.conflicts import CAMPAIGN_MONTH, find_source_conflicts, resolve_source_conflicts
-from sendledger.sources.schemas import MEASURE_TYPES, REPORT_SCHEMA
+from sendledger.sources.schemas import MEASURES, REPORT_SCHEMA
 from sendledger.sources.scratch import materialize
 
 _COMPARED_SUMS = ("delivered", "orders", "revenue_local")
@@ -29,13 +29,10 @@ def append_cookieless(report: DataFrame, cookieless: DataFrame) -> DataFrame:
 
 def cookieless_report_rows(cookieless: DataFrame) -> DataFrame:
     """Untracked revenue as email rows without label, code or counts. It is taken as given, whatever its month."""
-    measures = {
-        name: (F.col(name) if name in ("revenue", "revenue_local") else F.lit(0)).cast(kind.simpleString())
-        for name, kind in MEASURE_TYPES.items()
-    }
+    counts = {name: F.lit(0) for name in MEASURES if name not in ("revenue", "revenue_local")}
     described = {"delivery_label": F.lit(""), "tracking_code": F.lit(""), "type": F.lit(EMAIL)}
-    rows = cookieless.withColumns({"date": F.col("report_month"), **described, **measures})
-    return _with_storefront(rows).select(*REPORT_SCHEMA.names)
+    rows = cookieless.withColumns({"date": F.col("report_month"), **described, **counts})
+    return _with_storefront(rows).to(REPORT_SCHEMA)
 
 
 def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:

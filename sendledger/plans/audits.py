@@ -154,7 +154,11 @@ WHERE tracking_code IS NOT NULL
 
 def suggest_code_matches(spark: SparkSession, location: str) -> DataFrame:
     """The intended CRM code for web codes that miss it by case, stray characters or one typing error."""
-    return codes.suggest_code_matches(tracking_code_coverage(spark, location))
+    stages = Stages.read(spark, location)
+    # Suggestions do not use the order counts, so the order map is not built.
+    legacy, no_orders = stages.inputs["legacy_campaigns"], stages.tracked_orders.limit(0)
+    coverage = codes.tracking_code_coverage(stages.uploads, legacy, stages.web_monthly, no_orders)
+    return codes.suggest_code_matches(coverage)
 
 
 # DuckDB's distance counts bytes, so it only narrows the pairs; characters are then compared directly.

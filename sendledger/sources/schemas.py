@@ -64,9 +64,10 @@ INPUT_SCHEMAS = {
 
 REPORT_INPUTS = tuple(name for name in INPUT_SCHEMAS if name not in ("fx_monthly", "brand_aliases"))
 
-MEASURE_TYPES = {name: DoubleType() if name == "revenue" else _AMOUNT for name in MEASURES}
+_FACT_TYPES = {"date": DateType(), **dict.fromkeys(MEASURES, _AMOUNT), "revenue": DoubleType()}
 
-REPORT_SCHEMA = _schema("ecommerce", "date", *DIMENSIONS, *MEASURES, date=DateType(), **MEASURE_TYPES)
+FACT_SCHEMA = _schema("source", "date", *DIMENSIONS, *MEASURES, **_FACT_TYPES)
+REPORT_SCHEMA = _schema("ecommerce", "date", *DIMENSIONS, *MEASURES, **_FACT_TYPES)
 
 # Uploads with their tracking code in place of the link, and the month of sending to partition by.
 STORED_UPLOADS_SCHEMA = _schema(

@@ -103,9 +103,9 @@ def test_export_writes_plain_csv_and_replaces_the_earlier_one(spark, example_tab
     def read(folder):
         return [row for file in folder.glob("*.csv") for row in csv.DictReader(file.read_text("utf-8").splitlines())]
 
-    (tmp_path / "report/storefront=GONE-IT").mkdir(parents=True)
+    (tmp_path / "storefronts/storefront=GONE-IT").mkdir(parents=True)
     assert run("export", example_tables, tmp_path) == 0
-    folders = {folder.name: read(folder) for folder in tmp_path.glob("report/storefront=*")}
+    folders = {folder.name: read(folder) for folder in tmp_path.glob("storefronts/storefront=*")}
     assert folders.keys() == {"storefront=ACME-UK", "storefront=ACME-IT", "storefront=ACME-NOT+SET"}
     assert [list(row) for row in folders["storefront=ACME-IT"]] == [REPORT_SCHEMA.names] * 3
     totals = {row["ecommerce"]: row["row_count"] for row in read(tmp_path / "control_totals")}
