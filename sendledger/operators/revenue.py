@@ -30,9 +30,14 @@ def sales_rollups(attributed: DataFrame, rates: DataFrame, wide: DataFrame | Non
 
     Distinct invoices and mean rates do not add up, so neither grain follows from the other.
     """
+    rollups = _sum_per_code(in_both_grains(attributed), rates, ["transaction_type"], wide)
+    return rollups.where(F.col("tracking_code").isNotNull())
+
+
+def in_both_grains(sales: DataFrame) -> DataFrame:
+    """Each sale twice: under its own ``transaction_type``, and under null for all kinds of purchase together."""
     own_and_overall = F.explode(F.array("transaction_type", F.lit(None)))
-    both_grains = classify_transactions(attributed).withColumn("transaction_type", own_and_overall)
-    return _sum_per_code(both_grains, rates, ["transaction_type"], wide).where(F.col("tracking_code").isNotNull())
+    return classify_transactions(sales).withColumn("transaction_type", own_and_overall)
 
 
 def split_rollups(rollups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,12 +97,17 @@ def revenue_net_of_returns(lines: DataFrame, orders: DataFrame) -> DataFrame:
         )
     )
     narrow, wide = split_wide_orders(orders)
+    sums = ["gross_local", "returned_local"]
+    # Amounts reach the codes that a side order adds once per pair of orders, not once per credit note.
+    per_pair = baskets.groupBy("org", *ORDER_PAIR).agg(*(F.sum(name).alias(name) for name in sums))
+    side_notes = baskets.select("org", "invoice", F.col("side_order").alias("order_id")).dropna(subset=["invoice"])
     matches = stack(
         baskets.withColumnRenamed("main_order", "order_id").join(narrow, "order_id", "left"),
-        baskets.join(codes_of_side_order_only(baskets, orders), ORDER_PAIR),
+        per_pair.join(codes_of_side_order_only(baskets, orders), ORDER_PAIR),
+        side_notes.join(narrow, "order_id"),
     )
     return (
-        spread_wide_orders(matches, wide, ["org"], ["gross_local", "returned_local"])
+        spread_wide_orders(matches, wide, ["org"], sums)
         .groupBy("tracking_code", "org")
         .agg(
             total_or_zero(gross).alias("gross_local"),

@@ -17,6 +17,8 @@ from sendledger.sources.scratch import materialize
 
 MAX_NARROW_CODES = 64
 
+_COVER = ("widest", "combination")
+
 
 class SplitOrderMap(NamedTuple):
     """``narrow`` is the order map with a single pair, of null code, for each wide order.
@@ -43,8 +45,9 @@ def spread_wide_orders(
 ) -> DataFrame:
     """Turn matches with the narrow map into rows that total per code and key as those with the whole map would.
 
-    The ``sums`` add up as they are, and ``distinct_invoices`` counts the invoices. An invoice is
-    ``counted`` in bulk for all codes of its widest order, and named only for the codes that this order lacks.
+    The ``sums`` add up as they are, and ``distinct_invoices`` counts the invoices. Invoices are ``counted``
+    in bulk for the codes of their widest order, and per combination of wide orders for the codes that its
+    other orders add. An invoice is named only for the codes of narrow orders that none of these cover.
     """
     if wide is None:
         return matches.withColumn("counted", F.lit(0))
@@ -53,26 +56,29 @@ def spread_wide_orders(
     sized = materialize(matches.select(*document, *sums, "order_id", "tracking_code").join(sizes, "order_id", "left"))
     is_wide = F.col("codes").isNotNull()
 
-    cited = sized.where(is_wide & F.col("invoice").isNotNull())
-    widest = materialize(cited.groupBy(*document).agg(F.max_by("order_id", "codes").alias("widest")))
-    in_bulk = (
-        stack(sized.where(is_wide), widest.withColumns({"order_id": F.col("widest"), "counted": F.lit(1)}))
-        .groupBy(*keys, "order_id")
-        .agg(*(F.sum(name).alias(name) for name in (*sums, "counted")))
-        .join(wide, "order_id")
-    )
-
-    other_wide = join_groups(cited.select(*document, "order_id"), widest, document).where("order_id != widest")
-    one_by_one = stack(
-        join_groups(sized.where(~is_wide), widest, document, "left"), other_wide.distinct().join(wide, "order_id")
-    )
-    covered = wide.select(F.col("order_id").alias("widest"), "tracking_code", F.lit(True).alias("covered"))
-    named = join_groups(one_by_one, covered, ["widest", "tracking_code"], "left").withColumn(
-        "invoice", F.when(F.col("covered").isNull(), F.col("invoice"))
-    )
-    return stack(in_bulk, named).select(*document, "tracking_code", *sums, "counted")
+    cited = sized.where(is_wide & F.col("invoice").isNotNull()).select(*document, "order_id", "codes").distinct()
+    widest = F.max_by("order_id", F.struct("codes", "order_id")).alias("widest")
+    invoices = materialize(cited.groupBy(*document).agg(widest, _set_digest("order_id").alias("combination")))
+    of_widest = wide.withColumnRenamed("order_id", "widest")
+    others = join_groups(cited, invoices, document).where("order_id != widest").select(*_COVER, "order_id").distinct()
+    added = join_groups(others.join(wide, "order_id"), of_widest, ["widest", "tracking_code"], "left_anti")
+    covers = dict(zip(_COVER, (of_widest, materialize(added.select("combination", "tracking_code").distinct()))))
+
+    per_order = sized.where(is_wide).groupBy(*keys, "order_id").agg(*(F.sum(name).alias(name) for name in sums))
+    in_bulk = [per_order.join(wide, "order_id")]
+    named = join_groups(sized.where(~is_wide), invoices, document, "left")
+    for owner, codes in covers.items():
+        in_bulk.append(invoices.groupBy(*keys, owner).agg(F.count("*").alias("counted")).join(codes, owner))
+        checked = join_groups(named, codes.withColumn("covered", F.lit(True)), [owner, "tracking_code"], "left")
+        named = checked.withColumn("invoice", F.when(F.col("covered").isNull(), F.col("invoice"))).drop("covered")
+    return stack(*in_bulk, named).select(*document, "tracking_code", *sums, "counted")
 
 
 def distinct_invoices() -> Column:
     """The aggregate that counts a group's distinct invoices in rows of ``spread_wide_orders``."""
     return F.count_distinct("invoice") + sum_or_zero("counted")
+
+
+def _set_digest(column: str) -> Column:
+    """An aggregate that gives equal sets of distinct values the same 128 bits, without gathering them."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in range(2)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sendledger.operators import revenue, sketches
-from sendledger.operators.attribution import MAX_UNPOOLED_CODES
+from sendledger.operators.joins import stack
 from sendledger.operators.order_matching import attribute_sales
 from sendledger.operators.wide_orders import split_wide_orders
 from sendledger.plans import attribution
@@ -58,7 +58,7 @@ def test_sketches_do_not_depend_on_the_split(messy):
 )
 def test_queries_with_wide_filler_ids(spark, tmp_path, query, statement):
     tables = messy_data.generate(seed=5)
-    codes = ["crm|email|b", "crm|email|old", *(f"ads|cpc|{number}" for number in range(MAX_UNPOOLED_CODES))]
+    codes = ["crm|email|b", "crm|email|old", *(f"ads|cpc|{number}" for number in range(1000))]
     tables["web_traffic"] += [{"order_id": filler, "tracking_code": code} for filler in ("", "-") for code in codes]
     location = write_inputs(tmp_path, tables)
     assert_same_rows(query(spark, location), run_sql(location, statement)[1])
@@ -74,3 +74,21 @@ def test_ten_billion_pairs_are_never_formed(spark):
     built.inputs["web_traffic"] = spark.range(count).withColumns({"order_id": F.lit(""), "tracking_code": number})
     totals = built.sales_monthly().groupBy("month", "revenue", "orders").count()
     assert_same_rows(totals, [(date(2024, 7, 1), 2.0 * count, count, count)])
+
+
+@pytest.mark.parametrize("shift", [0, 40_000, 100_000], ids=["equal codes", "overlapping codes", "disjoint codes"])
+def test_invoices_that_cite_two_wide_orders(spark, shift):
+    count, number = 100_000, F.col("id").cast("string")
+    line = {"org": "100", "purchase_order": "-", "reference": "0", "segment_id": "S", "sale_date": "2024.07.09"}
+    lines = spark.range(count).withColumns({"invoice": number, **{name: F.lit(value) for name, value in line.items()}})
+    built = stages(spark)
+    built.inputs["invoice_lines"] = lines.selectExpr("*", "stack(2, '2', '1', '-1', '-1') AS (net, quantity)")
+    built.inputs["web_traffic"] = stack(
+        spark.range(count).withColumn("order_id", F.lit("-")),
+        spark.range(shift, shift + count).withColumn("order_id", F.lit("0")),
+    ).withColumn("tracking_code", number)
+
+    expected = [(4.0 * count, count, count - shift), (2.0 * count, count, 2 * shift)]
+    assert_same_rows(built.sales_monthly().groupBy("revenue", "orders").count(), [row for row in expected if row[2]])
+    netted = revenue.revenue_net_of_returns(built.lines, built.tracked_orders)
+    assert_same_rows(netted.groupBy("net_local", "credit_notes").count(), [(count, count, count + shift)])
