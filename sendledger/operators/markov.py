@@ -6,25 +6,23 @@ itself. The first is simply its touches per journey. The second is the diagonal
 fundamental matrix, which ``visits_back`` finds.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.functions.tracking import medium_of
 from sendledger.operators.cleaning import normalize_tracking_codes
 from sendledger.operators.joins import join_groups, stack
+from sendledger.operators.matrices import fundamental_matrix
 from sendledger.operators.ordering import scan_in_order
 from sendledger.sources.scratch import materialize
 
-# A chain with at most this many states is inverted as a dense matrix of at most 32 MB.
-MAX_DENSE_STATES = 2000
+# Every pass settles this many states or more. A tile of so many states squared takes 2 MB.
+STATES_PER_PASS = 500
 
 _STEP = ["source", "target"]
 
 
-def markov_medium_attribution(web_traffic: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def markov_medium_attribution(web_traffic: DataFrame, states_per_pass: int = STATES_PER_PASS) -> DataFrame:
     """Each medium's touches, its removal effect and its share of all journeys in proportion to that effect."""
     arrivals = materialize(_arrivals(web_traffic))
     media = arrivals.groupBy(F.col("target").alias("source")).agg(F.sum("count").alias("touches"))
@@ -32,7 +30,7 @@ def markov_medium_attribution(web_traffic: DataFrame, max_dense_states: int = MA
     chances = join_groups(arrivals, media, ["source"]).withColumn("chance", F.col("count") / F.col("touches"))
     standstills = media.select("source", F.col("source").alias("target"), F.lit(0.0).alias("chance"))
     steps = materialize(_sum_per_step("chance", chances, standstills))
-    returns = visits_back(steps, max_dense_states).where(_is_loop())
+    returns = visits_back(steps, states_per_pass).where(_is_loop())
 
     effects = materialize(
         media.join(returns, "source").select(
@@ -48,32 +46,70 @@ def markov_medium_attribution(web_traffic: DataFrame, max_dense_states: int = MA
     )
 
 
-def visits_back(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def visits_back(steps: DataFrame, states_per_pass: int = STATES_PER_PASS) -> DataFrame:
     """For each step of an absorbing chain, the expected ``visits`` to its source on a walk from its target.
 
-    ``steps`` holds ``source``, ``target`` and ``chance``, with a step from every state to itself.
-    Mistyped media can make a chain far too large to invert. It is then shrunk by joins: rare states
-    are bypassed, the smaller chain is solved, and their values follow exactly from their neighbours'.
+    ``steps`` holds ``source``, ``target`` and ``chance``, with a step from every state to itself. States are
+    eliminated a block per pass. Rare ones, such as mistyped media, go first and by the thousand, since joins
+    can bypass any number that do not adjoin each other. What remains is eliminated tile by tile, and the
+    values of the rare states then follow exactly from their neighbours'.
     """
-    if steps.where(_is_loop()).count() <= max_dense_states:
-        return _invert(steps)
+    states, passes = steps.where(_is_loop()).count(), []
+    while states > states_per_pass:
+        bypassed = materialize(_unconnected_rare_states(steps))
+        if (count := bypassed.count()) < states_per_pass:
+            break
+        detours = materialize(_detours(steps, bypassed))
+        steps, states = materialize(_bypass(steps, bypassed, detours)), states - count
+        passes.append((bypassed, detours))
 
-    bypassed = materialize(_unconnected_rare_states(steps))
+    known = _solve_by_tiles(steps, states, states_per_pass)
+    for bypassed, detours in reversed(passes):
+        known = _restore(materialize(known), bypassed, detours)
+    return known
+
+
+def _arrivals(web_traffic: DataFrame) -> DataFrame:
+    """How often journeys go from one medium to the next. A null source is the start."""
+    touches = (
+        normalize_tracking_codes(web_traffic.where((F.col("order_id") != "") & F.col("visit_date").isNotNull()))
+        .select("order_id", "visit_date", "tracking_code", medium_of(F.col("tracking_code")).alias("medium"))
+        .where(F.col("medium") != "")
+        .distinct()
+    )
+    journeys = scan_in_order(touches, ["order_id"], ["visit_date", "tracking_code"], neighbours=["medium"])
+    return journeys.groupBy(F.col("previous_medium").alias("source"), F.col("medium").alias("target")).count()
+
+
+def _solve_by_tiles(steps: DataFrame, states: int, tile_size: int) -> DataFrame:
+    numbers = scan_in_order(steps.where(_is_loop()).select(F.col("source").alias("state")), [], ["state"])
+    for end, side in zip(_STEP, ("row", "column")):
+        steps = steps.join(numbers.select(F.col("state").alias(end), (F.col("position") - 1).alias(side)), end)
+    numbered = materialize(steps)
+    chances = numbered.select("row", "column", F.col("chance").alias("value"))
+    ways_back = numbered.select(*_STEP, F.col("column").alias("row"), F.col("row").alias("column"))
+    return fundamental_matrix(chances, ways_back, states, tile_size).select(*_STEP, F.col("value").alias("visits"))
+
+
+def _detours(steps: DataFrame, bypassed: DataFrame) -> DataFrame:
+    """Each way through a bypassed ``state``, with the chances to ``enter`` and to ``leave`` it that way."""
     moves = steps.where(~_is_loop())
     ways_in = moves.select("source", F.col("target").alias("state"), F.col("chance").alias("enter"))
     ways_out = moves.select(F.col("source").alias("state"), "target", F.col("chance").alias("leave"))
-    detours = materialize(bypassed.join(ways_in, "state").join(ways_out, "state"))
-    enter, stay, leave = F.col("enter"), F.col("stay"), F.col("leave")
+    return bypassed.join(ways_in, "state").join(ways_out, "state")
 
-    kept = steps
+
+def _bypass(steps: DataFrame, bypassed: DataFrame, detours: DataFrame) -> DataFrame:
     for end in _STEP:
-        kept = kept.join(bypassed.select(F.col("state").alias(end)), end, "left_anti")
-    smaller = materialize(_sum_per_step("chance", kept, detours.withColumn("chance", enter * stay * leave)))
-    known = materialize(visits_back(smaller, max_dense_states))
+        steps = steps.join(bypassed.select(F.col("state").alias(end)), end, "left_anti")
+    return _sum_per_step("chance", steps, detours.withColumn("chance", F.col("enter") * F.col("stay") * F.col("leave")))
+
 
+def _restore(known: DataFrame, bypassed: DataFrame, detours: DataFrame) -> DataFrame:
     def term(rows: DataFrame, source: str, target: str, visits: Column) -> DataFrame:
         return rows.select(F.col(source).alias("source"), F.col(target).alias("target"), visits.alias("visits"))
 
+    enter, stay, leave = F.col("enter"), F.col("stay"), F.col("leave")
     solved, around = detours.join(known, _STEP), F.col("visits")
     return _sum_per_step(
         "visits",
@@ -85,28 +121,6 @@ def visits_back(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> D
     )
 
 
-def _arrivals(web_traffic: DataFrame) -> DataFrame:
-    """How often journeys go from one medium to the next. A null source is the start."""
-    touches = (
-        normalize_tracking_codes(web_traffic.where((F.col("order_id") != "") & F.col("visit_date").isNotNull()))
-        .select("order_id", "visit_date", "tracking_code", medium_of(F.col("tracking_code")).alias("medium"))
-        .where(F.col("medium") != "")
-        .distinct()
-    )
-    journeys = scan_in_order(touches, ["order_id"], ["visit_date", "tracking_code"], neighbours=["medium"])
-    return journeys.groupBy(F.col("previous_medium").alias("source"), F.col("medium").alias("target")).count()
-
-
-def _invert(steps: DataFrame) -> DataFrame:
-    table = steps.toArrow()
-    states = pc.unique(table["source"])
-    source, target = (pc.index_in(table[end], states).to_numpy() for end in _STEP)
-    matrix = np.eye(len(states))
-    matrix[source, target] -= table["chance"].to_numpy()
-    visits = np.linalg.inv(matrix)[target, source]
-    return steps.sparkSession.createDataFrame(table.select(_STEP).append_column("visits", pa.array(visits)))
-
-
 def _unconnected_rare_states(steps: DataFrame) -> DataFrame:
     """States with fewer steps than any neighbour, so no two adjoin, and the expected length of a ``stay`` in each."""
     ends = steps.where(~_is_loop()).select(*_STEP, F.explode(F.array(*_STEP)).alias("state"))
