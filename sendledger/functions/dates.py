@@ -1,5 +1,10 @@
 """Reading the date formats of the source systems, and month arithmetic."""
 
+from datetime import date
+from functools import reduce
+from itertools import product
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +26,17 @@ def read_dotted_day(text: Column) -> Column:
     return F.when(text.rlike(_DOTTED_DAY), F.replace(text, F.lit("."), F.lit("-")).try_cast("date"))
 
 
+def dotted_day_may_reach(text: Column, day: date) -> Column:
+    """True of all text that ``read_dotted_day`` reads as this day or a later one, and of none that it reads as earlier.
+
+    It is a set of ranges, one per spelling, so a Parquet scan can skip row groups by it.
+    """
+    later_months = [(f"{day.year:04}{mark}", day.month + 1) for mark in "-."]
+    later_days = [(f"{day.year:04}{first}{day.month:02}{second}", day.day) for first, second in product("-.", repeat=2)]
+    ranges = (text.between(f"{start}{number:02}", f"{start}99") for start, number in later_months + later_days)
+    return reduce(or_, ranges, text >= f"{day.year + 1:04}")
+
+
 def read_send_month(text: Column) -> Column:
     """The first of the month of day/month/year or ISO text. The day itself is not checked."""
     slashed = _rearranged(text, _SLASHED_MONTH, "$2-$1")

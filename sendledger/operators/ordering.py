@@ -67,6 +67,10 @@ def _scan_slices(
 
 
 def _carries(scanned: DataFrame, keys: Sequence[str], totals: Sequence[str], neighbours: Sequence[str]) -> DataFrame:
+    if keys:
+        # A group that a cut runs through opens the slice after the cut, so no other group needs summing up.
+        openers = scanned.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("_opener")).select("_opener")
+        scanned = scanned.join(F.broadcast(openers), F.struct(*keys) == F.col("_opener"), "left_semi")
     pieces = scanned.groupBy(*keys, _SLICE).agg(
         F.count("*").alias("_rows"),
         *(F.sum(name).alias(name) for name in totals),

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendledger.functions.dates import read_dotted_day, read_iso_day
+from sendledger.functions.dates import dotted_day_may_reach, read_dotted_day, read_iso_day
 from sendledger.functions.dimensions import transaction_type
 from sendledger.functions.numbers import read_number, total
 from sendledger.operators.joins import stack
@@ -20,8 +20,7 @@ def current_lines(invoice_lines: DataFrame, since: date | None = None) -> DataFr
     """Current invoice lines with date, net and quantity read from text, optionally from a day on."""
     if since is None:
         return _typed(invoice_lines, read_dotted_day(F.col("sale_date")))
-    # Text that reads as a later day also sorts later, and a test on the text reaches the Parquet scan.
-    candidates = invoice_lines.where(F.col("sale_date") >= since.isoformat())
+    candidates = invoice_lines.where(dotted_day_may_reach(F.col("sale_date"), since))
     return current_lines(candidates).where(F.col("sale_date") >= since)
 
 
@@ -29,6 +28,7 @@ def legacy_lines(legacy_invoice_lines: DataFrame, before: date | None = None) ->
     """Legacy invoice lines with date, net and quantity read from text, optionally before a day."""
     if before is None:
         return _typed(legacy_invoice_lines, read_iso_day(F.col("sale_date")))
+    # Text that reads as an earlier day also sorts earlier, and a test on the text reaches the Parquet scan.
     candidates = legacy_invoice_lines.where(F.col("sale_date") < before.isoformat())
     return legacy_lines(candidates).where(F.col("sale_date") < before)
 
