@@ -7,11 +7,11 @@ media-mix model of *all* invoiced revenue of a country, tracked or not, month by
 
 A month's stock holds its delivered messages and a geometrically fading share of the previous
 year's. Sends are not randomized, so the effects are causal only as far as trend and season
-capture everything else that moves both sends and sales.
+capture everything else that moves both sends and sales. Where customers were held out by lot,
+``holdouts`` measures the effect without that assumption.
 """
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,24 +29,40 @@ _TYPES = {"email": EMAIL, "sms": SMS}
 _BASELINE = ("trend", "season_sin", "season_cos")
 _CARRY_OVER_RATES = [tenths / 10 for tenths in range(10)]
 _CARRY_OVER_MONTHS = 12
+# The level, the baseline terms, the effects and the carry-over rate.
+_PARAMETERS = 1 + len(_BASELINE) + len(_TYPES) + 1
 # Just enough to keep the equations solvable when a message type was never used.
 _PENALTY = 1e-6
 
 
-def monthly_messages(crm: DataFrame, legacy: DataFrame, config: ReportConfig = DEFAULTS) -> DataFrame:
-    """Messages ``delivered`` per country, month and type, from each CRM on its own side of the cutover."""
-    history = legacy.where(F.col("report_month") < config.cutover).select(
-        "campaign",
-        "country",
-        "channel",
-        month_of("report_month").alias("month"),
-        read_number(F.col("delivered")).alias("delivered"),
+def monthly_messages(
+    crm: DataFrame, legacy: DataFrame, org_countries: DataFrame, config: ReportConfig = DEFAULTS
+) -> DataFrame:
+    """Messages ``delivered`` per country, month and type, from each CRM on its own side of the cutover.
+
+    The country is the legacy country code, or the two letters that open the campaign name, if some
+    organization sells there. Failing that, the report's naming rules decide, and failing those it is null.
+    """
+    history = legacy.where(F.col("report_month") < config.cutover).withColumns(
+        {"month": month_of("report_month"), "delivered": read_number(F.col("delivered"))}
+    )
+    prefix = F.upper(F.regexp_extract("campaign", r"^\s*([A-Za-z]{2})(?!\p{L})", 1))
+    current = crm.where(F.col("month") >= config.cutover).withColumn("country_code", prefix)
+    keys = ["country_code", "country", "month", "type"]
+    sends = (
+        with_country_and_type(rows, source, config).where(F.col("delivered") > 0).select(*keys, "delivered")
+        for rows, source in ((history, LEGACY), (current, CURRENT))
+    )
+    markets = org_countries.select("country_code", F.col("country_code").alias("market")).distinct()
+    by_rule = F.when(
+        ~F.col("country").isin(config.countries.default, config.countries.legacy_default), F.col("country")
     )
-    current = crm.where(F.col("month") >= config.cutover)
     return (
-        stack(with_country_and_type(history, LEGACY, config), with_country_and_type(current, CURRENT, config))
-        .where(F.col("delivered") > 0)
-        .groupBy("country", "month", "type")
+        stack(*sends)
+        .groupBy(*keys)
+        .agg(F.sum("delivered").alias("delivered"))
+        .join(markets, "country_code", "left")
+        .groupBy(F.coalesce("market", by_rule).alias("country"), "month", "type")
         .agg(F.sum("delivered").cast("double").alias("delivered"))
     )
 
@@ -54,7 +70,8 @@ def monthly_messages(crm: DataFrame, legacy: DataFrame, config: ReportConfig = D
 def monthly_country_revenue(sales: DataFrame, rates: DataFrame, org_countries: DataFrame) -> DataFrame:
     """All ``revenue`` per country and month, each sale once. Yearly rates keep currency swings out of it."""
     org_number = read_integer(F.col("org"))
-    countries = org_countries.groupBy(org_number.alias("org_number")).agg(F.min("country_code").alias("country"))
+    placed = org_countries.where(F.col("country_code").isNotNull())
+    countries = placed.groupBy(org_number.alias("org_number")).agg(F.min("country_code").alias("country"))
     return (
         sales.groupBy("org", month_of("sale_date").alias("month"))
         .agg(F.sum("net").alias("net"))
@@ -66,58 +83,104 @@ def monthly_country_revenue(sales: DataFrame, rates: DataFrame, org_countries: D
 
 
 def incremental_revenue_model(messages: DataFrame, revenue: DataFrame) -> DataFrame:
-    """One row per country and message type, with the revenue that its sends caused.
+    """One row per message type and country that has messages or revenue, with the revenue that the sends caused.
 
-    ``carry_over`` is the share of an effect that lasts into the next month. ``revenue_per_thousand``
-    is what a thousand messages bring in over time; its ``standard_error`` takes that share as known.
-    ``incremental_revenue`` is the effect within the observed ``months``, of which
-    ``carried_over_revenue`` came after the month of sending. ``baseline_revenue`` is what remains of
-    the country's ``total_revenue`` without either type.
+    ``status`` is ``estimated``, or else says why the effects are null: ``no_messages``, ``no_country`` for
+    the messages that could not be placed, ``no_revenue`` or ``too_few_months``.
 
-    Every carry-over rate is tried with each type in or out, and the best fit wins in which no send
-    loses revenue and the baseline is not negative. A country with too few months for a fit
-    is left with no effect and a null standard error.
+    ``revenue_per_thousand`` is what a thousand messages bring in over time, with a 95% interval from ``low``
+    to ``high``; ``has_effect`` says that all of it lies above 0. ``incremental_revenue`` is the effect within
+    the observed ``months``, of which ``carried_over_revenue`` came after the month of sending, and
+    ``baseline_revenue`` is what remains of ``total_revenue`` without either type.
+
+    Nothing is selected for its fit, since that would find effects in noise. Negative estimates stay, and
+    the fits for all carry-over rates are averaged by their probability, so that the interval covers their
+    disagreement (Buckland, Burnham and Augustin, 1997). ``carry_over`` is the most probable rate.
     """
     series = materialize(_series(messages, revenue))
-    fits = ridge_by_group(_candidates(series), ["country", "candidate"], [*_BASELINE, *_TYPES], "revenue", _PENALTY)
-
-    months, rate = F.col("observations"), F.col("candidate.rate")
-    caused = {name: F.col(f"{name}_coef") * F.col(f"{name}_mean") * months for name in _TYPES}
-    total = F.col("revenue_mean") * months
-    freedom = months - (1 + len(_BASELINE) + len(_TYPES) + 1)
-    types_used = sum(F.col(f"candidate.{name}") for name in _TYPES)
-    plausible = (freedom > 0) & (F.least(*caused.values()) >= 0) & (sum(caused.values()) <= total)
-    preference = Window.partitionBy("country").orderBy("squared_error", types_used, "candidate")
-    best = fits.where(plausible | (types_used == 0)).withColumn("rank", F.row_number().over(preference))
-
-    sent = series.where(F.col("revenue").isNotNull()).groupBy("country")
+    fits = ridge_by_group(_stocks(series), ["country", "rate"], [*_BASELINE, *_TYPES], "revenue", _PENALTY)
+    observed = series.where(F.col("revenue").isNotNull())
+    sent = observed.groupBy("country").agg(*(F.sum(name).alias(f"{name}_sent") for name in _TYPES))
+    weighted = _with_probability(fits.where(F.col("observations") > _PARAMETERS).join(sent, "country"))
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("probability") * value)
+
+    rate, noise = F.col("rate"), F.col("squared_error") / (F.col("observations") - _PARAMETERS)
     lifetime = 1000 * (1 - F.pow(rate, _CARRY_OVER_MONTHS + 1)) / (1 - rate)
 
-    def effect(name: str) -> Column:
-        coef, delivered = F.col(f"{name}_coef"), F.col(f"{name}_delivered")
-        error = F.sqrt(F.col(f"{name}_spread") * ratio(F.col("squared_error"), freedom))
+    def averaged(name: str) -> Column:
+        effect = F.col(f"{name}_coef") * lifetime
+        variance = mean(F.col(f"{name}_spread") * noise * lifetime**2 + effect**2) - mean(effect) ** 2
+        stock = F.col(f"{name}_mean") * F.col("observations")
         return F.struct(
-            F.lit(_TYPES[name]).alias("type"),
-            delivered.alias("delivered"),
-            (coef * lifetime).alias("revenue_per_thousand"),
-            F.when(coef > 0, error * lifetime).alias("standard_error"),
-            caused[name].alias("incremental_revenue"),
-            F.greatest(caused[name] - coef * delivered, F.lit(0.0)).alias("carried_over_revenue"),
-        )
+            mean(effect).alias("effect"),
+            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("error"),
+            mean(F.col(f"{name}_coef") * stock).alias("caused"),
+            mean(F.col(f"{name}_coef") * (stock - F.col(f"{name}_sent"))).alias("carried_over"),
+        ).alias(name)
+
+    estimates = weighted.groupBy("country").agg(
+        *map(averaged, _TYPES),
+        F.max_by(rate, F.struct("probability", -rate)).alias("carry_over"),
+        mean(1 - ratio(F.col("squared_error"), F.col("variation"))).alias("r_squared"),
+    )
+    totals = series.groupBy("country").agg(
+        F.count("revenue").alias("months"),
+        F.sum("revenue").alias("total_revenue"),
+        *(F.sum(name).alias(f"{name}_delivered") for name in _TYPES),
+    )
+    return totals.join(estimates, "country", "left").select(
+        "country",
+        F.inline(F.array(*map(_effect_of_type, _TYPES))),
+        "carry_over",
+        "months",
+        "total_revenue",
+        (F.col("total_revenue") - sum(F.col(name)["caused"] for name in _TYPES)).alias("baseline_revenue"),
+        "r_squared",
+    )
+
+
+def _with_probability(fits: DataFrame) -> DataFrame:
+    """Weigh each country's rates by their likelihood, and by how much all countries together favour them."""
+    country, rate = Window.partitionBy("country"), Window.partitionBy("rate")
+    log_likelihood = (_PARAMETERS - F.col("observations")) / 2 * F.log(F.col("squared_error") + _PENALTY)
+
+    def shares(weight: Column) -> Column:
+        return weight / F.sum(weight).over(country)
 
     return (
-        best.where(F.col("rank") == 1)
-        .join(sent.agg(*(F.sum(name).alias(f"{name}_delivered") for name in _TYPES)), "country")
-        .select(
-            "country",
-            F.inline(F.array(*map(effect, _TYPES))),
-            rate.alias("carry_over"),
-            months.alias("months"),
-            total.alias("total_revenue"),
-            (total - sum(caused.values())).alias("baseline_revenue"),
-            (1 - ratio(F.col("squared_error"), F.col("variation"))).alias("r_squared"),
-        )
-        .where(F.col("delivered") > 0)
+        fits.withColumn("own", F.exp(log_likelihood - F.max(log_likelihood).over(country)))
+        .withColumn("own", shares(F.col("own")))
+        .withColumn("pooled", F.sum("own").over(rate) + 1 / len(_CARRY_OVER_RATES))
+        .withColumn("probability", shares(F.col("own") * F.col("pooled")))
+    )
+
+
+def _effect_of_type(name: str) -> Column:
+    months, delivered = F.col("months"), F.col(f"{name}_delivered")
+    status = (
+        F.when(delivered == 0, "no_messages")
+        .when(F.col("country").isNull(), "no_country")
+        .when(months == 0, "no_revenue")
+        .when(months <= _PARAMETERS, "too_few_months")
+        .otherwise("estimated")
+    )
+    fit = F.when(status == "estimated", F.col(name))
+    # The first terms of the expansion of Student's 97.5% quantile about the normal one.
+    freedom = F.greatest(months - _PARAMETERS, F.lit(1))
+    margin = fit["error"] * (1.96 + 2.37 / freedom + 2.82 / freedom**2)
+    return F.struct(
+        F.lit(_TYPES[name]).alias("type"),
+        status.alias("status"),
+        delivered.alias("delivered"),
+        fit["effect"].alias("revenue_per_thousand"),
+        fit["error"].alias("standard_error"),
+        (fit["effect"] - margin).alias("low"),
+        (fit["effect"] + margin).alias("high"),
+        (fit["effect"] > margin).alias("has_effect"),
+        fit["caused"].alias("incremental_revenue"),
+        fit["carried_over"].alias("carried_over_revenue"),
     )
 
 
@@ -138,29 +201,23 @@ def _series(messages: DataFrame, revenue: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(series: DataFrame) -> DataFrame:
-    """The regression rows of every candidate: a carry-over rate and, per message type, 1 or 0 for in or out."""
-    candidates = [
-        F.struct(F.lit(rate).alias("rate"), *(F.lit(used).alias(name) for name, used in zip(_TYPES, uses)))
-        for rate in _CARRY_OVER_RATES
-        for uses in product((0, 1), repeat=len(_TYPES))
-        if any(uses) or rate == 0
-    ]
+def _stocks(series: DataFrame) -> DataFrame:
+    """The regression rows of every carry-over ``rate``."""
     trend = F.col("trend")
     last_year = Window.partitionBy("country").orderBy(trend).rangeBetween(-_CARRY_OVER_MONTHS, 0)
 
     def stock(name: str) -> Column:
         def add(so_far: Column, month: Column) -> Column:
-            return so_far + month[name] * F.pow(F.col("candidate.rate"), trend - month["trend"])
+            return so_far + month[name] * F.pow(F.col("rate"), trend - month["trend"])
 
-        return F.aggregate("recent", F.lit(0.0), add) * F.col(f"candidate.{name}")
+        return F.aggregate("recent", F.lit(0.0), add)
 
     season = F.month("month") * (2 * math.pi / 12)
     return (
         series.withColumn("trend", F.year("month") * 12 + F.month("month"))
         .withColumn("recent", F.collect_list(F.struct(trend, *_TYPES)).over(last_year))
         .where(F.col("revenue").isNotNull())
-        .withColumn("candidate", F.explode(F.array(*candidates)))
+        .withColumn("rate", F.explode(F.lit(_CARRY_OVER_RATES)))
         .withColumns({"season_sin": F.sin(season), "season_cos": F.cos(season)})
         .withColumns({name: stock(name) for name in _TYPES})
     )

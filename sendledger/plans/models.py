@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sendledger.config import DEFAULTS, ReportConfig
-from sendledger.models import click_rate, clusters, country, forecast, incrementality, order_response, renewal
+from sendledger.models import click_rate, clusters, country, forecast, holdouts, incrementality, order_response, renewal
 from sendledger.operators.sales import current_lines
+from sendledger.plans import sql_terms as sql
 from sendledger.plans.facts import same_month_facts
+from sendledger.plans.revenue import VALUED_SALES_SQL
 from sendledger.sources.inputs import Inputs
 from sendledger.stages import Stages
 
@@ -48,7 +50,48 @@ def cluster_campaigns(spark: SparkSession, location: str) -> DataFrame:
 def incremental_revenue_model(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """The revenue that email and SMS sends cause in each country, with carry-over, beyond the baseline."""
     stages = Stages.read(spark, location, config)
+    countries = stages.inputs["org_countries"]
     return incrementality.incremental_revenue_model(
-        incrementality.monthly_messages(stages.crm_monthly, stages.inputs["legacy_campaigns"], config),
-        incrementality.monthly_country_revenue(stages.sales, stages.yearly_rates, stages.inputs["org_countries"]),
+        incrementality.monthly_messages(stages.crm_monthly, stages.inputs["legacy_campaigns"], countries, config),
+        incrementality.monthly_country_revenue(stages.sales, stages.yearly_rates, countries),
     )
+
+
+def holdout_lift(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """The revenue that email and SMS cause in each country, measured against customers held out by lot."""
+    stages = Stages.read(spark, location, config)
+    revenue = holdouts.customer_revenue(stages.valued_sales, stages.inputs["order_customers"])
+    return holdouts.holdout_lift(stages.inputs["send_holdouts"], revenue)
+
+
+_HORIZONS = ("same_month", "incremental")
+
+HOLDOUT_LIFT_SQL = f"""
+WITH buyers AS (
+    SELECT *, count(*) OVER (PARTITION BY purchase_order) AS sharers
+    FROM (SELECT DISTINCT * FROM order_customers WHERE purchase_order <> '' AND customer_id IS NOT NULL)
+),
+spending AS (
+    SELECT customer_id, month, revenue / sharers AS spent FROM ({VALUED_SALES_SQL}) JOIN buyers USING (purchase_order)
+),
+lots AS (
+    SELECT customer_id, country, type, {sql.month("send_month")} AS sent, min(held_out) AS withheld
+    FROM send_holdouts WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL HAVING count(DISTINCT held_out) = 1
+),
+outcomes AS (
+    SELECT lots.*, coalesce(sum(spent) FILTER (month = sent), 0) AS same_month, coalesce(sum(spent), 0) AS incremental
+    FROM lots LEFT JOIN spending
+        ON lots.customer_id = spending.customer_id AND datediff('month', sent, month) BETWEEN 0 AND 3
+    GROUP BY ALL
+),
+draws AS (
+    SELECT country, type, sent, count(*) FILTER (NOT withheld) AS treated, count(*) FILTER (withheld) AS controls,
+        {sql.each("[avg(@) FILTER (NOT withheld) - avg(@) FILTER (withheld), var_samp(@)]", _HORIZONS)}
+    FROM outcomes GROUP BY ALL HAVING treated > 0 AND controls > 0
+)
+SELECT country, type, count(*) AS months, sum(treated)::BIGINT AS reached, sum(controls)::BIGINT AS held_out,
+    sum(treated * same_month[1]) AS same_month_revenue, sum(treated * incremental[1]) AS incremental_revenue,
+    sqrt(sum(treated ^ 2 * same_month[2] * (1 / treated + 1 / controls))) AS same_month_error,
+    sqrt(sum(treated ^ 2 * incremental[2] * (1 / treated + 1 / controls))) AS incremental_error
+FROM draws GROUP BY ALL
+"""

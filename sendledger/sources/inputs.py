@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from sendledger.sources.schemas import INPUT_SCHEMAS
 from sendledger.sources.scratch import run_together
@@ -91,5 +91,5 @@ def _convertible(column: Column, stored: DataType, declared: DataType) -> Column
         return F.call_function("format_number", column, F.lit("0.#########"))
     if is_text and isinstance(stored, _TIME_TYPES):
         return column.cast("date")
-    families = (StringType, NumericType, _TIME_TYPES)
+    families = (StringType, BooleanType, NumericType, _TIME_TYPES)
     return column if any(isinstance(stored, kin) and isinstance(declared, kin) for kin in families) else None

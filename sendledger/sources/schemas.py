@@ -1,6 +1,7 @@
 """Declared schemas of the inputs and of the report. Every column may be null."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -60,9 +61,17 @@ INPUT_SCHEMAS = {
     "org_countries": _schema("org", "country_code"),
     "customer_segments": _schema("segment_id", "description", "level3"),
     "brand_aliases": _schema("spelling", "brand"),
+    "send_holdouts": _schema(
+        *("customer_id", "country", "type", "send_month", "held_out"),
+        customer_id=LongType(),
+        send_month=DateType(),
+        held_out=BooleanType(),
+    ),
+    "order_customers": _schema("purchase_order", "customer_id", customer_id=LongType()),
 }
 
-REPORT_INPUTS = tuple(name for name in INPUT_SCHEMAS if name not in ("fx_monthly", "brand_aliases"))
+_NOT_IN_REPORT = ("fx_monthly", "brand_aliases", "send_holdouts", "order_customers")
+REPORT_INPUTS = tuple(name for name in INPUT_SCHEMAS if name not in _NOT_IN_REPORT)
 
 _FACT_TYPES = {"date": DateType(), **dict.fromkeys(MEASURES, _AMOUNT), "revenue": DoubleType()}
 

@@ -125,6 +125,10 @@ def generate(seed, size=300):
     def alias():
         return {"spelling": pick([*_BRANDS, " MASSE"]), "brand": pick(["acme", "Vlm", None])}
 
+    def lot():
+        draw = {"country": pick(["IT", "UK", None]), "type": pick(["EMAIL", "SMS"]), "send_month": month()}
+        return {"customer_id": pick([None, *range(25)]), **draw, "held_out": pick([True, False, False, None])}
+
     return {
         "crm_uploads": [*rows(size, upload), {"campaign": "bare", "parent_label": "", "send_date": "2025-12-01"}],
         "web_traffic": rows(size, visit),
@@ -144,4 +148,6 @@ def generate(seed, size=300):
             },
         ),
         "brand_aliases": rows(10, alias),
+        "send_holdouts": rows(size, lot),
+        "order_customers": rows(60, lambda: {"purchase_order": pick(_ORDERS), "customer_id": pick([None, *range(20)])}),
     }

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sendledger.models import clusters, forecast, incrementality, order_response, renewal
+from sendledger.models import clusters, forecast, holdouts, incrementality, order_response, renewal
 from sendledger.operators.crm import MONTHLY_KEY
 from sendledger.operators.sales import current_lines
 from sendledger.plans import models
@@ -184,6 +184,7 @@ def test_incremental_model_recovers_planted_effects(spark):
     season = np.sin(np.arange(48) * math.pi / 6)
     planted = {"IT": (0.5, {"EMAIL": 0.04, "SMS": 0.1}), "UK": (0.0, {"EMAIL": 0.02, "SMS": 0.0})}
     messages, revenue, caused = [("AU", months[0], "EMAIL", 10.0)], [("AU", months[0], 100.0)], {}
+    messages += [("SE", months[0], "EMAIL", 5.0), (None, months[0], "EMAIL", 7.0)]
     for country, (rate, effects) in planted.items():
         sold = 5000 + 40 * np.arange(48) + 1500 * season + rng.normal(0, 5, 48)
         for kind, effect in effects.items():
@@ -200,8 +201,11 @@ def test_incremental_model_recovers_planted_effects(spark):
         frame(spark, "country string, month date, revenue double", revenue),
     )
     found = {(row.country, row.type): row for row in result.collect()}
-    too_short = found.pop(("AU", "EMAIL"))
-    assert (too_short.incremental_revenue, too_short.standard_error, too_short.baseline_revenue) == (0, None, 100)
+    reasons = {"AU": "too_few_months", "SE": "no_revenue", None: "no_country"}
+    for country, reason in reasons.items():
+        for kind, status in (("EMAIL", reason), ("SMS", "no_messages")):
+            row = found.pop((country, kind))
+            assert (row.status, row.incremental_revenue, row.standard_error) == (status, None, None)
     assert found.keys() == caused.keys()
     for (country, kind), row in found.items():
         rate, effects = planted[country]
@@ -209,3 +213,52 @@ def test_incremental_model_recovers_planted_effects(spark):
         assert row.revenue_per_thousand == pytest.approx(1000 * effects[kind] / (1 - rate), rel=0.02, abs=0.3)
         assert row.incremental_revenue == pytest.approx(caused[country, kind], rel=0.02, abs=400)
         assert row.carried_over_revenue == pytest.approx(rate * row.incremental_revenue, rel=0.05, abs=1)
+
+
+@pytest.mark.parametrize("effect", [0.0, 0.02], ids=["placebo", "weak effect"])
+def test_incremental_model_is_unbiased_and_its_intervals_cover(spark, effect):
+    rng = np.random.default_rng(19)
+    months = [date(2023 + index // 12, index % 12 + 1, 1) for index in range(36)]
+    messages, revenue = [], []
+    for country in map(str, range(100)):
+        sold = rng.normal(10_000, 1500, 36)
+        for kind in ("EMAIL", "SMS"):
+            delivered = rng.uniform(10_000, 40_000, 36)
+            sold += effect * np.convolve(delivered, 0.4 ** np.arange(13))[:36]
+            messages += [(country, month, kind, float(count)) for month, count in zip(months, delivered)]
+        revenue += [(country, month, float(amount)) for month, amount in zip(months, sold)]
+    result = incrementality.incremental_revenue_model(
+        frame(spark, "country string, month date, type string, delivered double", messages),
+        frame(spark, "country string, month date, revenue double", revenue),
+    ).toPandas()
+    truth = 1000 * effect / (1 - 0.4)
+    assert ((result.low <= truth) & (truth <= result.high)).mean() >= 0.9
+    assert result.revenue_per_thousand.mean() == pytest.approx(truth, abs=3 * result.revenue_per_thousand.sem())
+    assert effect or result.groupby("country").has_effect.any().mean() <= 0.1
+
+
+def test_incremental_model_covers_every_selling_country(spark, medium_tables):
+    result = models.incremental_revenue_model(spark, medium_tables).toPandas()
+    selling = {code for (code,) in run_sql(medium_tables, "SELECT DISTINCT country FROM send_holdouts")[1] if code}
+    assert len(selling) == 9 and selling <= set(result.country[result.status == "estimated"])
+    assert 0 < result.delivered[result.status == "no_country"].sum() < 0.1 * result.delivered.sum()
+
+
+def test_holdouts_reveal_a_planted_lift_although_chances_and_spending_differ_by_month(spark):
+    rng, lots, spending, caused = np.random.default_rng(23), [], np.zeros((2000, 8)), 0
+    for month, (chance, usual) in enumerate([(0.15, 50), (0.4, 10), (0.2, 30), (0.3, 20)]):
+        held_out = rng.random(2000) < chance
+        spending[:, month] += rng.exponential(usual, 2000)
+        spending[~held_out, month : month + 2] += [12, 8]
+        caused += (~held_out).sum()
+        lots += [(customer, "IT", "SMS", date(2025, month + 1, 1), bool(out)) for customer, out in enumerate(held_out)]
+    revenue = [
+        (customer, date(2025, month + 1, 1), float(spent)) for (customer, month), spent in np.ndenumerate(spending)
+    ]
+    [found] = holdouts.holdout_lift(
+        frame(spark, "customer_id bigint, country string, type string, send_month date, held_out boolean", lots * 2),
+        frame(spark, "customer_id bigint, month date, revenue double", revenue),
+    ).collect()
+    assert (found.months, found.reached) == (4, caused)
+    assert abs(found.same_month_revenue - 12 * caused) < 3 * found.same_month_error < 4 * caused
+    assert abs(found.incremental_revenue - 20 * caused) < 3 * found.incremental_error < 7 * caused
