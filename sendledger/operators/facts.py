@@ -7,6 +7,7 @@ how often each happens. Throughout, ``crm``, ``sales`` and ``web`` are the month
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sendledger.config import CURRENT, DEFAULTS, LEGACY, REPEAT_PURCHASE, ReportConfig
 from sendledger.functions.numbers import read_number, total
@@ -17,6 +18,9 @@ from sendledger.operators.joins import join_groups, stack
 from sendledger.operators.revenue import split_rollups
 from sendledger.sources.schemas import DIMENSIONS, FACT_SCHEMA, FUNNEL_MEASURES, LEGACY_MEASURES
 
+# If the monthly sales have a column of this name, the facts made from them keep it.
+SALES_GROUP = "sales_group"
+
 _NOT_FROM_SALES = (*FUNNEL_MEASURES, "unsubscribe", "visits")
 
 
@@ -71,10 +75,16 @@ def campaign_facts(
     config: ReportConfig = DEFAULTS,
 ) -> DataFrame:
     """All rows of the four routes. ``crm`` and ``rollups`` are read several times and should be stored tables."""
+    return stack(coded_facts(crm, rollups, web, legacy, config), legacy_facts(legacy, crm, rates, config))
+
+
+def coded_facts(
+    crm: DataFrame, rollups: DataFrame, web: DataFrame, legacy: DataFrame, config: ReportConfig = DEFAULTS
+) -> DataFrame:
+    """The three routes by which sales become facts. A code's facts depend only on that code's monthly rows."""
     sales, sales_by_type = split_rollups(rollups)
     return stack(
         same_month_facts(crm, sales, web, config),
-        legacy_facts(legacy, crm, rates, config),
         recurring_facts(sales, crm, legacy, config),
         deferred_facts(crm, sales_by_type, config),
     )
@@ -105,4 +115,5 @@ def _with_unused_label(legacy: DataFrame, crm: DataFrame) -> DataFrame:
 
 def _facts(rows: DataFrame, source: str, date: Column, overrides: dict[str, Column]) -> DataFrame:
     """The rows in the layout of a fact, with some measures replaced."""
-    return rows.withColumns({"source": F.lit(source), "date": date, **overrides}).to(FACT_SCHEMA)
+    layout = StructType([*FACT_SCHEMA, *(field for field in rows.schema if field.name == SALES_GROUP)])
+    return rows.withColumns({"source": F.lit(source), "date": date, **overrides}).to(layout)

@@ -23,9 +23,12 @@ def by_order_id(sales: DataFrame) -> DataFrame:
     return sales.withColumn("order_id", cited).where(F.col("order_id").isNotNull())
 
 
-def match_sales(sales: DataFrame, order_map: DataFrame) -> DataFrame:
-    """One row per sale and fitting pair of the order map. Sales that fit none are left out."""
-    return _join_orders(by_order_id(sales), F.col("order_id"), order_map, "inner").drop("web_order")
+def match_sales(sales: DataFrame, order_map: DataFrame, order_salts: int = 1) -> DataFrame:
+    """One row per sale and fitting pair of the order map. Sales that fit none are left out.
+
+    ``order_salts`` spreads the sales of every real order over so many keys, for joins without adaptive execution.
+    """
+    return _join_orders(by_order_id(sales), F.col("order_id"), order_map, "inner", order_salts).drop("web_order")
 
 
 def attribute_sales(sales: DataFrame, order_map: DataFrame) -> DataFrame:
@@ -78,15 +81,15 @@ def _other_reference() -> Column:
     return F.when(~F.col("reference").eqNullSafe(F.col("purchase_order")), F.col("reference"))
 
 
-def _join_orders(sales: DataFrame, cited: Column, orders: DataFrame, how: str) -> DataFrame:
+def _join_orders(sales: DataFrame, cited: Column, orders: DataFrame, how: str, order_salts: int = 1) -> DataFrame:
     """Join sales to rows of ``orders`` by the cited id, which comes back as ``web_order`` where it fits.
 
-    Only filler ids are salted, so real orders are never copied. Should one of those be hot, both
-    sides come straight from a shuffle and adaptive execution splits it.
+    By default only filler ids are salted, so real orders are never copied. Should one of those be hot,
+    both sides come straight from a shuffle and adaptive execution splits it.
     """
 
     def salts(order_id: Column) -> Column:
-        return F.when(F.length(order_id) >= MIN_ORDER_ID_LENGTH, 1).otherwise(_FILLER_SALTS)
+        return F.when(F.length(order_id) >= MIN_ORDER_ID_LENGTH, order_salts).otherwise(_FILLER_SALTS)
 
     # Order ids share long prefixes and sort slowly, so the salt is folded into a hash that leads the join key.
     order_id = F.col("order_id")

@@ -1,24 +1,30 @@
 """The monthly campaign report: its assembly from facts, and comparisons between its versions."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.config import EMAIL
 from sendledger.functions.dimensions import storefront
-from sendledger.functions.numbers import total, total_or_zero
+from sendledger.functions.numbers import sum_or_zero, total, total_or_zero
 from sendledger.operators.conflicts import CAMPAIGN_MONTH, find_source_conflicts, resolve_source_conflicts
+from sendledger.operators.joins import stack
 from sendledger.sources.schemas import MEASURES, REPORT_SCHEMA
 from sendledger.sources.scratch import materialize
 
 _COMPARED_SUMS = ("delivered", "orders", "revenue_local")
 
 
-def campaign_report(facts: DataFrame, cookieless: DataFrame) -> DataFrame:
+def campaign_report(facts: DataFrame, cookieless: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
     """The facts with their conflicts settled and a storefront in place of the source, plus cookieless revenue.
 
     Nothing is summed, so rows may repeat. ``facts`` is read several times and should be a stored table.
+    To report only some dates, pass their facts with the stored ``conflicts`` of all dates.
     """
-    settled = resolve_source_conflicts(facts, materialize(find_source_conflicts(facts)))
+    if conflicts is None:
+        conflicts = materialize(find_source_conflicts(facts))
+    settled = resolve_source_conflicts(facts, conflicts)
     return append_cookieless(_with_storefront(settled.drop("source")), cookieless)
 
 
@@ -53,6 +59,13 @@ def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def chain_comparisons(first: DataFrame, last: DataFrame) -> DataFrame:
+    """Per date and campaign, the figures from before the first comparison and those from after the last."""
+    figures = {side: [f"{name}_{side}" for name in ("rows", *_COMPARED_SUMS)] for side in ("before", "after")}
+    ends = stack(first.select(*CAMPAIGN_MONTH, *figures["before"]), last.select(*CAMPAIGN_MONTH, *figures["after"]))
+    return ends.groupBy(*CAMPAIGN_MONTH).agg(*(sum_or_zero(name).alias(name) for name in chain(*figures.values())))
+
+
 def report_changes(comparison: DataFrame) -> DataFrame:
     """The groups of ``compare_reports`` whose figures moved, marked as added, removed or restated."""
     figures, sides = ("rows", *_COMPARED_SUMS), ("before", "after")

@@ -5,11 +5,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from sendledger.operators.sieve import Sieve
 from sendledger.sources.scratch import materialize, scratch_scope
 from sendledger.sources.tables import AppendTable
 
+# State never expires here, so it is kept on disk and checkpointed by its changes, unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -23,19 +32,29 @@ class StreamJob:
     folder: str
     store: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
+    output_mode: str = "update"
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, then stop and return the table."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep processing new input in the background, for example every ``"10 minutes"``."""
-        return self._writer().trigger(processingTime=interval).start()
-
-    def _writer(self) -> DataStreamWriter:
-        checkpointed = self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return checkpointed.outputMode("update").foreachBatch(self._process)
+        return self._start(processingTime=interval)
+
+    def _start(self, **trigger) -> StreamingQuery:
+        writer = self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        # A query copies the session's settings as it starts, so they need to hold only for that moment.
+        settings = self.stream.sparkSession.conf
+        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.outputMode(self.output_mode).foreachBatch(self._process).start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Stored once, a batch is not recomputed for each use, and the stream's own session can
@@ -58,8 +77,10 @@ def is_new_key() -> Column:
 
 
 def append_unseen(table: AppendTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append those of the distinct, null-free rows that no earlier batch had, and return them."""
+    """Append those of the distinct, null-free rows that no earlier batch had, and return them.
+
+    Only the stored rows that share their first column with a new one are shuffled.
+    """
     candidates = materialize(rows)
-    # With the stored rows on the left, a small batch is broadcast and they are scanned but not shuffled.
-    seen = table.read(before_batch=batch_id).join(candidates, rows.columns, "left_semi")
-    return table.append(candidates.join(seen, rows.columns, "left_anti"), batch_id)
+    similar = Sieve(candidates, rows.columns[0]).hits(table.read(before_batch=batch_id))
+    return table.append(candidates.join(similar, rows.columns, "left_anti"), batch_id)

@@ -1,11 +1,15 @@
 """Tables kept current from a stream of web rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sendledger.functions.dates import month_of
 from sendledger.operators.cleaning import normalize_tracking_codes
 from sendledger.operators.joins import join_groups
 from sendledger.operators.web import merge_waves, one_day_waves, web_monthly
+from sendledger.sources.scratch import materialize
 from sendledger.sources.tables import AppendTable, PartitionedTable
 from sendledger.streaming.job import StreamJob, is_new_key, with_batch_time
 
@@ -37,23 +41,30 @@ def order_map_job(web_traffic: DataFrame, folder: str) -> StreamJob:
     return StreamJob(new_pairs, folder, table.append, table.read)
 
 
-def traffic_waves_job(web_traffic: DataFrame, folder: str, max_gap_days: int = 7, buckets: int = 8) -> StreamJob:
+def traffic_waves_job(web_traffic: DataFrame, folder: str, max_gap_days: int = 7) -> StreamJob:
     """Keep each code's waves of traffic in ``<folder>/traffic_waves``, open ones included.
 
-    A late row can bridge two stored waves of any age, which a session window cannot emit as an
-    update. So each batch is reduced to days and merged with the stored waves of its codes' buckets.
-    ``buckets`` must stay the same for the life of the table.
+    A late row can bridge two stored waves of any age, which a session window cannot emit as an update.
+    So each batch is reduced to days and merged with the stored waves that those days come near. Waves
+    are stored by the month in which they end: earlier months are not read, and only months with a
+    changed wave are rewritten.
     """
 
-    def bucketed(waves: DataFrame) -> DataFrame:
-        return waves.withColumn("bucket", F.pmod(F.xxhash64("tracking_code"), F.lit(buckets)))
+    def with_month(waves: DataFrame) -> DataFrame:
+        return waves.withColumn("month", month_of("last_day"))
 
-    def absorb(stored: DataFrame, days: DataFrame) -> DataFrame:
-        return bucketed(merge_waves(stored.unionByName(days), max_gap_days))
+    def absorb(batch: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        days = materialize(one_day_waves(batch))
+        earliest = days.agg(month_of(F.min("first_day") - max_gap_days)).first()[0]
+        arrivals = days.select(F.col("tracking_code").alias("code"), F.col("first_day").alias("day"))
+        comes_near = F.col("day").between(F.col("first_day") - max_gap_days, F.col("last_day") + max_gap_days)
+        recent = stored.where(F.col("month") >= F.lit(earliest))
+        reached = materialize(recent.join(arrivals, [F.col("code") == F.col("tracking_code"), comes_near], "left_semi"))
+        return reached, with_month(merge_waves(reached.drop("month").unionByName(days), max_gap_days))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(bucketed(one_day_waves(batch)), absorb, batch_id)
+        table.revise(partial(absorb, batch), batch_id)
 
-    schema = bucketed(one_day_waves(web_traffic)).schema
-    table = PartitionedTable(web_traffic.sparkSession, f"{folder}/traffic_waves", schema, "bucket")
-    return StreamJob(web_traffic.drop("order_id"), folder, store, lambda: table.read().drop("bucket"))
+    schema = with_month(one_day_waves(web_traffic)).schema
+    table = PartitionedTable(web_traffic.sparkSession, f"{folder}/traffic_waves", schema, "month")
+    return StreamJob(web_traffic.drop("order_id"), folder, store, lambda: table.read().drop("month"))
