@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sendledger.config import DEFAULTS, ReportConfig
-from sendledger.jobs.report import export_report, publish_report, refresh_report
+from sendledger.jobs.report import export_report, publish_lineage, publish_report, refresh_report
 from sendledger.jobs.single_count import ReconciliationError, publish_single_count_report
 from sendledger.jobs.uploads import merge_uploads
 from sendledger.jobs.validation import validate_inputs
@@ -52,6 +52,11 @@ def _export(args: argparse.Namespace) -> None:
     _deliver(export_report(_session(), args.input, args.output, _config(args)))
 
 
+def _lineage(args: argparse.Namespace) -> None:
+    """Publish the table that traces the report's revenue back to invoices."""
+    publish_lineage(_session(), args.input, args.output, _config(args))
+
+
 def _single_count(args: argparse.Namespace) -> None:
     """Publish the campaign table that counts every sale once."""
     publish_single_count_report(_session(), args.input, args.output, _config(args))
@@ -133,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish).add_argument("--as-of", type=date.fromisoformat, help="leave out later input")
     command("refresh", _refresh).add_argument("--changes", help="new folder for the list of changes")
     command("export", _export)
+    command("lineage", _lineage)
     command("single-count", _single_count)
     validate = command("validate", _validate, configurable=False)
     validate.add_argument("--strict", action="store_true", help="fail on any unreadable value")

@@ -24,24 +24,33 @@ def find_source_conflicts(facts: DataFrame) -> DataFrame:
     )
 
 
-def resolve_source_conflicts(facts: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """In a conflict, keep the business measures of both sources but only the legacy funnel.
+def surviving_facts(facts: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """The facts that reach the report, with ``in_conflict`` for those of a conflict's date and campaign.
 
-    A flagged row becomes a row of business measures and, if it is a legacy row, a row of funnel
-    measures. Other rows stay only if they are certainly outside every conflict, and a null campaign
-    could be any campaign: such a row goes once there is a conflict, and such a conflict takes every
-    unflagged row with it. ``conflicts`` is read twice.
+    Other rows stay only if they are certainly outside every conflict, and a null campaign could be any
+    campaign: such a row goes once there is a conflict, and such a conflict takes every unflagged row
+    with it. ``conflicts`` is read twice.
     """
     named = F.col("campaign").isNotNull()
     all_conflicts_named = conflicts.agg(F.bool_and(named)).scalar()
     no_conflicts = all_conflicts_named.isNull()
-    flags = conflicts.where(named).withColumn("_flagged", F.lit(True))
+    flags = conflicts.where(named).withColumn("in_conflict", F.lit(True))
+    return (
+        join_groups(facts, flags, CAMPAIGN_MONTH, "left")
+        .withColumn("in_conflict", F.col("in_conflict").isNotNull())
+        .where(F.col("in_conflict") | no_conflicts | (all_conflicts_named & named))
+    )
+
 
-    flagged = F.col("_flagged")
+def resolve_source_conflicts(facts: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """The surviving facts, where a conflict keeps the business measures of both sources but only the legacy funnel.
+
+    A row in a conflict becomes a row of business measures and, if it is a legacy row, a row of funnel measures.
+    """
     parts = (
-        F.when(flagged & (F.col("source") == LEGACY), F.lit(["business", "funnel"]))
-        .when(flagged, F.lit(["business"]))
-        .when(no_conflicts | (all_conflicts_named & named), F.lit(["whole"]))
+        F.when(~F.col("in_conflict"), F.lit(["whole"]))
+        .when(F.col("source") == LEGACY, F.lit(["business", "funnel"]))
+        .otherwise(F.lit(["business"]))
     )
     zeroed = {
         name: F.when(F.col("_part") == part, 0).otherwise(F.col(name))
@@ -49,12 +58,8 @@ def resolve_source_conflicts(facts: DataFrame, conflicts: DataFrame) -> DataFram
         for name in others
         if name in facts.columns
     }
-    return (
-        join_groups(facts, flags, CAMPAIGN_MONTH, "left")
-        .withColumn("_part", F.explode(parts))
-        .withColumns(zeroed)
-        .select(*facts.columns)
-    )
+    split = surviving_facts(facts, conflicts).withColumn("_part", F.explode(parts))
+    return split.withColumns(zeroed).select(*facts.columns)
 
 
 def prefer_source(facts: DataFrame, priority: Sequence[str] = (LEGACY, CURRENT)) -> DataFrame:

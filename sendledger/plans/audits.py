@@ -55,8 +55,8 @@ GROUP BY ALL
 def revenue_routing_audit(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """How often each code's monthly revenue enters the facts, to expose lost and double-counted revenue."""
     stages = Stages.read(spark, location, config)
-    legacy = stages.inputs["legacy_campaigns"]
-    return audits.revenue_routing_audit(stages.sales_monthly(), stages.crm_monthly, legacy, config.cutover)
+    sales, legacy = stages.sales_monthly(since_cutover=True), stages.inputs["legacy_campaigns"]
+    return audits.revenue_routing_audit(sales, stages.crm_monthly, legacy, config.cutover)
 
 
 REVENUE_ROUTING_AUDIT_SQL = f"""

@@ -10,8 +10,9 @@ from sendledger.jobs import single_count, uploads, validation
 from sendledger.operators import report
 from sendledger.plans import sql_terms as sql
 from sendledger.plans.attribution import LAST_SEND_ATTRIBUTION_SQL
-from sendledger.plans.engagement import ENGAGEMENT_REPORT_SQL, KEEP_LATEST_UPLOAD_SQL
-from sendledger.plans.facts import RESOLVE_SOURCE_CONFLICTS_SQL
+from sendledger.plans.engagement import CRM_MONTHLY_SQL, ENGAGEMENT_REPORT_SQL, KEEP_LATEST_UPLOAD_SQL
+from sendledger.plans.facts import FIND_SOURCE_CONFLICTS_SQL, RESOLVE_SOURCE_CONFLICTS_SQL
+from sendledger.plans.revenue import ATTRIBUTE_SALES_SQL, FX_RATES_SQL
 from sendledger.sources.inputs import Inputs
 from sendledger.sources.schemas import CRM_COUNTERS, FUNNEL_MEASURES, LEGACY_MEASURES
 from sendledger.sources.scratch import scratch_path
@@ -110,6 +111,47 @@ GROUP BY ALL
 """
 
 
+def report_invoice_lineage(
+    spark: SparkSession, location: str, config: ReportConfig = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Publish a drill-through table from each month and campaign of the report to the invoices behind its revenue."""
+    return report_jobs.publish_lineage(spark, location, output or scratch_path(spark, "lineage"), config)
+
+
+REPORT_INVOICE_LINEAGE_SQL = f"""
+WITH crm AS MATERIALIZED ({CRM_MONTHLY_SQL}),
+conflicts AS MATERIALIZED ({FIND_SOURCE_CONFLICTS_SQL}),
+matches AS MATERIALIZED (
+    SELECT *, {sql.month("sale_date")} AS sold_in, {sql.TRANSACTION_TYPE} AS kind, row_number() OVER () AS match_id
+    FROM ({ATTRIBUTE_SALES_SQL})
+),
+rated AS MATERIALIZED (
+    SELECT matches.*, avg(rate) OVER (PARTITION BY tracking_code, sold_in) AS overall_rate,
+        avg(rate) OVER (PARTITION BY tracking_code, sold_in, kind) AS kind_rate,
+        row_number() OVER (PARTITION BY match_id) = 1 AS is_first_rate
+    FROM matches LEFT JOIN ({FX_RATES_SQL}) USING (org)
+),
+routed AS (
+    SELECT month AS date, campaign, 'same_month' AS route, overall_rate AS mean_rate, rated.*
+    FROM crm JOIN rated USING (tracking_code) WHERE month >= {sql.CUTOVER} AND month = sold_in
+    UNION ALL
+    SELECT if(kind = 'Sub Subsequent', sold_in, month), campaign, 'deferred', kind_rate, rated.*
+    FROM crm JOIN rated USING (tracking_code) WHERE month >= {sql.CUTOVER} AND month < sold_in
+    UNION ALL
+    SELECT sold_in, campaign, 'recurring', overall_rate, rated.*
+    FROM rated ANTI JOIN crm USING (tracking_code)
+    JOIN legacy_campaigns legacy ON replace(legacy.tracking_code, '|', '_') = rated.tracking_code
+    WHERE sold_in >= {sql.CUTOVER}
+)
+SELECT date, campaign, route, tracking_code, org, invoice, count(*) FILTER (is_first_rate) AS credits,
+    coalesce(sum(net), 0) AS revenue_local, coalesce(sum(net::DOUBLE / coalesce(nullif(mean_rate, 0), 1)), 0) AS revenue
+FROM (SELECT * REPLACE ({sql.upper("campaign")} AS campaign) FROM routed) credit
+WHERE NOT EXISTS (FROM conflicts) OR EXISTS (FROM conflicts WHERE date = credit.date AND campaign = credit.campaign)
+    OR campaign IS NOT NULL AND NOT EXISTS (FROM conflicts WHERE campaign IS NULL)
+GROUP BY ALL
+"""
+
+
 def single_count_report(
     spark: SparkSession, location: str, config: ReportConfig = DEFAULTS, output: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendledger.config import DEFAULTS, ReportConfig
-from sendledger.operators import attribution, crm, currency, facts, order_matching, report, revenue, sales, web
+from sendledger.operators import attribution, crm, currency, facts, lineage, order_matching, report, revenue, sales, web
 from sendledger.operators.wide_orders import SplitOrderMap, split_wide_orders
 from sendledger.sources.inputs import Inputs
 from sendledger.sources.schemas import CRM_COUNTERS, MEASURES
@@ -97,12 +97,17 @@ class Stages:
     @cached_property
     def attributed_sales(self) -> DataFrame:
         """Sales with every code of their web orders."""
-        return order_matching.attribute_sales(self.sales, self.order_map)
+        return order_matching.attribute_sales(self.sales, self.citable_orders)
+
+    @cached_property
+    def citable_orders(self) -> DataFrame:
+        """The pairs of the order map that a sale can fit, stored."""
+        return materialize(self.order_map.where(F.col("order_id").isNotNull()))
 
     @cached_property
     def split_order_map(self) -> SplitOrderMap:
-        """The pairs that a sale can fit, stored, with the orders of very many codes set aside."""
-        return split_wide_orders(materialize(self.order_map.where(F.col("order_id").isNotNull())))
+        """The citable orders, with those of very many codes set aside."""
+        return split_wide_orders(self.citable_orders)
 
     @cached_property
     def attribution_inputs(self) -> list[DataFrame]:
@@ -114,10 +119,10 @@ class Stages:
         """Each sale with the latest send of its codes."""
         return attribution.last_send_attribution(*self.attribution_inputs)
 
-    def sales_monthly(self, by_type: bool = False) -> DataFrame:
+    def sales_monthly(self, by_type: bool = False, since_cutover: bool = False) -> DataFrame:
         """Revenue and orders per month and code, and optionally per kind of purchase."""
         orders, rates = self._orders_and_rates
-        attributed = order_matching.attribute_sales(self.sales, orders.narrow)
+        attributed = order_matching.attribute_sales(self.current_sales if since_cutover else self.sales, orders.narrow)
         return revenue.sales_monthly(attributed, rates, by_type, orders.wide)
 
     def coded_sales_monthly(self, by_type: bool = False, since_cutover: bool = False) -> DataFrame:
@@ -131,8 +136,8 @@ class Stages:
         orders, rates = self._orders_and_rates
         return revenue.sales_rollups(order_matching.match_sales(self.current_sales, orders.narrow), rates, orders.wide)
 
-    def facts(self, measures: Collection[str] = MEASURES) -> DataFrame:
-        """The facts of all four routes, with all measures or only some.
+    def facts(self, measures: Collection[str] = MEASURES, traced: bool = False) -> DataFrame:
+        """The facts of all four routes, with all measures or only some, and if ``traced`` with their group of sales.
 
         Spark cannot prune columns across a stored table, so measures that nobody asked for are
         blanked before the monthly tables are written, and are never parsed or summed.
@@ -140,23 +145,27 @@ class Stages:
         unwanted = {*CRM_COUNTERS, *MEASURES} - set(measures)
         legacy = self.inputs["legacy_campaigns"]
 
-        def store(rows: DataFrame) -> DataFrame:
-            blanks = {name: F.lit(None).cast(kind) for name, kind in rows.dtypes if name in unwanted}
-            return materialize(rows.withColumns(blanks))
+        def blanked(rows: DataFrame) -> DataFrame:
+            return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in rows.dtypes if name in unwanted})
 
-        monthly = run_together(
+        sends, rollups = run_together(
             legacy.sparkSession,
-            lambda: store(self.crm_monthly),
-            lambda: store(self.sales_rollups()),
-            lambda: store(self.web_monthly),
+            lambda: materialize(blanked(self.crm_monthly)),
+            lambda: materialize(blanked(self.sales_rollups())),
         )
-        return facts.campaign_facts(*monthly, legacy, self.yearly_rates, self.config).drop(*unwanted)
+        rollups, traffic = lineage.with_sales_groups(rollups) if traced else rollups, blanked(self.web_monthly)
+        return facts.campaign_facts(sends, rollups, traffic, legacy, self.yearly_rates, self.config).drop(*unwanted)
 
     def report(self, measures: Collection[str] = MEASURES) -> DataFrame:
         """The monthly campaign report, with all measures or only some and ``delivered``, which decides conflicts."""
         stored_facts = materialize(self.facts({*measures, "delivered"}))
         return report.campaign_report(stored_facts, self.inputs["cookieless_revenue"])
 
+    def invoice_lineage(self) -> DataFrame:
+        """The invoices behind the revenue of each date and campaign of the report."""
+        traced = materialize(self.facts(["delivered"], traced=True))
+        return lineage.invoice_lineage(traced, self.current_sales, self.citable_orders, self.yearly_rates)
+
     @cached_property
     def _orders_and_rates(self) -> list:
         spark = self.inputs["web_traffic"].sparkSession

@@ -6,7 +6,8 @@ import re
 import pytest
 
 from sendledger.plans.catalog import QUERIES
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests import messy_data
+from tests.support import assert_same_rows, plan_of, run_sql, write_inputs
 
 STATEMENTS = {
     name: statement
@@ -36,6 +37,11 @@ def test_messy_tables(spark, messy_tables, written_plans, name):
     assert not any(map(UNSCALABLE.search, written_plans))
 
 
+@pytest.mark.parametrize("name", ["campaign_report", "report_invoice_lineage"])
+def test_tables_with_null_labels_and_campaigns(spark, tmp_path, name):
+    assert check(spark, write_inputs(tmp_path, messy_data.generate(seed=4)), name)
+
+
 @pytest.mark.parametrize("name", END_TO_END)
 def test_supplied_tables(spark, medium_tables, name):
     assert check(spark, medium_tables, name)

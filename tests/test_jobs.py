@@ -6,6 +6,8 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sendledger.cli import main
 from sendledger.jobs import report, single_count, uploads
@@ -13,6 +15,9 @@ from sendledger.operators.crm import coded_uploads, keep_latest_upload
 from sendledger.plans.catalog import QUERIES
 from sendledger.sources.inputs import Inputs
 from sendledger.sources.schemas import REPORT_SCHEMA
+from sendledger.sources.scratch import materialize
+from sendledger.sources.tables import PartitionedTable
+from tests import messy_data
 from tests.support import assert_same_rows, frame, rows_of, table, write_inputs
 from tests.worked_example import AUGUST, INPUTS, JULY, MAY, REPORT, SEPTEMBER
 
@@ -99,6 +104,32 @@ def test_an_update_removes_vanished_dates(spark, tmp_path):
     assert_same_rows(published(spark, output), remaining)
 
 
+def test_a_failed_publish_leaves_the_earlier_table(spark, tmp_path):
+    output, undated = tmp_path / "report", (REPORT[0][0], None, *REPORT[0][2:])
+    report.write_report(report_rows(spark, [*REPORT, undated]), str(output))
+    doomed = materialize(report_rows(spark, REPORT)).withColumn("brand", F.raise_error("lost").cast("string"))
+    with pytest.raises(PySparkException, match="lost"):
+        report.write_report(doomed, str(output))
+    assert_same_rows(published(spark, output), [*REPORT, undated])
+    assert_same_rows(report.write_report(report_rows(spark, REPORT[:1]), str(output)), REPORT[:1])
+    assert report.write_report(report_rows(spark, []), str(output)).isEmpty()
+
+
+def test_the_run_that_completes_a_stopped_update_lists_its_changes(spark, tmp_path, monkeypatch):
+    def replace_and_stop(*arguments):
+        replace(*arguments)
+        raise InterruptedError
+
+    output, replace = str(tmp_path / "report"), PartitionedTable.replace
+    report.write_report(report_rows(spark, REPORT), output)
+    remaining = report_rows(spark, [row for row in REPORT if row[1] != MAY])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "replace", replace_and_stop)
+        report.update_report(remaining, output)
+    assert rows_of(report.update_report(remaining, output), "campaign", "change_kind") == [("CLUB", "removed")]
+    assert report.update_report(remaining, output).isEmpty()
+
+
 def test_export_writes_plain_csv_and_replaces_the_earlier_one(spark, example_tables, tmp_path):
     def read(folder):
         return [row for file in folder.glob("*.csv") for row in csv.DictReader(file.read_text("utf-8").splitlines())]
@@ -112,6 +143,19 @@ def test_export_writes_plain_csv_and_replaces_the_earlier_one(spark, example_tab
     assert totals == {"ACME-UK": "4", "ACME-IT": "3", "ACME-NOT SET": "2"}
 
 
+def test_lineage_adds_up_to_the_report_without_legacy_and_cookieless_revenue(spark, tmp_path):
+    tables = messy_data.generate(seed=7)
+    legacy = [{**row, "revenue": None} for row in tables["legacy_campaigns"]]
+    location = write_inputs(tmp_path / "inputs", {**tables, "legacy_campaigns": legacy, "cookieless_revenue": []})
+    totals = []
+    for command in ("publish", "lineage"):
+        assert run(command, location, tmp_path / command) == 0
+        sums = spark.read.parquet(str(tmp_path / command)).groupBy("date", "campaign").sum("revenue_local", "revenue")
+        totals.append([row for row in rows_of(sums) if row[2]])
+    assert totals[0]
+    assert_same_rows(*totals)
+
+
 def test_single_count_report_holds_every_sale_once(spark, example_tables, tmp_path):
     assert run("single-count", example_tables, tmp_path / "table") == 0
     by_campaign = spark.read.parquet(str(tmp_path / "table")).groupBy("campaign").sum("revenue")

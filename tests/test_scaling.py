@@ -1,15 +1,17 @@
 """The plans hold up when one key has a third of the rows and nothing is small enough to broadcast."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from sendledger.functions.dates import dotted_day_may_reach
 from sendledger.operators import conflicts, crm, facts, order_matching
+from sendledger.plans.catalog import QUERIES
 from sendledger.sources.schemas import FUNNEL_MEASURES
 from sendledger.stages import Stages
-from tests.support import plan_of
+from tests.support import assert_same_rows, frame, plan_of
 
 ROWS = 30_000
 JULY, AUGUST = date(2024, 7, 1), date(2024, 8, 1)
@@ -128,3 +130,26 @@ def test_facts_read_only_the_tables_and_measures_that_they_need(spark, configure
     assert "delivered:" in scanned
     assert not re.search("opened:|visits:|net:", scanned)
     assert "legacy_invoice_lines" not in plans
+
+
+def test_the_pushed_cutover_is_exact_in_every_spelling(spark):
+    days = [date(2023, 12, 1) + timedelta(days=number) for number in range(430)]
+    rows = [(day, f"{day:%Y{first}%m{second}%d}") for day in days for first in ".-" for second in ".-"]
+    for cutover in (JULY, date(2024, 9, 17), date(2024, 12, 31)):
+        passed = frame(spark, "day date, text string", rows).where(dotted_day_may_reach(F.col("text"), cutover))
+        assert_same_rows(passed, [row for row in rows if row[0] >= cutover])
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans", "writes"),
+    [
+        ("attribute_sales", "web_traffic", 1, 1),
+        ("revenue_routing_audit", "legacy_invoice_lines", 0, 2),
+        ("campaign_facts", "web_traffic", 2, 4),
+    ],
+)
+def test_no_needless_scans_or_writes(spark, configure, small_tables, written_plans, query, table, scans, writes):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    result = QUERIES[query](spark, small_tables)
+    assert " ".join([*written_plans, plan_of(result)]).count(f"/{table}.parquet") == scans
+    assert len(written_plans) == writes
