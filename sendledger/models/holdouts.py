@@ -46,7 +46,10 @@ def holdout_lift(holdouts: DataFrame, revenue: DataFrame, carry_over_months: int
     spending = (
         revenue.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(carry_over_months))))
         .groupBy("customer_id", F.add_months("month", -F.col("lag")).alias("send_month"))
-        .agg(F.sum(F.when(F.col("lag") == 0, F.col("revenue"))).alias("same_month"), F.sum("revenue").alias("incremental"))
+        .agg(
+            F.sum(F.when(F.col("lag") == 0, F.col("revenue"))).alias("same_month"),
+            F.sum("revenue").alias("incremental"),
+        )
     )
     reached, held_out, horizons = F.count_if("reached"), F.count_if("held_out"), ("same_month", "incremental")
 
