@@ -101,7 +101,9 @@ def secret_spans(spark: SparkSession, location: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"]))
+        spans = F.transform(
+            findings, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"])
+        )
         return F.concat_ws(",", spans)
 
     return find_credentials(read_table(spark, location)).select(
@@ -135,7 +137,10 @@ def exact_copies(spark: SparkSession, location: str) -> DataFrame:
 EXACT_COPIES_SQL = r"""
 SELECT doc_id, first_value(doc_id) OVER by_merit AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
        row_number() OVER by_merit = 1 AS kept, sha256(content) AS text_sha256
-FROM (SELECT doc_id, coalesce(text, '') AS body, regexp_replace(body, '[\x20\x09-\x0D]', '', 'g') AS content FROM documents)
+FROM (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_replace(body, '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
 WINDOW by_merit AS (PARTITION BY content ORDER BY length(body) DESC, doc_id NULLS LAST)
 """
 

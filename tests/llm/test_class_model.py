@@ -65,7 +65,8 @@ def test_exchange_finds_planted_classes():
         for pair in pairwise([0, *map(rng.choice, parts_of_speech * 2), 0]):
             bigrams[pair] += 1
     assigned = exchange_classes(bigrams, classes=4, max_passes=10)
-    assert sorted(np.flatnonzero(assigned == number).tolist() for number in range(4)) == [[0], *map(list, parts_of_speech)]
+    members = [np.flatnonzero(assigned == number).tolist() for number in range(4)]
+    assert sorted(members) == [[0], *map(list, parts_of_speech)]
 
 
 def test_no_single_move_improves_the_final_classes():

@@ -42,7 +42,9 @@ def brute_force(text, reach):
             for other_start, _, other_end, other_scope, other in parts
         )
         if linked or not detector.weak:
-            findings.append({"start": start, "end": end, "kind": detector.kind, "role": detector.role, "linked": linked})
+            findings.append(
+                {"start": start, "end": end, "kind": detector.kind, "role": detector.role, "linked": linked}
+            )
     return findings
 
 
@@ -89,7 +91,9 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
         "[a]\nuser=alice\n[b]\npwd=madeup1": [],
         f"user=alice{' ' * 196}pwd=madeup1": [("login", "alice"), ("phrase", "madeup1")],
         f"user=alice{' ' * 197}pwd=madeup1": [],
-        "db://bob:madeup2@db.example:1/": [("url_user", "bob"), ("url_password", "madeup2"), ("url_host", "db.example:1")],
+        "db://bob:madeup2@db.example:1/": [
+            ("url_user", "bob"), ("url_password", "madeup2"), ("url_host", "db.example:1")
+        ],
     }
     assert found_parts(spark, list(cases)) == list(cases.values())
 

@@ -41,13 +41,17 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, tmp_path, medi
     held_out = dict(rows_of(result.where("held_out"), "doc_id", "lang_pred"))
     rows = read_rows(medium_tables)
     assert sum(held_out.get(row["doc_id"]) == row["lang"] for row in rows) >= 0.98 * len(held_out) > 100
-    relabelled = [(row["doc_id"], row["text"], "xx" if row["doc_id"] in held_out else row["lang"], None) for row in rows]
+    relabelled = [
+        (row["doc_id"], row["text"], "xx" if row["doc_id"] in held_out else row["lang"], None) for row in rows
+    ]
     assert_same_rows(queries.languages(spark, write_documents(tmp_path, relabelled)), result)
 
 
 def test_the_whole_text_counts(spark):
     other = "ska tro pli gru".split()
-    model = train_language_model(documents(spark, [(0, prose(0, 99), "aa", None), (1, prose(1, 99, other), "bb", None)]))
+    model = train_language_model(
+        documents(spark, [(0, prose(0, 99), "aa", None), (1, prose(1, 99, other), "bb", None)])
+    )
     text = f"{prose(2, 20_000)} {prose(3, 60_000, other)}"
     assert rows_of(identify_languages(documents(spark, [text]), model)) == [(0, "bb", 1.0)]
 

@@ -31,7 +31,9 @@ def made_up_page(seed):
         f"<form><p>{text(9)}<button>{text(2)}</button></form>",
         f"<footer><p>{text(30)}</footer>",
     ]
-    parts = [f"<article><h1>{title}</h1>{''.join(f'<p>{each}' for each in paragraphs)}</article>", *rng.sample(around, 3)]
+    parts = [
+        f"<article><h1>{title}</h1>{''.join(f'<p>{each}' for each in paragraphs)}</article>", *rng.sample(around, 3)
+    ]
     return f"<title>{title}</title><body>{''.join(rng.sample(parts, 4))}", [title, *paragraphs]
 
 
@@ -87,7 +89,9 @@ def test_training_reaches_the_optimum_of_the_enumerated_likelihood():
 
     def objective(parameters):
         model = ChainModel(dict(zip("abcd", parameters)), parameters[4:].reshape(2, 2, 2))
-        everything = [[path_score(model, chain, path) for path in product((0, 1), repeat=len(chain.joints))] for chain in chains]
+        everything = [
+            [path_score(model, chain, path) for path in product((0, 1), repeat=len(chain.joints))] for chain in chains
+        ]
         observed = sum(path_score(model, *example) for example in zip(chains, labels))
         return observed - sum(map(np.logaddexp.reduce, everything)) - parameters @ parameters / 2
 
@@ -100,7 +104,9 @@ def test_unseen_and_odd_pages(spark, labelled):
     unseen = [made_up_page(seed) for seed in range(100, 140)]
     cases = [(number, "u", html, " ".join(blocks)) for number, (html, blocks) in enumerate(unseen)]
     long_page = f"<article><h1>Title</h1>{'<p>a few words</p>' * 20_000}</article><footer>end</footer>"
-    cases += [cases[0], (None, None, None, ""), (50, "u", "", ""), (51, "u", long_page, "Title" + " a few words" * 20_000)]
+    cases += [
+        cases[0], (None, None, None, ""), (50, "u", "", ""), (51, "u", long_page, "Title" + " a few words" * 20_000)
+    ]
     pages = with_clashing_columns(frame(spark, PAGES, [case[:3] for case in cases]))
     result = queries.page_texts(pages.withColumn("text", pages.url), with_clashing_columns(labelled))
     assert_same_rows(result, [(page_id, url, text, len(text)) for page_id, url, _, text in cases])

@@ -60,7 +60,9 @@ def test_each_rule_fails_just_past_its_limit(spark):
 def test_ablations_equal_running_each_changed_policy(spark):
     entries = [(bits, 10 + bits) for bits in (0, 0, 1, 2, 3, 4, 6, 6, 18, 512, 1023)]
     ledger = frame(spark, "failed_bits bigint, n_words bigint", entries)
-    found = {(row.policy_version, row.rule): row for row in quality.ablate_rules(ledger, BASE_POLICY, PROSE_POLICY).collect()}
+    found = {
+        (row.policy_version, row.rule): row for row in quality.ablate_rules(ledger, BASE_POLICY, PROSE_POLICY).collect()
+    }
     assert len(found) == 2 * len(RULE_BITS)
     for policy in (BASE_POLICY, PROSE_POLICY):
         kept = [words for bits, words in entries if not bits & policy.mask]

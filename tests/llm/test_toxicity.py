@@ -74,7 +74,8 @@ def test_each_language_is_judged_by_its_own_threshold(spark, odd_docs, no_docs):
 
     scores = score_toxicity(odd_docs, model)
     assert scores.where("score BETWEEN 0 AND 1").count() == len(odd_rows())
-    assert len({round(score, 9) for (score,) in rows_of(scores.where("doc_id IN (1, 2, 3) AND predicted = 0"), "score")}) == 1
+    wordless = scores.where("doc_id IN (1, 2, 3)").selectExpr("round(score, 9)", "predicted").distinct()
+    assert rows_of(wordless, "predicted") == [(0,)]
     assert score_toxicity(no_docs, model).isEmpty()
 
 
