@@ -56,13 +56,20 @@ def written_plans(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_tables(data_folder):
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_folder):
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
