@@ -27,6 +27,7 @@ _FORMAT_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody td tfoot th "
     "thead tr ul".split()
 )
+_LONGEST_DATA_CELL = 100
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -40,6 +41,9 @@ def describe_blocks(page: Page) -> Chain:
         prose[containers[block.element]] += len(block.text) - block.link_chars
     headline = _headline(page)
     ancestry = _ancestry(page, prose, headline)
+    # A container that opens with a link is a teaser or a menu rather than an article.
+    openers = {containers[block.element]: block for block in reversed(page.blocks)}
+    linked = {container for container, block in openers.items() if 2 * block.link_chars > len(block.text)}
 
     total, features, joints, previous, side = max(prose.total(), 1), [], [], None, "before"
     for block in page.blocks:
@@ -53,6 +57,7 @@ def describe_blocks(page: Page) -> Chain:
                 f"links={-(-3 * block.link_chars // len(text))}",
                 f"sentence={text[-1] in '.!?。'}",
                 f"container_share={min((total // max(prose[container], 1)).bit_length(), 5)}",
+                f"opens_with_link={container in linked}",
                 f"headline={'none' if headline is None else 'this' if block is headline else side}",
             )
         )
@@ -62,25 +67,36 @@ def describe_blocks(page: Page) -> Chain:
 
 
 def _containers(page: Page) -> dict[Element, Element]:
-    # A cell that holds blocks of its own lays out the page, whereas other cells only format text.
-    layout_cells = {element.parent for element in page.elements[1:] if element.parent.tag == "td"}
+    """A table cell with blocks, links or a long text lays out the page. A bare inner ``div`` is a paragraph."""
+    parents = {element.parent for element in page.elements}
+    filled = {
+        block.element
+        for block in page.blocks
+        if len(block.text) > _LONGEST_DATA_CELL or 2 * block.link_chars > len(block.text)
+    }
     containers = {}
     for element in page.elements:
-        formats = element.tag in _FORMAT_TAGS and element not in layout_cells
-        is_plain = formats and not (element.names and FRAME_WORDS.intersection(_words(element)))
+        if element.tag == "div":
+            formats = not element.names and element not in parents and element.parent.tag not in ("html", "body")
+        elif element.tag == "td":
+            formats = element not in parents and element not in filled
+        else:
+            formats = element.tag in _FORMAT_TAGS
+        is_plain = formats and FRAME_WORDS.isdisjoint(_words(element))
         containers[element] = containers[element.parent] if is_plain else element
     return containers
 
 
 def _headline(page: Page) -> Block | None:
-    """The heading that the title repeats at greatest length, or else the first of the highest rank."""
-    headings = [block for block in page.blocks if block.element.tag in ("h1", "h2")]
+    """The heading that the title repeats at greatest length, or else any block that is most of it, or an ``h1``."""
 
     def merit(block: Block) -> tuple:
-        return len(block.text) * (block.text in page.title), block.element.tag == "h1", not block.link_chars
+        is_heading, length = block.element.tag in ("h1", "h2"), len(block.text)
+        is_title = (is_heading or 2 * length > len(page.title)) and block.text in page.title
+        return is_title and is_heading, length * is_title, block.element.tag == "h1", not block.link_chars
 
-    best = max(headings, key=merit, default=None)
-    return best if best and any(merit(best)[:2]) else None
+    best = max(page.blocks, key=merit)
+    return best if any(merit(best)[:3]) else None
 
 
 def _ancestry(page: Page, prose: Counter, headline: Block | None) -> dict[Element, frozenset[str]]:

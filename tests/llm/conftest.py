@@ -1,7 +1,5 @@
 """The awkward tables that every corpus operator has to take."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, write_documents
@@ -23,5 +21,5 @@ def no_docs(spark):
 
 
 @pytest.fixture(scope="session")
-def large_tables(small_tables):
-    return str(Path(small_tables).with_name("sf0.1"))
+def large_tables(data_folder):
+    return str(data_folder / "sf0.1")
