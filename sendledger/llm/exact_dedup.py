@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendledger.llm.rows import IdSieve, SaltedGroups, apply_verdicts, id_order, identity, store_numbered
+from sendledger.llm.rows import SaltedGroups, apply_verdicts, id_order, identity, store_numbered
 from sendledger.llm.text import whole_text, without_white_space
+from sendledger.operators.sieve import Sieve
 from sendledger.sources.scratch import materialize
 
 PREFIX_CHARS = 128
@@ -50,13 +51,13 @@ def _outlines(docs: DataFrame, normalize: Normalizer, *extra: Column) -> DataFra
     return store_numbered(docs.select("doc_id", length.alias("length"), prefix.alias("prefix"), *extra))
 
 
-def _survivors(outlines: DataFrame) -> IdSieve:
+def _survivors(outlines: DataFrame) -> Sieve:
     """The documents that neither length nor prefix sets apart. Any other that slips through ends up alone."""
     rivals = outlines.select("row", "doc_id", "length", "prefix")
     for keys in (["length"], ["length", "prefix"]):
         groups = SaltedGroups(rivals, keys, spread="row")
         rivals = groups.attach(groups.totals(F.count("*").alias("size")).where(F.col("size") > 1).drop("size"))
-    return IdSieve(materialize(rivals.select("doc_id")))
+    return Sieve(materialize(rivals.select("doc_id")), "doc_id")
 
 
 def _by_content(docs: DataFrame, normalize: Normalizer, *extra: Column) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from sendledger.functions.numbers import or_zero
 from sendledger.llm.batches import scramble, slices, whole_groups
 from sendledger.llm.chosen_path import SKETCH_TOKENS, JoinSettings, find_candidates
-from sendledger.llm.rows import IdSieve, SaltedGroups, apply_verdicts, id_order, identity, store_numbered
+from sendledger.llm.rows import SaltedGroups, apply_verdicts, id_order, identity, store_numbered
 from sendledger.llm.shingles import hash_shingles, jaccard_matrix, min_hashes
 from sendledger.llm.text import whole_text
 from sendledger.operators.graphs import connected_components
+from sendledger.operators.sieve import Sieve
 from sendledger.sources.scratch import materialize
 
 _SIGNATURES = (
@@ -38,8 +39,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, settings: JoinSettings = JoinSettings()):
         self._settings = settings
-        ids = docs.select(F.col("doc_id").cast("bigint"), "text")
-        self._texts = ids.select("doc_id", identity().alias("identity"), whole_text().alias("text"))
+        self._texts = docs.select("doc_id", identity().alias("identity"), whole_text().alias("text"))
         signed = self._texts.drop("doc_id").mapInArrow(partial(_sign, settings, settings.runs), _SIGNATURES)
         signatures = store_numbered(signed).withColumn("doc_id", F.col("identity.doc_id"))
 
@@ -85,7 +85,7 @@ class JaccardJoin:
         return self._compare(_list_pairs, "doc_id bigint, other_id bigint, similarity double")
 
     def _compare(self, report: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-        texts = IdSieve(self._candidates).hits(self._texts).drop("doc_id").dropDuplicates(["identity"])
+        texts = Sieve(self._candidates, "doc_id").hits(self._texts).drop("doc_id").dropDuplicates(["identity"])
         block, other_block = F.col("block"), F.col("other_block")
         tile = F.concat_ws(" ", F.least(block, other_block), F.greatest(block, other_block))
         return (

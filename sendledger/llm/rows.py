@@ -1,4 +1,4 @@
-"""Grouping, finding and sampling rows without hot tasks and without shuffling their texts."""
+"""Grouping, dropping and sampling rows without hot tasks and without shuffling their texts."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,16 +6,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendledger.operators.sieve import Sieve
 from sendledger.sources.scratch import materialize
 
 # One bit of a long for each salt.
 _SALTS = 64
 
-# An id sieve has at most this many 64-bit slots, which bounds its broadcast at 32 MB of rows.
-_MAX_SLOTS = 1 << 21
-_IDS_PER_SLOT = 4
-_BITS_PER_ID = 4
-
 
 def store_numbered(rows: DataFrame) -> DataFrame:
     """The rows, stored with a unique ``row`` number. Once stored, no retry of a task can change it."""
@@ -24,7 +20,7 @@ def store_numbered(rows: DataFrame) -> DataFrame:
 
 def identity() -> Column:
     """What tells documents apart if ids may be null or repeated: the id with a hash of the text."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def id_order() -> Column:
@@ -56,39 +52,6 @@ class SaltedGroups:
         return self._rows.join(per_salt, [*self._keys, "_salt"]).drop("_salt")
 
 
-class IdSieve:
-    """A Bloom filter of bounded size over the ``doc_id`` of a stored table, applied while another is scanned.
-
-    It lets a join or a costly expression skip the rows that it cannot concern. Past some tens of
-    millions of ids it lets more and more other rows through, which costs time but changes no result.
-    """
-
-    def __init__(self, wanted: DataFrame):
-        self._slots = min(wanted.count() // _IDS_PER_SLOT + 1, _MAX_SLOTS)
-        slot, bits = self._address(F.col("doc_id"))
-        self._filter = materialize(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits")))
-
-    def hits(self, rows: DataFrame) -> DataFrame:
-        """All rows with a wanted id, and a few others."""
-        return self._probe(rows, "left_semi")
-
-    def misses(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not among the ``hits``."""
-        return self._probe(rows, "left_anti")
-
-    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
-        slot, bits = self._address(rows["doc_id"])
-        is_set = (slot == self._filter["slot"]) & (self._filter["bits"].bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(self._filter), is_set, how)
-
-    def _address(self, doc_id: Column) -> tuple[Column, Column]:
-        doc_id, one = doc_id.cast("bigint"), F.lit(1).cast("bigint")
-        bits = F.lit(0)
-        for probe in range(_BITS_PER_ID):
-            bits = bits.bitwiseOR(F.call_function("shiftleft", one, F.pmod(F.hash(doc_id, F.lit(probe)), F.lit(64))))
-        return F.pmod(F.xxhash64(doc_id), F.lit(self._slots)), bits
-
-
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents less those whose ``identity`` has a verdict with a false ``kept``.
 
@@ -101,7 +64,7 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where(~F.col("all_stay"))
         .select("identity.doc_id", "identity", "one_stays")
     )
-    sieve = IdSieve(contested)
+    sieve = Sieve(contested, "doc_id")
     other_columns = F.to_json(F.col("document").dropFields("text"))
     winners = (
         sieve.hits(docs)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from sendledger.llm import exact_dedup, queries, rows
+from sendledger.llm import exact_dedup, queries
 from sendledger.llm.exact_dedup import PREFIX_CHARS, drop_exact_duplicates, exact_duplicates
-from sendledger.llm.rows import IdSieve, SaltedGroups, bounded_sample
+from sendledger.llm.rows import SaltedGroups, bounded_sample
+from sendledger.operators import sieve
 from tests.llm.corpus import documents, odd_rows, read_rows, run_sql, with_clashing_columns, write_documents
 from tests.support import assert_same_rows, rows_of
 
@@ -36,7 +37,7 @@ def test_only_survivors_of_both_rounds_are_digested(spark, monkeypatch):
 
 
 def test_dropping_keeps_one_whole_row_per_text_even_if_the_sieve_is_full(spark, monkeypatch):
-    monkeypatch.setattr(rows, "_MAX_SLOTS", 1)
+    monkeypatch.setattr(sieve, "MAX_SLOTS", 1)
     pairs = [(100 + number, f"text {number // 2}", "xx", "a") for number in range(400)]
     docs = with_clashing_columns(documents(spark, [*odd_rows(), *pairs, (9, "t", "xx", "b"), (9, "t", "xx", "a")]))
     kept = drop_exact_duplicates(docs)
@@ -50,13 +51,6 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     assert exact_duplicates(no_docs).isEmpty()
 
 
-def test_a_sieve_passes_all_wanted_ids_and_few_others(spark):
-    ids = spark.range(50_000).toDF("doc_id")
-    sieve = IdSieve(ids.where("doc_id % 10 = 0"))
-    assert sieve.hits(ids).where("doc_id % 10 = 0").count() == 5000
-    assert 50_000 - sieve.misses(ids).count() == sieve.hits(ids).count() < 5500
-
-
 def test_a_hot_group_is_spread_without_adaptive_execution(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     groups = SaltedGroups(spark.range(20_000).withColumn("key", (F.col("id") < 10).cast("int")), ["key"], spread="id")
