@@ -33,7 +33,7 @@ _SIGNATURES = (
 class JaccardJoin:
     """The join of one table of documents. Creating it runs the search; its methods compare the candidates.
 
-    Words are runs of anything but ASCII white space, compared as they are. A text with fewer words than
+    Words are runs of anything but ASCII white space, compared in lower case. A text with fewer words than
     a shingle is one shingle, so it is similar only to its copies; null and blank texts are copies of each other.
     """
 

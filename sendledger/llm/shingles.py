@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from sendledger.llm.batches import hash_words, offsets_of, owners_of, padded, scramble, split_words, stretches
 
@@ -11,8 +12,8 @@ _ROLLING_FACTOR = 0x9E3779B97F4A7C15
 
 
 def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each run of ``width`` words, and their offsets. A shorter text is one shingle, even if blank."""
-    words, offsets = split_words(texts)
+    """A 64-bit hash of each run of ``width`` lower-cased words, and their offsets. A shorter text is one shingle."""
+    words, offsets = split_words(pc.utf8_lower(texts))
     spaced, spaced_offsets = padded(hash_words(words), offsets, width)
     rolled = np.zeros(len(spaced) - width + 1, np.uint64)
     for step in range(width):
