@@ -66,5 +66,5 @@ def _own_checkpoint_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="sendledger-"))
+        context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
