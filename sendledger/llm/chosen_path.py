@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendledger.llm.batches import bytes_of, slices, whole_groups
+from sendledger.llm.batches import bytes_of, run_offsets, slices, whole_groups
 from sendledger.llm.rows import SaltedGroups
 from sendledger.operators.joins import stack
 from sendledger.sources.scratch import materialize
@@ -28,6 +28,8 @@ SKETCH_TOKENS = 128
 # The share of the allowed misses that goes to comparing sketches, which every pair has to pass.
 _SKETCH_SHARE = 0.01
 
+_CANDIDATES = "node bigint, block bigint, meets array<bigint>"
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -76,7 +78,7 @@ class JoinSettings:
 
 
 def find_candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each set that may have similar ones: its ``node``, its own ``block`` and each ``other_block`` with such sets.
+    """For each set that may have similar ones: its ``node``, its own ``block`` and the blocks that it ``meets``.
 
     ``sets`` is a stored table of ``node``, ``shingles`` (their number), ``sketch`` and ``roots``, the first
     token of each run. Naming blocks instead of partners keeps a thousand near copies from becoming a
@@ -92,8 +94,9 @@ def find_candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         .select("tile", "node", "block", "sketch")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(partial(_compare_sketches, settings.min_agreement), "node bigint, block bigint, other_block bigint")
-        .distinct()
+        .mapInArrow(partial(_compare_sketches, settings.min_agreement), _CANDIDATES)
+        .groupBy("node", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("meets"))).alias("meets"))
     )
 
 
@@ -146,6 +149,7 @@ def _compare_sketches(min_agreement: int, batches: Iterator[pa.RecordBatch]) ->
             agree = sketches[left] == sketches[left + distance]
             left = left[np.bitwise_count(agree.view(np.uint64)).sum(1) >= min_agreement]
             meets[left, block_of[left + distance]] = meets[left + distance, block_of[left]] = True
-        member, met = np.divmod(np.flatnonzero(meets), len(blocks))
-        nodes = rows["node"].to_numpy()
-        yield pa.record_batch({"node": nodes[member], "block": blocks[block_of[member]], "other_block": blocks[met]})
+        members, met = np.divmod(np.flatnonzero(meets), len(blocks))
+        offsets = run_offsets(members)
+        met_blocks = pa.ListArray.from_arrays(offsets.astype(np.int32), blocks[met])
+        yield rows.select(["node", "block"]).take(members[offsets[:-1]]).append_column("meets", met_blocks)

@@ -48,10 +48,8 @@ class JaccardJoin:
         nodes = self._copies.totals(F.count("*").alias("copies"), first.alias("first"))
         stored = materialize(nodes.select("*", "first.*", F.col("first.rank.row").alias("node")).drop("first"))
         self._nodes = stored.drop("shingles", "sketch", "roots")
-        blocks = find_candidates(stored, settings).groupBy("node", "block").agg(F.collect_list("other_block").alias("meets"))
-        self._candidates = materialize(
-            blocks.join(self._nodes, "node").select(*blocks.columns, "copies", "rank.identity", "rank.identity.doc_id")
-        )
+        documents = stored.select("node", "copies", "rank.identity", "rank.identity.doc_id")
+        self._candidates = materialize(find_candidates(stored, settings).join(documents, "node"))
 
     def classes(self) -> DataFrame:
         """Each document with ``n_links``, the number of other documents similar to it, and its class.
@@ -154,4 +152,6 @@ def _count_links(tile: pa.RecordBatch, linked: np.ndarray, _: np.ndarray) -> pa.
 def _list_pairs(tile: pa.RecordBatch, linked: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
     left, right = np.nonzero(np.triu(linked))
     ids = tile["doc_id"]
-    return pa.record_batch({"doc_id": ids.take(left), "other_id": ids.take(right), "similarity": similarity[left, right]})
+    return pa.record_batch(
+        {"doc_id": ids.take(left), "other_id": ids.take(right), "similarity": similarity[left, right]}
+    )
