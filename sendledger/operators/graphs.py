@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.functions.numbers import or_zero
-from sendledger.operators.joins import stack
+from sendledger.operators.joins import join_groups, stack, with_group_totals
 from sendledger.sources.scratch import materialize
 
 
@@ -30,17 +30,19 @@ def find_roots(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``node`` and ``other``, the smallest node of each node's component, as ``root``.
 
-    The smallest nodes themselves are not listed. Every node hooks onto its smallest smaller
-    neighbour, the resulting trees shrink to their roots, and the edges left between trees go
-    through the same again. Every two passes at least halve the nodes that still have edges.
+    The smallest nodes themselves are not listed. Each pass moves every edge down to the smallest neighbour
+    of its lower end, and then ties the lower ends of each node to the smallest of them, until only stars
+    are left (Kiveris and others, 2014). The number of edges never grows.
     """
     edges = _descending(edges)
-    roots = find_roots(materialize(edges.groupBy("node").agg(F.min("other").alias("parent")))).drop("depth")
-    between_trees = materialize(_descending(_moved_to_root(_moved_to_root(edges, "node", roots), "other", roots)))
-    if between_trees.isEmpty():
-        return roots
-    upper_roots = materialize(connected_components(between_trees))
-    return stack(_moved_to_root(roots, "root", upper_roots), upper_roots)
+    while True:
+        steps_down = edges.groupBy("node").agg(F.min("other")).toDF("other", "smallest")
+        lowered = join_groups(edges, steps_down, ["other"], "left").select("node", F.coalesce("smallest", "other"))
+        tied = with_group_totals(lowered.toDF("node", "other"), ["node"], F.min("other").alias("smallest"))
+        upper_end = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
+        edges = materialize(tied.select(upper_end.alias("node"), F.col("smallest").alias("other")).distinct())
+        if _are_stars(edges):
+            return edges.withColumnRenamed("other", "root")
 
 
 def _jump(walking: DataFrame, all_walks: DataFrame) -> DataFrame:
@@ -58,6 +60,8 @@ def _descending(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _moved_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    moves = roots.select(F.col("node").alias(column), F.col("root").alias("_moved"))
-    return rows.join(moves, column, "left").withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no upper end of an edge has any other edge."""
+    ends = stack(edges.select("node", F.lit(True).alias("is_upper")), edges.select(F.col("other").alias("node")))
+    tangled = ends.groupBy("node").agg((F.bool_or("is_upper") & (F.count("*") > 1)).alias("is_tangled"))
+    return tangled.where("is_tangled").count() == 0

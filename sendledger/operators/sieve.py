@@ -23,7 +23,8 @@ class Sieve:
         self._wanted, self._key = wanted.select(key), key
         self._slots = min(wanted.count() // _KEYS_PER_SLOT + 1, MAX_SLOTS)
         slot, bits = self._address(F.col(key))
-        self._filter = materialize(self._wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits")))
+        slots = self._wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+        self._filter = materialize(slots.coalesce(1))
 
     def hits(self, rows: DataFrame) -> DataFrame:
         """All rows with a wanted key, and those of a few other keys: the same ones in every table."""
