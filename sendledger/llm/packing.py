@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from sendledger.llm.batches import slices
 from sendledger.llm.text import whole_text
-from sendledger.llm.tokenizing import ID_TYPE, WordCachingTokenizer
+from sendledger.llm.tokenizing import ID_TYPE, WordwiseTokenizer
 
 _PIECES = pa.schema(
     [*((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "lot")), ("ids", pa.binary())]
 )
 _PIECES_DDL = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, lot bigint, ids binary"
 
+# The more text is tokenized at once, the more of its words are repeats.
+_SLICE_BYTES = 16 << 20
+
 # A sequence id is its group's number followed by this many bits of its number within the group.
 _SEQUENCE_BITS = 28
 
@@ -92,12 +95,12 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
 def _cut(
     definition: str, sequence_length: int, end_id: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer, end, width = WordCachingTokenizer(definition), _packed(end_id), ID_TYPE.itemsize
+    tokenizer, end, width = WordwiseTokenizer(definition), _packed(end_id), ID_TYPE.itemsize
     task, seen = TaskContext.get().partitionId(), Counter()
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         pieces = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = tokenizer.encode(text) + end
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
+            ids = text_ids.tobytes() + end
             tokens, document = len(ids) // width, (doc_id, xxhash.xxh3_64_intdigest(ids))
             # Further copies of a row draw other lots, and a retry draws the same ones in whatever order it meets them.
             copy = (task, seen[document]) if seen[document] else None

@@ -1,26 +1,26 @@
 """Token ids from a byte-level BPE tokenizer file, at a fraction of the usual cost."""
 
-import re
-from collections.abc import Sequence
-from itertools import batched, chain, pairwise
+import string
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sendledger.llm.batches import offsets_of
+from sendledger.llm.batches import bytes_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-# Byte-level BPE always starts a new token at the space before a word, and looks no further back.
-_WORD_START = re.compile(r" (?=\S)")
-_WORDS_PER_CALL = 256
-_MAX_CACHE_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 150
+_WORDS_PER_CALL = 512
 
+# What a byte of UTF-8 tells about its character. The last four bytes begin all white space beyond ASCII.
+_IS_LETTER = bytes(byte in string.ascii_letters.encode() for byte in range(256))
+_IS_NO_LETTER = bytes(byte < 128 and not _IS_LETTER[byte] for byte in range(256))
+_IS_NO_SPACE = bytes(byte > ord(" ") and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
-class WordCachingTokenizer:
-    """Gives the ids that the tokenizer would give, but asks it only about words that it has not seen lately.
+
+class WordwiseTokenizer:
+    """Gives the ids that the tokenizer would give, but asks it about each distinct word of a batch only once.
 
     The strings of special tokens count as ordinary text, so a document cannot smuggle one in.
     """
@@ -37,28 +37,39 @@ class WordCachingTokenizer:
         tokenizer.no_padding()
 
         vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as an array of ``ID_TYPE``."""
-        if self._known_bytes > _MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        opening, *words = _WORD_START.split(text)
-        for new_words in batched(set(words).difference(self._known), _WORDS_PER_CALL):
-            self._learn(new_words)
-        return b"".join(chain([self._ids(opening).tobytes()], map(self._known.__getitem__, words)))
-
-    def _learn(self, words: Sequence[str]) -> None:
-        """Encode words in one call, and cut the ids apart where the bytes of each word end."""
-        ids = self._ids(" " + " ".join(words))
-        word_ends = offsets_of([len(word.encode()) + 1 for word in words])
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(words, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
-        self._known_bytes += len(packed) + int(word_ends[-1]) + _BYTES_PER_ENTRY * len(words)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, as arrays of ``ID_TYPE``."""
+        data, text_offsets = bytes_of(texts)
+        cuts = _word_offsets(data, text_offsets)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pieces.dictionary_encode()
+        ids, word_offsets = bytes_of(self._encode_each(words.dictionary).take(words.indices))
+        text_starts = word_offsets[np.searchsorted(cuts, text_offsets[1:-1])] // ID_TYPE.itemsize
+        return np.split(ids.view(ID_TYPE), text_starts)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call, and cut the ids apart where the bytes of each word end."""
+        parts = [np.zeros(0, ID_TYPE)]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            [encoding] = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            parts.append(np.array(encoding.ids, ID_TYPE))
+        ids = np.concatenate(parts)
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(words)[1]) * ID_TYPE.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
+
+
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Places where byte-level BPE is sure to start afresh: after a run of letters, and at the space before a word."""
+
+    def flags(table: bytes) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(table), bool)
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = flags(_IS_LETTER)[:-1] & flags(_IS_NO_LETTER)[1:]
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & flags(_IS_NO_SPACE)[1:]
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from sendledger.llm import queries
 from sendledger.llm.packing import assemble_sequences, first_fit, pack_documents
-from sendledger.llm.tokenizing import ID_TYPE, WordCachingTokenizer
+from sendledger.llm.tokenizing import ID_TYPE, WordwiseTokenizer
 from tests.llm.corpus import documents, odd_rows, read_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -34,21 +35,21 @@ def expected_pieces(ids_of, rows, length):
             yield doc_id, start, len(ids[start : start + length]), len(ids), ids[start : start + length].tobytes()
 
 
-def test_caching_words_changes_no_id(ids_of):
-    tokenizer = WordCachingTokenizer(TOKENIZER_FILE.read_text("utf-8"))
+def test_tokenizing_by_words_changes_no_id(ids_of):
+    tokenizer = WordwiseTokenizer(TOKENIZER_FILE.read_text("utf-8"))
     fragments = st.sampled_from([*" \n\t\x1c\x85\xa0᠎　'!😀", " ", " ", "the", "'s", "12", "é", "<|endoftext|>"])
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-    @given(st.lists(fragments | st.text(max_size=3), max_size=20).map("".join))
-    def check(text):
-        assert np.frombuffer(tokenizer.encode(text), ID_TYPE).tolist() == ids_of(text)
+    @given(st.lists(st.lists(fragments | st.text(max_size=3), max_size=20).map("".join), min_size=1, max_size=3))
+    def check(texts):
+        assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == list(map(ids_of, texts))
 
     check()
 
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        WordCachingTokenizer(TOKENIZER_FILE.with_name("word_bpe_49k.json").read_text("utf-8"))
+        WordwiseTokenizer(TOKENIZER_FILE.with_name("word_bpe_49k.json").read_text("utf-8"))
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 64, 300])
