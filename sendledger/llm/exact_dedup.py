@@ -1,7 +1,7 @@
 """Exact duplicates by progressive refinement.
 
 Texts are grouped by length, those that share a length by a hash of their beginning, and only those that
-still have company are read again for a digest of their whole content. Each round shuffles a few
+still have company are read again for a digest of their whole content. Each step shuffles a few
 numbers per document, never a text.
 """
 

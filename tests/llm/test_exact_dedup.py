@@ -23,7 +23,7 @@ def test_groups_match_their_sql(spark, tmp_path, small_tables):
     assert_same_rows(result, expected)
 
 
-def test_only_survivors_of_both_rounds_are_digested(spark, monkeypatch):
+def test_only_survivors_of_both_steps_are_digested(spark, monkeypatch):
     digested, by_content = [], exact_dedup._by_content
 
     def record(docs, *settings):
