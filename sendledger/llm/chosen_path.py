@@ -4,7 +4,7 @@ See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2
 tokens are its MinHash values. A run puts sets that share one sampled token into a bucket, and splits
 each crowded bucket again on tokens sampled by its path, about ``1 / threshold`` of them, so that a
 similar pair keeps one common bucket on average while others part. Small buckets are compared by brute
-force. There are as many runs as the target recall needs, and they go through each level together.
+force. There are as many runs as the target recall needs, and they share their shuffles.
 """
 
 from collections.abc import Iterator
@@ -14,11 +14,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.llm.batches import bytes_of, run_offsets, slices, whole_groups
 from sendledger.llm.rows import SaltedGroups
+from sendledger.llm.text import once
 from sendledger.operators.joins import stack
 from sendledger.sources.scratch import materialize
 
@@ -84,7 +85,7 @@ def find_candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     token of each run. Naming blocks instead of partners keeps a thousand near copies from becoming a
     million rows. Similar sets mostly share their largest bucket, so that is what a block is cut from.
     """
-    homes = _leaves(sets, settings).groupBy("node").agg(F.collect_list(F.struct("size", "path", "volume")).alias("own"))
+    homes = _leaves(sets, settings)
     home = F.array_max("own")
     blocks = F.ceil(F.greatest(home["size"] / settings.bucket_size, home["volume"] / settings.block_shingles))
     block = F.xxhash64(home["path"], F.pmod(F.xxhash64("node"), blocks)).alias("block")
@@ -101,29 +102,54 @@ def find_candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _leaves(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The members of the buckets that are split no further, with the bucket's ``size`` and ``volume`` in shingles."""
-    level = sets.select("node", "shingles", F.explode("roots").alias("path"))
-    is_crowded = F.col("size") > settings.bucket_size
-    leaves = []
-    for depth in range(1, settings.max_depth + 1):
-        buckets = SaltedGroups(level, ["path"], spread="node")
+    """Each node's ``own`` buckets that are split no further, with their ``size`` and their ``volume`` in shingles.
+
+    A set's paths depend only on the set, so those below a crowded first bucket are all counted in one shuffle.
+    The recursion is then read off the counts: it reaches a bucket if the bucket's parent is crowded.
+    """
+
+    def counted(members: DataFrame) -> DataFrame:
+        buckets = SaltedGroups(members, ["path"], spread="node")
         totals = buckets.totals(F.count("*").alias("size"), F.sum("shingles").alias("volume"))
-        members = materialize(buckets.attach(totals.where(F.col("size") > 1)))
-        crowded = members.where(is_crowded).drop("size", "volume")
-        if depth == settings.max_depth or crowded.isEmpty():
-            return stack(*leaves, members)
-        leaves.append(members.where(~is_crowded))
-        level = _split(crowded.join(sets.select("node", "sketch"), "node") if depth == 1 else crowded, settings)
+        return buckets.attach(totals.where(F.col("size") > 1))
+
+    first = materialize(counted(sets.select("node", "shingles", F.explode("roots").alias("path"))))
+    crowded = first.where(F.col("size") > settings.bucket_size).join(sets.select("node", "sketch"), "node")
+    deeper = counted(crowded.select("node", "shingles", F.inline(_descendants(settings))))
+
+    is_split = (F.col("size") > settings.bucket_size) & (F.col("depth") < settings.max_depth)
+    paths = stack(first.withColumn("depth", F.lit(1)), deeper).groupBy("node")
+    reached = F.filter("ends", lambda end: end["parent"].isNull() | F.array_contains("forks", end["parent"]))
+    return paths.agg(
+        F.collect_list(F.when(is_split, F.col("path"))).alias("forks"),
+        F.collect_list(F.when(~is_split, F.struct("size", "path", "volume", "parent"))).alias("ends"),
+    ).select("node", reached.alias("own"))
 
 
-def _split(crowded: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each member once per token that its bucket samples, with that token added to its path."""
+def _descendants(settings: JoinSettings) -> Column:
+    """All buckets below ``path`` that a ``sketch`` falls into. Each samples tokens by its path, one for each child."""
     branches, one_more = divmod(1 / settings.threshold, 1)
-    luck = F.pmod(F.xxhash64("path"), F.lit(1 << 32)) / (1 << 32)
-    branch = F.explode(F.sequence(F.lit(1), int(branches) + (luck < one_more).cast("int")))
-    position = F.pmod(F.hash("path", "branch"), F.lit(SKETCH_TOKENS)) + 1
-    longer_path = F.xxhash64("path", "branch", F.substring("sketch", position, F.lit(1)))
-    return crowded.withColumn("branch", branch).withColumn("path", longer_path).drop("branch")
+
+    def children(bucket: Column) -> Column:
+        parent, depth = bucket["path"], bucket["depth"] + 1
+
+        def child(branch: Column) -> Column:
+            token = F.substring("sketch", F.pmod(F.hash(parent, branch), F.lit(SKETCH_TOKENS)) + 1, F.lit(1))
+            return F.struct(
+                F.xxhash64(parent, branch, token).alias("path"), parent.alias("parent"), depth.alias("depth")
+            )
+
+        luck = F.pmod(F.xxhash64(parent), F.lit(1 << 32)) / (1 << 32)
+        return F.transform(F.sequence(F.lit(1), int(branches) + (luck < one_more).cast("int")), child)
+
+    def with_all_below(level: Column, depth: int) -> Column:
+        if depth == settings.max_depth:
+            return level
+        below = F.flatten(F.transform(level, children))
+        return F.concat(level, once(below, lambda buckets: with_all_below(buckets, depth + 1)))
+
+    root = F.struct("path", F.lit(None).cast("bigint").alias("parent"), F.lit(1).alias("depth"))
+    return F.filter(with_all_below(F.array(root), 1), lambda bucket: bucket["depth"] > 1)
 
 
 def _tiles(members: DataFrame, bucket_size: int) -> DataFrame:

@@ -21,6 +21,7 @@ from sendledger.llm.rows import SaltedGroups, apply_verdicts, id_order, identity
 from sendledger.llm.shingles import hash_shingles, jaccard_matrix, min_hashes
 from sendledger.llm.text import whole_text
 from sendledger.operators.graphs import connected_components
+from sendledger.operators.joins import stack
 from sendledger.operators.sieve import Sieve
 from sendledger.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ class JaccardJoin:
         nodes = self._copies.totals(F.count("*").alias("copies"), first.alias("first"))
         stored = materialize(nodes.select("*", "first.*", F.col("first.rank.row").alias("node")).drop("first"))
         self._nodes = stored.drop("shingles", "sketch", "roots")
-        documents = stored.select("node", "copies", "rank.identity", "rank.identity.doc_id")
+        documents = stored.select("node", "copies", "rank", "rank.identity", "rank.identity.doc_id")
         self._candidates = materialize(find_candidates(stored, settings).join(documents, "node"))
 
     def classes(self) -> DataFrame:
@@ -57,20 +58,19 @@ class JaccardJoin:
         A class is all documents connected by links. ``class_id`` is its smallest id, and exactly one
         document of that id is ``kept``. ``identity`` tells apart documents whose ids do not.
         """
-        links = materialize(self._compare(_count_links, "node bigint, other bigint, links bigint"))
-        placed = materialize(
-            self._nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(connected_components(links.select("node", "other")), "node", "left")
-            .select(F.coalesce("root", "node").alias("root"), "node", F.struct(self._nodes["*"], "links").alias("own"))
+        rank = self._nodes.schema["rank"].dataType.simpleString()
+        links = materialize(self._compare(_count_links, f"rank {rank}, other {rank}, links bigint"))
+        roots = connected_components(links.select(F.col("rank").alias("node"), "other")).toDF("rank", "root")
+        linked = stack(links, roots).groupBy(F.col("rank.row").alias("node"))
+        placed = self._nodes.join(
+            linked.agg(F.sum("links").alias("links"), F.min("root").alias("root")), "node", "left"
         )
-        components = SaltedGroups(placed, ["root"], spread="node")
-        totals = components.totals(F.min("own.rank").alias("keeper"), F.sum("own.copies").alias("class_size"))
-        return self._copies.attach(components.attach(totals).select("own.*", "keeper", "class_size")).select(
+        keeper = F.coalesce("root", "rank")
+        return self._copies.attach(placed).select(
             "doc_id",
-            F.col("keeper.identity.doc_id").alias("class_id"),
+            keeper["identity"]["doc_id"].alias("class_id"),
             (F.col("copies") - 1 + or_zero("links")).alias("n_links"),
-            "class_size",
-            (F.col("row") == F.col("keeper.row")).alias("kept"),
+            (F.col("row") == keeper["row"]).alias("kept"),
             "identity",
         )
 
@@ -89,16 +89,16 @@ class JaccardJoin:
         return (
             self._candidates.join(texts, "identity")
             .withColumn("other_block", F.explode("meets"))
-            .select(tile.alias("tile"), "block", "other_block", "node", "doc_id", "copies", "text")
+            .select(tile.alias("tile"), "block", "other_block", "rank", "doc_id", "copies", "text")
             .repartition("tile")
-            .sortWithinPartitions("tile", "node")
+            .sortWithinPartitions("tile", "rank")
             .mapInArrow(partial(_compare_tiles, self._settings, report), schema)
         )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One document of each class of ``JaccardJoin``, that with the smallest id, with all its columns."""
-    return apply_verdicts(docs, JaccardJoin(docs, settings).classes().where(F.col("class_size") > 1))
+    return apply_verdicts(docs, JaccardJoin(docs, settings).classes().where(F.col("n_links") > 0))
 
 
 def _sign(settings: JoinSettings, runs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,9 +144,8 @@ def _count_links(tile: pa.RecordBatch, linked: np.ndarray, _: np.ndarray) -> pa.
     while not np.array_equal(first, reached := np.where(linked, first, first[:, None]).min(1)):
         np.minimum.at(reached, first, reached.copy())
         first = reached[reached]
-    nodes, has_links = tile["node"].to_numpy(), linked.any(1)
     links = linked @ tile["copies"].to_numpy()
-    return pa.record_batch({"node": nodes[has_links], "other": nodes[first][has_links], "links": links[has_links]})
+    return pa.record_batch({"rank": tile["rank"], "other": tile["rank"].take(first), "links": links}).filter(links > 0)
 
 
 def _list_pairs(tile: pa.RecordBatch, linked: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
