@@ -10,6 +10,7 @@ force. There are as many runs as the target recall needs, and they share their s
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import comb
 
 import numpy as np
@@ -37,14 +38,16 @@ class JoinSettings:
     """Texts are similar if the Jaccard index of their shingles of ``shingle_words`` words reaches ``threshold``.
 
     ``recall`` is the chance of finding the hardest pair: one exactly at the threshold, whose buckets are
-    crowded down to ``max_depth``. A bucket is crowded above ``bucket_size`` sets. Texts are compared in
-    blocks of about that many sets or ``block_shingles`` shingles at most.
+    crowded down to ``max_depth``. A bucket is crowded above ``bucket_size`` sets. It is split within a task
+    up to ``task_size`` sets, and by a shuffle above. Texts are compared in blocks of about ``bucket_size`` sets
+    or ``block_shingles`` shingles at most.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.9999
     bucket_size: int = 500
+    task_size: int = 10_000
     max_depth: int = 6
     block_shingles: int = 500_000
     seed: int = 0
@@ -85,27 +88,27 @@ def find_candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     token of each run. Naming blocks instead of partners keeps a thousand near copies from becoming a
     million rows. Similar sets mostly share their largest bucket, so that is what a block is cut from.
     """
-    homes = _leaves(sets, settings)
+    homes = _task_buckets(sets, settings)
     home = F.array_max("own")
     blocks = F.ceil(F.greatest(home["size"] / settings.bucket_size, home["volume"] / settings.block_shingles))
     block = F.xxhash64(home["path"], F.pmod(F.xxhash64("node"), blocks)).alias("block")
     members = homes.join(sets, "node").select("node", "sketch", block, F.inline("own"))
     return (
-        _tiles(members, settings.bucket_size)
-        .select("tile", "node", "block", "sketch")
+        _tiles(members, settings.task_size)
+        .select("tile", "depth", "node", "block", "sketch")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(partial(_compare_sketches, settings.min_agreement), _CANDIDATES)
+        .mapInArrow(partial(_compare_sketches, settings), _CANDIDATES)
         .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_set("meets"))).alias("meets"))
     )
 
 
-def _leaves(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each node's ``own`` buckets that are split no further, with their ``size`` and their ``volume`` in shingles.
+def _task_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each node's ``own`` buckets that no shuffle splits further, with their ``size`` and ``volume`` in shingles.
 
-    A set's paths depend only on the set, so those below a crowded first bucket are all counted in one shuffle.
-    The recursion is then read off the counts: it reaches a bucket if the bucket's parent is crowded.
+    A set's paths depend only on the set, so those below an oversized first bucket are all counted in one shuffle.
+    The recursion is then read off the counts: it reaches a bucket if the bucket's parent is oversized.
     """
 
     def counted(members: DataFrame) -> DataFrame:
@@ -114,15 +117,15 @@ def _leaves(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         return buckets.attach(totals.where(F.col("size") > 1))
 
     first = materialize(counted(sets.select("node", "shingles", F.explode("roots").alias("path"))))
-    crowded = first.where(F.col("size") > settings.bucket_size).join(sets.select("node", "sketch"), "node")
-    deeper = counted(crowded.select("node", "shingles", F.inline(_descendants(settings))))
+    oversized = first.where(F.col("size") > settings.task_size).join(sets.select("node", "sketch"), "node")
+    deeper = counted(oversized.select("node", "shingles", F.inline(_descendants(settings))))
 
-    is_split = (F.col("size") > settings.bucket_size) & (F.col("depth") < settings.max_depth)
+    is_split = (F.col("size") > settings.task_size) & (F.col("depth") < settings.max_depth)
     paths = stack(first.withColumn("depth", F.lit(1)), deeper).groupBy("node")
     reached = F.filter("ends", lambda end: end["parent"].isNull() | F.array_contains("forks", end["parent"]))
     return paths.agg(
         F.collect_list(F.when(is_split, F.col("path"))).alias("forks"),
-        F.collect_list(F.when(~is_split, F.struct("size", "path", "volume", "parent"))).alias("ends"),
+        F.collect_list(F.when(~is_split, F.struct("size", "path", "volume", "parent", "depth"))).alias("ends"),
     ).select("node", reached.alias("own"))
 
 
@@ -152,9 +155,9 @@ def _descendants(settings: JoinSettings) -> Column:
     return F.filter(with_all_below(F.array(root), 1), lambda bucket: bucket["depth"] > 1)
 
 
-def _tiles(members: DataFrame, bucket_size: int) -> DataFrame:
-    """A small bucket is one tile. One that stayed crowded is cut into strips, and every two strips form a tile."""
-    strips, own, other = F.ceil(F.col("size") / bucket_size), F.col("own_strip"), F.col("other_strip")
+def _tiles(members: DataFrame, task_size: int) -> DataFrame:
+    """A bucket is one tile. One that stayed oversized is cut into strips, and every two strips form a tile."""
+    strips, own, other = F.ceil(F.col("size") / task_size), F.col("own_strip"), F.col("other_strip")
     return (
         members.withColumn("own_strip", F.pmod(F.xxhash64("node", "path"), strips))
         .withColumn("other_strip", F.explode(F.sequence(F.lit(0), strips - 1)))
@@ -163,18 +166,43 @@ def _tiles(members: DataFrame, bucket_size: int) -> DataFrame:
     )
 
 
-def _compare_sketches(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Brute force in many tiles at once: every row against the next of its tile, then the next but one, and so on."""
+def _split_in_task(
+    members: np.ndarray, sketches: np.ndarray, path: tuple[int, ...], levels: int, settings: JoinSettings
+) -> Iterator[np.ndarray]:
+    """The same recursion for the rows of one tile: the buckets that it ends with, at most ``levels`` further down."""
+    if len(members) <= settings.bucket_size or levels == 0:
+        yield members
+        return
+    random, (branches, one_more) = np.random.default_rng(path), divmod(1 / settings.threshold, 1)
+    for branch in range(int(branches) + (random.random() < one_more)):
+        tokens = sketches[members, random.integers(SKETCH_TOKENS)]
+        for token in np.unique(tokens).tolist():
+            yield from _split_in_task(
+                members[tokens == token], sketches, (*path, token, branch + 1), levels - 1, settings
+            )
+
+
+def _compare_sketches(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Brute force in many buckets at once: every member against the next, then the next but one, and so on."""
+    min_agreement = settings.min_agreement
     for rows, tiles in whole_groups(slices(batches, "sketch"), "tile"):
         sketches = bytes_of(rows["sketch"])[0].reshape(-1, SKETCH_TOKENS)
+        paths, levels = rows["tile"].to_numpy().view(np.uint64), settings.max_depth - rows["depth"].to_numpy()
+        buckets = [
+            bucket
+            for start, end in pairwise(tiles)
+            for bucket in _split_in_task(np.arange(start, end), sketches, (int(paths[start]),), levels[start], settings)
+        ]
+        lined_up, sizes = np.concatenate(buckets), [len(bucket) for bucket in buckets]
+        followers = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(lined_up)) - 1
+
         blocks, block_of = np.unique(rows["block"].to_numpy(), return_inverse=True)
-        rows_after = np.repeat(tiles[1:], np.diff(tiles)) - np.arange(len(rows)) - 1
         meets = np.zeros((len(rows), len(blocks)), bool)
-        for distance in range(1, rows_after.max() + 1):
-            left = np.flatnonzero(rows_after >= distance)
-            agree = sketches[left] == sketches[left + distance]
-            left = left[np.bitwise_count(agree.view(np.uint64)).sum(1) >= min_agreement]
-            meets[left, block_of[left + distance]] = meets[left + distance, block_of[left]] = True
+        for distance in range(1, max(sizes)):
+            places = np.flatnonzero(followers >= distance)
+            left, right = lined_up[places], lined_up[places + distance]
+            close = np.bitwise_count((sketches[left] == sketches[right]).view(np.uint64)).sum(1) >= min_agreement
+            meets[left[close], block_of[right[close]]] = meets[right[close], block_of[left[close]]] = True
         members, met = np.divmod(np.flatnonzero(meets), len(blocks))
         offsets = run_offsets(members)
         met_blocks = pa.ListArray.from_arrays(offsets.astype(np.int32), blocks[met])
