@@ -4,6 +4,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -13,6 +14,9 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 512
 
+# Words and their ids are remembered up to this size. The frequent ones, which matter most, are met first.
+MEMORY_BYTES = 8 << 20
+
 # What a byte of UTF-8 tells about its character. The last four bytes begin all white space beyond ASCII.
 _IS_LETTER = bytes(byte in string.ascii_letters.encode() for byte in range(256))
 _IS_NO_LETTER = bytes(byte < 128 and not _IS_LETTER[byte] for byte in range(256))
@@ -20,12 +24,12 @@ _IS_NO_SPACE = bytes(byte > ord(" ") and byte not in b"\xc2\xe1\xe2\xe3" for byt
 
 
 class WordwiseTokenizer:
-    """Gives the ids that the tokenizer would give, but asks it about each distinct word of a batch only once.
+    """Gives the ids that the tokenizer would give, but asks it only about the distinct words not yet remembered.
 
     The strings of special tokens count as ordinary text, so a document cannot smuggle one in.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         splitter = tokenizer.pre_tokenizer
         is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
@@ -39,6 +43,8 @@ class WordwiseTokenizer:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._memory_bytes = memory_bytes
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as arrays of ``ID_TYPE``."""
@@ -46,10 +52,21 @@ class WordwiseTokenizer:
         cuts = _word_offsets(data, text_offsets)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = pieces.dictionary_encode()
-        ids, word_offsets = bytes_of(self._encode_each(words.dictionary).take(words.indices))
+        ids, word_offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
         text_starts = word_offsets[np.searchsorted(cuts, text_offsets[1:-1])] // ID_TYPE.itemsize
         return np.split(ids.view(ID_TYPE), text_starts)
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are encoded, and remembered if there is room for them."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        new_words = words.filter(is_new)
+        places = np.where(is_new, len(self._known_words) + np.cumsum(is_new) - 1, places)
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= self._memory_bytes:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
+
     def _encode_each(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and cut the ids apart where the bytes of each word end."""
         parts = [np.zeros(0, ID_TYPE)]

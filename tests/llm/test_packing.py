@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from sendledger.llm import queries
 from sendledger.llm.packing import assemble_sequences, first_fit, pack_documents
-from sendledger.llm.tokenizing import ID_TYPE, WordwiseTokenizer
+from sendledger.llm.tokenizing import ID_TYPE, MEMORY_BYTES, WordwiseTokenizer
 from tests.llm.corpus import documents, odd_rows, read_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -35,8 +35,9 @@ def expected_pieces(ids_of, rows, length):
             yield doc_id, start, len(ids[start : start + length]), len(ids), ids[start : start + length].tobytes()
 
 
-def test_tokenizing_by_words_changes_no_id(ids_of):
-    tokenizer = WordwiseTokenizer(TOKENIZER_FILE.read_text("utf-8"))
+@pytest.mark.parametrize("memory_bytes", [0, 1000, MEMORY_BYTES])
+def test_tokenizing_by_words_changes_no_id(ids_of, memory_bytes):
+    tokenizer = WordwiseTokenizer(TOKENIZER_FILE.read_text("utf-8"), memory_bytes)
     fragments = st.sampled_from([*" \n\t\x1c\x85\xa0᠎　'!😀", " ", " ", "the", "'s", "12", "é", "<|endoftext|>"])
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
