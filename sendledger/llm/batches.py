@@ -10,14 +10,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 MAX_SLICE_ROWS = 2048
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BYTES_PER_STEP = 1 << 15
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_ASCII_NON_LETTERS, b" " * len(_ASCII_NON_LETTERS))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Arrow batches of about ``BATCH_BYTES``, unless its user has chosen a size.
+
+    A task holds its batch several times over outside the heap, in the JVM and in Python, so at Spark's
+    default size whole texts cost each core hundreds of megabytes. Results do not depend on the size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows in slices of at most ``MAX_SLICE_ROWS`` that hold one row plus ``max_bytes`` of a column at most."""
     for batch in batches:
@@ -25,6 +38,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 <<
             weights = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + max_bytes // MAX_SLICE_ROWS
             for start, end in pairwise(run_offsets(np.cumsum(weights) // max_bytes)):
                 yield batch.slice(start, end - start)
+    # A worker outlives its task, and would carry this task's freed buffers into every later stage.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.functions.numbers import or_zero
-from sendledger.llm.batches import scramble, slices, whole_groups
+from sendledger.llm.batches import scramble, slices, use_small_batches, whole_groups
 from sendledger.llm.chosen_path import SKETCH_TOKENS, JoinSettings, find_candidates
 from sendledger.llm.rows import SaltedGroups, apply_verdicts, id_order, identity, store_numbered
 from sendledger.llm.shingles import hash_shingles, jaccard_matrix, min_hashes
@@ -39,6 +39,7 @@ class JaccardJoin:
     """
 
     def __init__(self, docs: DataFrame, settings: JoinSettings = JoinSettings()):
+        use_small_batches(docs.sparkSession)
         self._settings = settings
         self._texts = docs.select("doc_id", identity().alias("identity"), whole_text().alias("text"))
         signed = self._texts.drop("doc_id").mapInArrow(partial(_sign, settings, settings.runs), _SIGNATURES)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendledger.llm.batches import slices
+from sendledger.llm.batches import BATCH_BYTES, slices, use_small_batches
 from sendledger.llm.text import whole_text
 from sendledger.llm.tokenizing import ID_TYPE, WordwiseTokenizer
 
@@ -26,9 +26,6 @@ _PIECES = pa.schema(
 )
 _PIECES_DDL = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, lot bigint, ids binary"
 
-# The more text is tokenized at once, the more of its words are repeats.
-_SLICE_BYTES = 16 << 20
-
 # A sequence id is its group's number followed by this many bits of its number within the group.
 _SEQUENCE_BITS = 28
 
@@ -49,6 +46,7 @@ def pack_documents(
     to shuffle and return something smaller, give expressions over it as ``payload``. Groups hold
     ``group_pieces`` pieces at most, on average. Ties in length are broken by lot, and reruns agree.
     """
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     # A token has at least one byte, which bounds the number of pieces before anything is tokenized.
@@ -97,7 +95,7 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     tokenizer, end, width = WordwiseTokenizer(definition), _packed(end_id), ID_TYPE.itemsize
     task, seen = TaskContext.get().partitionId(), Counter()
-    for batch in slices(batches, "text", _SLICE_BYTES):
+    for batch in slices(batches, "text", BATCH_BYTES):
         pieces = []
         for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
             ids = text_ids.tobytes() + end
