@@ -66,7 +66,7 @@ def test_counts_and_digests_of_the_strong_kinds(spark, tmp_path, written_plans):
 
     def expected(doc_id, text, *_):
         spans = sorted(
-            (match.start(group), number, kind, match.end(group))
+            (match.start(), number, kind, match.end())
             for number, (kind, pattern, group, shortest) in enumerate(kinds)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
@@ -82,6 +82,16 @@ def test_counts_and_digests_of_the_strong_kinds(spark, tmp_path, written_plans):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*written_plans, plan_of(result)]))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_length(spark):
+    cases = {
+        '😀 Token = "madeup" x': [("assign", 'Token = "madeup')],
+        "password = short": [],
+        "secret==abcde": [("assign", "secret==abcde")],
+        "secret==abcd": [],
+    }
+    assert found_parts(spark, list(cases)) == list(cases.values())
+
+
 def test_weak_parts_need_a_complement_in_their_scope(spark):
     cases = {
         f"checksum {BLOB}": [],
