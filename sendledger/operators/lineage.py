@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.config import LEGACY
-from sendledger.functions.dates import month_of
 from sendledger.functions.numbers import ratio, sum_or_zero, times, total_or_zero
 from sendledger.operators.conflicts import CAMPAIGN_MONTH, find_source_conflicts, surviving_facts
 from sendledger.operators.currency import in_base_currency
 from sendledger.operators.facts import SALES_GROUP
 from sendledger.operators.joins import join_groups
 from sendledger.operators.order_matching import match_sales
-from sendledger.operators.revenue import in_both_grains
+from sendledger.operators.revenue import in_both_grains, with_month_and_kind
 from sendledger.sources.scratch import materialize
 
 _GROUP = ["tracking_code", "month", "transaction_type"]
@@ -66,8 +65,7 @@ def _invoices(matches: DataFrame, rates: DataFrame) -> DataFrame:
     """Each invoice's share of its groups. As in the report, a sale counts once for each rate of its organization."""
     quotes = rates.groupBy("org").agg(F.count("*").alias("quotes"), F.sum("rate").alias("rate"))
     return (
-        in_both_grains(matches)
-        .withColumn("month", month_of("sale_date"))
+        in_both_grains(with_month_and_kind(matches))
         .groupBy(*_GROUP, "org", "invoice")
         .agg(F.count("*").alias("matches"), total_or_zero("net").alias("net"))
         .join(quotes, "org", "left")

@@ -9,6 +9,7 @@ from sendledger.functions.numbers import minus, ratio, sum_or_zero, total_or_zer
 from sendledger.operators.currency import converted_sums, with_monthly_revenue, with_yearly_rates
 from sendledger.operators.joins import stack
 from sendledger.operators.order_matching import ORDER_PAIR, codes_of_side_order_only, with_web_orders
+from sendledger.operators.partitioning import cluster_by
 from sendledger.operators.sales import classify_transactions, is_sold
 from sendledger.operators.wide_orders import distinct_invoices, split_wide_orders, spread_wide_orders
 from sendledger.sources.scratch import materialize
@@ -22,22 +23,35 @@ def sales_monthly(
     If the sales were matched with the narrow part of a ``SplitOrderMap``, pass its ``wide`` part.
     """
     kinds = ["transaction_type"] if by_type else []
-    return _sum_per_code(classify_transactions(attributed), rates, kinds, wide)
+    return _sum_per_code(with_month_and_kind(attributed), rates, kinds, wide)
 
 
 def sales_rollups(attributed: DataFrame, rates: DataFrame, wide: DataFrame | None = None) -> DataFrame:
     """Both grains of ``sales_monthly`` from one pass, without the null code; ``split_rollups`` takes them apart.
 
-    Distinct invoices and mean rates do not add up, so neither grain follows from the other.
+    Distinct invoices and mean rates do not add up, so neither grain follows from the other. Without wide
+    orders, the matches of one code in one month meet in a task, so that one shuffle serves both grains.
     """
-    rollups = _sum_per_code(in_both_grains(attributed), rates, ["transaction_type"], wide)
+    matches = with_month_and_kind(attributed)
+    if wide is None:
+        matches = cluster_by(matches, "tracking_code", "month")
+    rollups = _sum_per_code(in_both_grains(matches), rates, ["transaction_type"], wide)
     return rollups.where(F.col("tracking_code").isNotNull())
 
 
+def with_month_and_kind(sales: DataFrame) -> DataFrame:
+    """Add each sale's ``month`` and ``transaction_type``, unless it has both.
+
+    Sales that get them before they are matched need not carry the ids that they cite through the join.
+    """
+    if {"month", "transaction_type"} <= set(sales.columns):
+        return sales
+    return classify_transactions(sales).withColumn("month", month_of("sale_date"))
+
+
 def in_both_grains(sales: DataFrame) -> DataFrame:
-    """Each sale twice: under its own ``transaction_type``, and under null for all kinds of purchase together."""
-    own_and_overall = F.explode(F.array("transaction_type", F.lit(None)))
-    return classify_transactions(sales).withColumn("transaction_type", own_and_overall)
+    """Each classified sale twice: under its own ``transaction_type``, and under null for all kinds together."""
+    return sales.withColumn("transaction_type", F.explode(F.array("transaction_type", F.lit(None))))
 
 
 def split_rollups(rollups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -120,7 +134,7 @@ def revenue_net_of_returns(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _sum_per_code(matches: DataFrame, rates: DataFrame, kinds: list[str], wide: DataFrame | None) -> DataFrame:
-    rated = with_yearly_rates(matches.withColumn("month", month_of("sale_date")), rates, "org")
+    rated = with_yearly_rates(matches, rates, "org")
     return (
         spread_wide_orders(rated, wide, ["month", *kinds], ["net", "rate", "rated"])
         .groupBy("month", "tracking_code", *kinds)

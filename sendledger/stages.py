@@ -134,7 +134,8 @@ class Stages:
     def sales_rollups(self) -> DataFrame:
         """Both grains of the coded sales from the cutover on. No other sales can reach a fact."""
         orders, rates = self._orders_and_rates
-        return revenue.sales_rollups(order_matching.match_sales(self.current_sales, orders.narrow), rates, orders.wide)
+        matches = order_matching.match_sales(revenue.with_month_and_kind(self.current_sales), orders.narrow)
+        return revenue.sales_rollups(matches, rates, orders.wide)
 
     def facts(self, measures: Collection[str] = MEASURES, traced: bool = False) -> DataFrame:
         """The facts of all four routes, with all measures or only some, and if ``traced`` with their group of sales.

@@ -3,6 +3,7 @@
 import math
 from decimal import Context, Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +69,23 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_by(spark, action):
+    """The rows and the bytes that an action writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    tracker, ids = spark.sparkContext.statusTracker(), range(first, context.dagScheduler().nextStageId())
+    ran = [context.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return sum(stage.shuffleWriteRecords() for stage in ran), sum(stage.shuffleWriteBytes() for stage in ran)
+
+
+def codecs_of(stored):
+    """The compression codecs of the Parquet files that a DataFrame reads."""
+    footers = (pq.read_metadata(unquote(urlparse(name).path)) for name in stored.inputFiles())
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often, in any order. Only doubles may differ, and only by rounding."""
     actual, expected = (
