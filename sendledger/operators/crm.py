@@ -6,7 +6,7 @@ its counters mature, one row per audience cell.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendledger.functions.dates import read_send_day
@@ -14,6 +14,7 @@ from sendledger.functions.numbers import minus, or_zero, read_number, total, tot
 from sendledger.operators.cleaning import align_to_month, clean_delivery_labels, derive_tracking_codes
 from sendledger.operators.joins import join_groups, with_group_totals
 from sendledger.operators.ordering import scan_in_order
+from sendledger.operators.partitioning import cluster_by
 from sendledger.sources.schemas import CRM_COUNTERS
 
 SEND_KEY = ("campaign", "tracking_code", "send_date")
@@ -27,9 +28,17 @@ def coded_uploads(crm_uploads: DataFrame) -> DataFrame:
     return derive_tracking_codes(crm_uploads).select(*(code if name == "url" else name for name in crm_uploads.columns))
 
 
-def keep_latest_upload(uploads: DataFrame, keys: Sequence[str] = SEND_KEY, time: str = "uploaded_at") -> DataFrame:
-    """All rows of each send's newest upload, ties and repeats included. A null time is the oldest."""
-    timed = with_group_totals(uploads, keys, F.max(time).alias("_newest"))
+def keep_latest_upload(
+    uploads: DataFrame, keys: Sequence[str] = SEND_KEY, time: str = "uploaded_at", clustered: bool = False
+) -> DataFrame:
+    """All rows of each send's newest upload, ties and repeats included. A null time is the oldest.
+
+    Uploads that are already ``clustered`` by some of the keys are compared where they are, without a shuffle.
+    """
+    if clustered:
+        timed = uploads.withColumn("_newest", F.max(time).over(Window.partitionBy(*keys)))
+    else:
+        timed = with_group_totals(uploads, keys, F.max(time).alias("_newest"))
     return timed.where(F.col(time).eqNullSafe(F.col("_newest"))).drop("_newest")
 
 
@@ -44,8 +53,7 @@ def apply_uploads(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def read_uploads(uploads: DataFrame) -> DataFrame:
     """Uploads with their ``month``, a clean ``delivery_label`` and numeric counters."""
-    counters = {name: read_number(F.col(name)) for name in CRM_COUNTERS}
-    return clean_delivery_labels(align_to_month(uploads)).withColumns(counters)
+    return _with_label_and_counters(align_to_month(uploads))
 
 
 def sum_counters(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,8 +62,13 @@ def sum_counters(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def crm_monthly(uploads: DataFrame) -> DataFrame:
-    """The counters of the newest uploads per campaign, label, code, month, channel and brand."""
-    return sum_counters(read_uploads(keep_latest_upload(uploads)), MONTHLY_KEY)
+    """The counters of the newest uploads per campaign, label, code, month, channel and brand.
+
+    The uploads of one campaign and code in one month meet in a task, which both picks the newest and sums them.
+    """
+    clustered = cluster_by(align_to_month(uploads), "campaign", "tracking_code", "month")
+    newest = keep_latest_upload(clustered, [*SEND_KEY, "month"], clustered=True)
+    return sum_counters(_with_label_and_counters(newest), MONTHLY_KEY)
 
 
 def send_days(uploads: DataFrame) -> DataFrame:
@@ -100,3 +113,7 @@ def upload_history(uploads: DataFrame) -> DataFrame:
         *counters,
         *(minus(F.col(name), or_zero(f"previous_{name}")).alias(f"{name}_change") for name in counters),
     )
+
+
+def _with_label_and_counters(uploads: DataFrame) -> DataFrame:
+    return clean_delivery_labels(uploads).withColumns({name: read_number(F.col(name)) for name in CRM_COUNTERS})
