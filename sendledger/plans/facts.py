@@ -125,7 +125,7 @@ FIND_SOURCE_CONFLICTS_SQL = f"WITH facts AS MATERIALIZED ({CAMPAIGN_FACTS_SQL})
 
 def resolve_source_conflicts(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """The facts with only the legacy funnel, but both sources' business measures, where the CRMs conflict."""
-    stored = materialize(Stages.read(spark, location, config).facts())
+    stored = Stages.read(spark, location, config).stored_facts()
     return conflicts.resolve_source_conflicts(stored, materialize(conflicts.find_source_conflicts(stored)))
 
 
@@ -144,7 +144,7 @@ WHERE (campaign IS NOT NULL OR NOT EXISTS (FROM conflicts)) AND NOT EXISTS (FROM
 
 def prefer_source(spark: SparkSession, location: str, config: ReportConfig = DEFAULTS) -> DataFrame:
     """The facts of one source per month and campaign, the legacy CRM first, so that nothing counts twice."""
-    return conflicts.prefer_source(materialize(Stages.read(spark, location, config).facts()))
+    return conflicts.prefer_source(Stages.read(spark, location, config).stored_facts())
 
 
 PREFER_SOURCE_SQL = f"""

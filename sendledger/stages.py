@@ -11,7 +11,7 @@ from sendledger.operators import attribution, crm, currency, facts, lineage, ord
 from sendledger.operators.wide_orders import SplitOrderMap, split_wide_orders
 from sendledger.sources.inputs import Inputs
 from sendledger.sources.schemas import CRM_COUNTERS, MEASURES
-from sendledger.sources.scratch import materialize, materialize_all, run_together
+from sendledger.sources.scratch import COMPRESSION, materialize, materialize_all, run_together
 
 
 class Stages:
@@ -157,14 +157,17 @@ class Stages:
         rollups, traffic = lineage.with_sales_groups(rollups) if traced else rollups, blanked(self.web_monthly)
         return facts.campaign_facts(sends, rollups, traffic, legacy, self.yearly_rates, self.config).drop(*unwanted)
 
+    def stored_facts(self, measures: Collection[str] = MEASURES, traced: bool = False) -> DataFrame:
+        """The ``facts`` as a stored table, for steps that read them several times."""
+        return materialize(self.facts(measures, traced), compression=COMPRESSION)
+
     def report(self, measures: Collection[str] = MEASURES) -> DataFrame:
         """The monthly campaign report, with all measures or only some and ``delivered``, which decides conflicts."""
-        stored_facts = materialize(self.facts({*measures, "delivered"}))
-        return report.campaign_report(stored_facts, self.inputs["cookieless_revenue"])
+        return report.campaign_report(self.stored_facts({*measures, "delivered"}), self.inputs["cookieless_revenue"])
 
     def invoice_lineage(self) -> DataFrame:
         """The invoices behind the revenue of each date and campaign of the report."""
-        traced = materialize(self.facts(["delivered"], traced=True))
+        traced = self.stored_facts(["delivered"], traced=True)
         return lineage.invoice_lineage(traced, self.current_sales, self.citable_orders, self.yearly_rates)
 
     @cached_property
