@@ -87,6 +87,19 @@ def test_a_merge_counts_once_and_leaves_other_partitions_alone(spark, counts):
     assert sorted(Path(counts.path, f"month={MAY}").iterdir()) == may_files
 
 
+def test_a_redo_rewrites_only_the_partitions_that_differ_and_counts_once(spark, counts):
+    def revision(stored):
+        added = frame(spark, COUNTS, [(MAY, 1), (JUNE, 1), (JUNE, None)])
+        is_june = F.col("month").eqNullSafe(JUNE)
+        return stored.where(is_june), stored.where(~is_june), added
+
+    may_files = sorted(Path(counts.path, f"month={MAY}").iterdir())
+    for _ in range(2):
+        assert set(counts.redo(revision, 1)) == {JUNE, None}
+    assert_same_rows(counts.read(), [(MAY, 1), (JUNE, 1), (JUNE, 1), (JUNE, None)])
+    assert sorted(Path(counts.path, f"month={MAY}").iterdir()) == may_files
+
+
 def test_a_merge_that_fails_while_staging_changes_nothing(spark, counts):
     changes = frame(spark, COUNTS, [(JUNE, 10)])
     with pytest.raises(PySparkException, match="lost"):
