@@ -5,20 +5,23 @@ purchase or of all. So the facts are made as usual but keep the name of their gr
 invoices in it. Both sides are counted up first, so only the rows of the result are ever paired.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendledger.config import LEGACY
-from sendledger.functions.numbers import ratio, sum_or_zero, times, total_or_zero
+from sendledger.functions.numbers import AMOUNT, or_zero, ratio, sum_or_zero, times, total_or_zero
 from sendledger.operators.conflicts import CAMPAIGN_MONTH, find_source_conflicts, surviving_facts
 from sendledger.operators.currency import in_base_currency
 from sendledger.operators.facts import SALES_GROUP
 from sendledger.operators.joins import join_groups
 from sendledger.operators.order_matching import match_sales
+from sendledger.operators.partitioning import cluster_by
 from sendledger.operators.revenue import in_both_grains, with_month_and_kind
 from sendledger.sources.scratch import materialize
 
 _GROUP = ["tracking_code", "month", "transaction_type"]
+_INVOICE = ["tracking_code", "org", "invoice"]
+_RESULT_KEY = [*CAMPAIGN_MONTH, "route", *_INVOICE]
 
 
 def with_sales_groups(rollups: DataFrame) -> DataFrame:
@@ -46,28 +49,44 @@ def invoice_lineage(facts: DataFrame, sales: DataFrame, order_map: DataFrame, ra
         .agg(F.count("*").alias("facts"))
     )
     taken_orders = order_map.join(takers.select("tracking_code").distinct(), "tracking_code", "left_semi")
-    invoices = materialize(_invoices(match_sales(sales, taken_orders), rates))
-    mean_rates = invoices.groupBy(*_GROUP).agg(ratio(F.sum("rate"), F.sum("rated")).alias("mean_rate"))
+    invoices = materialize(_invoices(match_sales(with_month_and_kind(sales), taken_orders), rates))
+    rated = invoices.where(F.col("rated").isNotNull())
+    mean_rates = rated.groupBy(*_GROUP).agg(ratio(F.sum("rate"), F.sum("rated")).alias("mean_rate"))
+    rated_takers = join_groups(takers, mean_rates, _GROUP, "left")
 
-    amount = times(F.col("net"), F.col("facts"))
-    return (
-        join_groups(invoices, join_groups(takers, mean_rates, _GROUP), _GROUP)
-        .groupBy(*CAMPAIGN_MONTH, "route", "tracking_code", "org", "invoice")
+    def credits(shares: DataFrame) -> DataFrame:
+        amount = times(F.col("net"), F.col("facts"))
+        return join_groups(shares, rated_takers, _GROUP).select(
+            *_RESULT_KEY,
+            (F.col("facts") * F.col("matches")).alias("credits"),
+            or_zero(amount).cast(AMOUNT).alias("revenue_local"),
+            or_zero(in_base_currency(amount, F.col("mean_rate"))).alias("revenue"),
+        )
+
+    # A route takes groups of one grain, so only an invoice of several months or kinds can give a key twice.
+    summed = (
+        credits(invoices.where("is_split"))
+        .groupBy(*_RESULT_KEY)
         .agg(
-            F.sum(F.col("facts") * F.col("matches")).alias("credits"),
-            total_or_zero(amount).alias("revenue_local"),
-            sum_or_zero(in_base_currency(amount, F.col("mean_rate"))).alias("revenue"),
+            F.sum("credits").alias("credits"),
+            total_or_zero("revenue_local").alias("revenue_local"),
+            sum_or_zero("revenue").alias("revenue"),
         )
     )
+    return credits(invoices.where(~F.col("is_split"))).unionByName(summed)
 
 
 def _invoices(matches: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each invoice's share of its groups. As in the report, a sale counts once for each rate of its organization."""
+    """Each invoice's share of its groups. As in the report, a sale counts once for each rate of its organization.
+
+    An invoice ``is_split`` if it has more groups of a code than one in each of the two grains.
+    """
     quotes = rates.groupBy("org").agg(F.count("*").alias("quotes"), F.sum("rate").alias("rate"))
     return (
-        in_both_grains(with_month_and_kind(matches))
+        in_both_grains(cluster_by(matches, *_INVOICE))
         .groupBy(*_GROUP, "org", "invoice")
         .agg(F.count("*").alias("matches"), total_or_zero("net").alias("net"))
+        .withColumn("is_split", F.count("*").over(Window.partitionBy(*_INVOICE)) > 2)
         .join(quotes, "org", "left")
         .withColumns(
             {
