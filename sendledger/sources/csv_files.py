@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 # Standard CSV: quotes are doubled, null is an empty field and empty text is a pair of quotes.
 _DIALECT = {
@@ -30,10 +30,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_csv_folders(rows: DataFrame, path: str, by: str, folder_label: str) -> None:
     """Replace the export at the path by one ``<folder_label>=<value>`` folder per value of a column.
 
-    The files keep every column, so a folder can be handed over by itself.
+    The files keep every column, so a folder can be handed over by itself. Decimals have no trailing zeros.
     """
     foldered = rows.withColumn(folder_label, _folder_name(F.col(by))).hint("rebalance", folder_label)
-    _writer(foldered).partitionBy(folder_label).csv(path)
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    unpadded = foldered.withColumns({name: _unpadded(F.col(name)) for name in decimals})
+    _writer(unpadded).partitionBy(folder_label).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -48,6 +50,10 @@ def _writer(rows: DataFrame):
     return rows.write.mode("overwrite").options(**_DIALECT, **options)
 
 
+def _unpadded(number: Column) -> Column:
+    return F.regexp_replace(number.cast("string"), r"\.0+\z|(\.[0-9]*[1-9])0+\z", "$1")
+
+
 def _folder_name(value: Column) -> Column:
     """A name that any file system accepts: the value URL-encoded, or its digest if that is too long."""
     encoded = F.url_encode(value)
