@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.config import CURRENT, LEGACY
-from sendledger.operators.joins import join_groups, with_group_totals
+from sendledger.operators.joins import join_groups, stack
 from sendledger.sources.schemas import BUSINESS_MEASURES, FUNNEL_MEASURES
 
 CAMPAIGN_MONTH = ("date", "campaign")
@@ -65,9 +65,13 @@ def resolve_source_conflicts(facts: DataFrame, conflicts: DataFrame) -> DataFram
 def prefer_source(facts: DataFrame, priority: Sequence[str] = (LEGACY, CURRENT)) -> DataFrame:
     """Per date and campaign, the rows of the first source in ``priority`` that has any.
 
-    Unlisted sources come last. ``facts`` is read twice.
+    Unlisted sources come last. Rows of the first source always stay, so they are not shuffled.
+    ``facts`` is read several times.
     """
     place = F.array_position(F.lit(list(priority)), F.col("source"))
     ranked = facts.withColumn("_rank", F.when(place > 0, place).otherwise(len(priority) + 1))
-    best = with_group_totals(ranked, CAMPAIGN_MONTH, F.min("_rank").alias("_best"))
-    return best.where(F.col("_rank") == F.col("_best")).select(*facts.columns)
+    # Looking up one short row per group spares the wide facts a sort, which would spill them.
+    best = ranked.groupBy(*CAMPAIGN_MONTH).agg(F.min("_rank").alias("_best")).hint("shuffle_hash")
+    is_first = F.col("_rank") == 1
+    others = join_groups(ranked.where(~is_first), best, CAMPAIGN_MONTH, "left").where(F.col("_rank") == F.col("_best"))
+    return stack(ranked.where(is_first), others).select(*facts.columns)
