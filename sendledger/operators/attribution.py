@@ -136,9 +136,16 @@ def time_decay_attribution(
     orders, sends = _pool_wide_orders(orders, sends)
     main_codes = baskets.join(orders.withColumnRenamed("order_id", "main_order"), "main_order")
     reach = materialize(stack(main_codes, side_codes).select(*_BASKET, "tracking_code"))
-    touches = materialize(_touches(reach.select(*_CODE_DAY).distinct(), sends, lookback_days, half_life_days))
-    totals = materialize(_with_total_weight(baskets, reach, touches))
-    shares = join_groups(reach, totals.where(F.col("total_weight").isNotNull()), _BASKET)
+    touches = materialize(_touches(reach, sends, lookback_days, half_life_days))
+    per_code = touches.groupBy(*_CODE_DAY).agg(F.sum("weight").alias("weight"), F.count("*").alias("campaigns"))
+    # Codes without a recent send earn nothing, so they go no further.
+    touched = materialize(join_groups(reach, per_code, _CODE_DAY))
+    totals = materialize(_with_total_weight(baskets, touched))
+    # A basket with one touched code already names it, and need not be joined back.
+    shares = stack(
+        totals.where(F.col("codes") == 1).withColumn("tracking_code", F.col("widest_code")),
+        materialize(join_groups(touched.drop("weight", "campaigns"), totals.where(F.col("codes") > 1), _BASKET)),
+    )
 
     untouched = totals.where(F.col("total_weight").isNull()).withColumn("credited_sales", F.col("touched_sales"))
     credits = stack(_decayed_credits(shares, touches), _touched_through_other_codes(shares, touches), untouched)
@@ -218,32 +225,36 @@ def _latest_sends(code_days: DataFrame, sends: DataFrame) -> DataFrame:
 
 
 def _touches(code_days: DataFrame, sends: DataFrame, lookback_days: int, half_life_days: float) -> DataFrame:
-    """The summed ``weight`` of each campaign's recent sends, per code and sale day."""
+    """The summed ``weight`` of each campaign's recent sends, per code and sale day. ``code_days`` may repeat."""
 
     def period(day: str) -> Column:
         return F.floor(F.unix_date(day) / (lookback_days + 1))
 
-    # A look-back reaches at most into the period before, so older sends are never compared.
-    looking = code_days.withColumn("period", F.explode(F.array(period("sale_date") - 1, period("sale_date"))))
+    # A send reaches at most into the period after, so later sales are never compared. A period bounds its days.
+    looking = code_days.groupBy("tracking_code", period("sale_date").alias("period")).agg(
+        F.collect_set("sale_date").alias("sale_dates")
+    )
+    reaching = sends.withColumn("period", F.explode(F.array(period("send_day"), period("send_day") + 1)))
     age = F.datediff("sale_date", "send_day")
     return (
-        looking.join(sends.withColumn("period", period("send_day")), ["tracking_code", "period"])
+        join_groups(reaching.dropna(subset=["tracking_code"]), looking, ["tracking_code", "period"])
+        .withColumn("sale_date", F.explode("sale_dates"))
         .where(age.between(0, lookback_days))
         .groupBy(*_CODE_DAY, "campaign")
         .agg(F.sum(F.pow(0.5, age / half_life_days)).alias("weight"))
     )
 
 
-def _with_total_weight(baskets: DataFrame, reach: DataFrame, touches: DataFrame) -> DataFrame:
-    """Add each basket's ``total_weight``, and its ``widest_code``: the one that reaches the most campaigns."""
-    per_code = touches.groupBy(*_CODE_DAY).agg(F.sum("weight").alias("weight"), F.count("*").alias("campaigns"))
+def _with_total_weight(baskets: DataFrame, touched: DataFrame) -> DataFrame:
+    """Add each basket's ``total_weight``, its count of touched ``codes``, and the ``widest_code`` by campaigns."""
     return (
-        stack(baskets, join_groups(reach, per_code, _CODE_DAY))
+        stack(baskets, touched)
         .groupBy(*_BASKET)
         .agg(
             F.sum("touched_sales").alias("touched_sales"),
             F.sum("revenue").alias("revenue"),
             F.sum("weight").alias("total_weight"),
+            F.count("weight").alias("codes"),
             F.max_by("tracking_code", "campaigns").alias("widest_code"),
         )
     )
