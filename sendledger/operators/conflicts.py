@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sendledger.config import CURRENT, LEGACY
 from sendledger.operators.joins import join_groups, stack
+from sendledger.operators.sieve import Sieve
 from sendledger.sources.schemas import BUSINESS_MEASURES, FUNNEL_MEASURES
 
 CAMPAIGN_MONTH = ("date", "campaign")
@@ -29,14 +30,17 @@ def surviving_facts(facts: DataFrame, conflicts: DataFrame) -> DataFrame:
 
     Other rows stay only if they are certainly outside every conflict, and a null campaign could be any
     campaign: such a row goes once there is a conflict, and such a conflict takes every unflagged row
-    with it. ``conflicts`` is read twice.
+    with it. Only facts that may be in a conflict are shuffled. Both tables are read several times.
     """
     named = F.col("campaign").isNotNull()
     all_conflicts_named = conflicts.agg(F.bool_and(named)).scalar()
     no_conflicts = all_conflicts_named.isNull()
-    flags = conflicts.where(named).withColumn("in_conflict", F.lit(True))
+    flags = conflicts.where(named).withColumn("in_conflict", F.lit(True)).hint("shuffle_hash")
+    group = F.xxhash64(F.col("date").cast("date"), "campaign").alias("_group")
+    sieve, grouped = Sieve(flags.select(group), "_group"), facts.select("*", group)
     return (
-        join_groups(facts, flags, CAMPAIGN_MONTH, "left")
+        stack(join_groups(sieve.hits(grouped), flags, CAMPAIGN_MONTH, "left"), sieve.misses(grouped))
+        .drop("_group")
         .withColumn("in_conflict", F.col("in_conflict").isNotNull())
         .where(F.col("in_conflict") | no_conflicts | (all_conflicts_named & named))
     )

@@ -9,6 +9,15 @@ JULY = date(2024, 7, 1)
 FACT = "source string, date date, campaign string"
 
 
+def test_facts_outside_conflicts_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, found = [("BQ", JULY, f"c{number}") for number in range(2000)], []
+    tables = frame(spark, FACT, rows), frame(spark, "date date, campaign string", [(JULY, "c7")])
+    shuffled, _ = shuffled_by(spark, lambda: found.extend(rows_of(conflicts.surviving_facts(*tables))))
+    assert_same_rows(found, [(*row, row[2] == "c7") for row in rows])
+    assert shuffled < 100
+
+
 def test_facts_of_the_preferred_source_are_not_shuffled(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     winners, found = [*[("OLD", JULY, None)] * 2000, ("BQ", JULY, "alone")], []
